@@ -51,3 +51,38 @@ def destination_rank_by_month(flights: DataFrame, airports: DataFrame) -> DataFr
     ranked = rank_in_group(counts, ["year", "month"],
                            [F.desc("flights_count"), F.asc_nulls_last("airport")])
     return ranked.select("year", "month", "airport", "flights_count", "rank")
+
+
+# --- Reference SQL (DuckDB dialect) over ``flights`` and ``airports`` views ---
+
+_DESTINATION_COUNTS_SQL = """
+WITH c AS (
+  SELECT f.year, f.month, a.airport, count(*) AS flights_count
+  FROM flights f JOIN airports a ON a.iata_code = f.destination_airport
+  GROUP BY f.year, f.month, a.airport)
+"""
+
+BUSIEST_DESTINATION_BY_MONTH_SQL = _DESTINATION_COUNTS_SQL + """
+SELECT year, month, airport, flights_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month
+                               ORDER BY flights_count DESC, airport ASC NULLS LAST) AS rn
+  FROM c) WHERE rn = 1
+"""
+
+DESTINATION_RANK_BY_MONTH_SQL = _DESTINATION_COUNTS_SQL + """
+SELECT year, month, airport, flights_count,
+       row_number() OVER (PARTITION BY year, month
+                          ORDER BY flights_count DESC, airport ASC NULLS LAST) AS rank
+FROM c
+"""
+
+BUSIEST_DESTINATION_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT f.year, a.airport, count(*) AS flights_count
+  FROM flights f JOIN airports a ON a.iata_code = f.destination_airport
+  GROUP BY f.year, a.airport)
+SELECT year, airport, flights_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY year
+                               ORDER BY flights_count DESC, airport ASC NULLS LAST) AS rn
+  FROM c) WHERE rn = 1
+"""

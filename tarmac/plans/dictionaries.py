@@ -97,3 +97,56 @@ def enrich_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     return out.select(*FLIGHT_COLUMN_NAMES,
                       default_if_blank("__al_name", NOT_FOUND).alias("airline_name"),
                       default_if_blank("__ap_name", NOT_FOUND).alias("destination_name"))
+
+
+# --- Reference SQL (DuckDB dialect) over the raw dictionary views ------------
+# Control-trim: strip U+0000..U+0020 at both ends.
+_TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+CLEAN_AIRLINE_DICTIONARY_SQL = f"""
+WITH t AS (
+  SELECT {_TRIM.format(c='iata_code')} AS iata_code, {_TRIM.format(c='airline')} AS airline,
+         line_no FROM airlines)
+SELECT iata_code, coalesce(nullif(arg_max(airline, line_no), ''), 'NOT-FOUND') AS airline,
+       max(line_no) AS line_no
+FROM t WHERE iata_code IS NOT NULL AND iata_code <> '' GROUP BY iata_code
+"""
+
+CLEAN_AIRPORT_DICTIONARY_SQL = f"""
+WITH t AS (
+  SELECT nullif({_TRIM.format(c='iata_code')}, '') AS iata_code,
+         nullif({_TRIM.format(c='airport')}, '') AS airport,
+         nullif({_TRIM.format(c='city')}, '') AS city,
+         nullif({_TRIM.format(c='state')}, '') AS state,
+         nullif({_TRIM.format(c='country')}, '') AS country, latitude, longitude
+  FROM airports)
+SELECT iata_code, airport, city, state, country, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY iata_code ORDER BY
+      airport DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST,
+      country DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+  FROM t WHERE iata_code IS NOT NULL) WHERE rn = 1
+"""
+
+SHARED_AIRPORT_NAMES_SQL = """
+SELECT airport, count(DISTINCT iata_code) AS codes,
+       list_sort(list(DISTINCT iata_code)) AS code_list
+FROM airports WHERE airport IS NOT NULL AND iata_code IS NOT NULL
+GROUP BY airport HAVING count(DISTINCT iata_code) >= 2
+"""
+
+UNKNOWN_AIRLINE_CODES_SQL = f"""
+SELECT airline AS iata_code, count(*) AS flights FROM flights
+WHERE airline IS NOT NULL AND airline NOT IN (
+  SELECT {_TRIM.format(c='iata_code')} FROM airlines
+  WHERE {_TRIM.format(c='iata_code')} IS NOT NULL AND {_TRIM.format(c='iata_code')} <> '')
+GROUP BY airline
+"""
+
+UNKNOWN_DESTINATION_CODES_SQL = """
+SELECT destination_airport, count(*) AS flights,
+       count(DISTINCT (coalesce(year::VARCHAR, 'null') || '-' || coalesce(month::VARCHAR, 'null')))
+         AS months
+FROM flights WHERE destination_airport IS NOT NULL AND destination_airport NOT IN (
+  SELECT iata_code FROM airports WHERE iata_code IS NOT NULL)
+GROUP BY destination_airport
+"""

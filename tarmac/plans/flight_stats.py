@@ -222,3 +222,164 @@ def flight_null_profile(flights: DataFrame) -> DataFrame:
     return (wide.select("__rows", stacked.alias("s"))
             .select("s.column_name", "s.position", "s.nulls",
                     F.try_divide("s.nulls", "__rows").alias("null_fraction")))
+
+
+# --- Reference SQL (DuckDB dialect) over a ``flights`` view -----------------
+# Each constant states what the function of the same stem returns; the tests
+# compare both on the sample datasets.
+
+AIRLINE_DELAY_RANKING_SQL = """
+SELECT row_number() OVER (ORDER BY avg(departure_delay) DESC NULLS LAST,
+                                   airline ASC NULLS LAST) AS rank,
+       airline, avg(departure_delay) AS avg_departure_delay,
+       count(departure_delay) AS delays
+FROM flights GROUP BY airline
+"""
+
+MOST_DELAYED_AIRLINE_BY_MONTH_SQL = """
+WITH per AS (
+  SELECT year, month, airline, avg(departure_delay) AS m, count(departure_delay) AS c
+  FROM flights GROUP BY year, month, airline HAVING count(departure_delay) > 0)
+SELECT year, month, airline, m AS avg_departure_delay, c AS delays FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month
+                               ORDER BY m DESC, airline ASC NULLS LAST) AS rn FROM per)
+WHERE rn = 1
+"""
+
+MONTHLY_AIRLINE_DELAYS_SQL = """
+SELECT year, month, airline, count(*) AS flights, count(departure_delay) AS delays,
+       avg(departure_delay) AS mean_departure_delay, avg(arrival_delay) AS mean_arrival_delay
+FROM flights GROUP BY year, month, airline
+"""
+
+DESTINATION_TRAFFIC_BY_MONTH_SQL = """
+SELECT year, month, destination_airport, count(*) AS flights_count
+FROM flights GROUP BY year, month, destination_airport
+"""
+
+BUSIEST_ROUTES_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, origin_airport, destination_airport) AS rank,
+         origin_airport, destination_airport, count(*) AS flights
+  FROM flights WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+  GROUP BY origin_airport, destination_airport)
+WHERE rank <= 20
+"""
+
+TOP_DELAYED_ORIGINS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg(departure_delay) DESC, origin_airport) AS rank,
+         origin_airport, avg(departure_delay) AS avg_departure_delay,
+         count(departure_delay) AS delays
+  FROM flights WHERE origin_airport IS NOT NULL
+  GROUP BY origin_airport HAVING count(departure_delay) > 0)
+WHERE rank <= 10
+"""
+
+BUSIEST_AIRCRAFT_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, tail_number) AS rank,
+         tail_number, count(*) AS flights
+  FROM flights WHERE tail_number IS NOT NULL GROUP BY tail_number)
+WHERE rank <= 10
+"""
+
+AIRPORT_DEPARTURES_AND_ARRIVALS_SQL = """
+WITH d AS (SELECT origin_airport AS code, count(*) AS n FROM flights
+           WHERE origin_airport IS NOT NULL GROUP BY 1),
+     a AS (SELECT destination_airport AS code, count(*) AS n FROM flights
+           WHERE destination_airport IS NOT NULL GROUP BY 1)
+SELECT coalesce(d.code, a.code) AS airport_code, coalesce(d.n, 0) AS departures,
+       coalesce(a.n, 0) AS arrivals
+FROM d FULL OUTER JOIN a ON d.code = a.code
+"""
+
+TAXI_TIMES_BY_AIRPORT_SQL = """
+WITH o AS (SELECT origin_airport AS code, count(taxi_out) AS n, avg(taxi_out) AS m
+           FROM flights WHERE origin_airport IS NOT NULL AND taxi_out IS NOT NULL GROUP BY 1),
+     i AS (SELECT destination_airport AS code, count(taxi_in) AS n, avg(taxi_in) AS m
+           FROM flights WHERE destination_airport IS NOT NULL AND taxi_in IS NOT NULL GROUP BY 1)
+SELECT coalesce(o.code, i.code) AS airport_code, coalesce(o.n, 0) AS taxi_outs,
+       o.m AS mean_taxi_out, coalesce(i.n, 0) AS taxi_ins, i.m AS mean_taxi_in
+FROM o FULL OUTER JOIN i ON o.code = i.code
+"""
+
+AIRLINE_CANCELLATION_RATES_SQL = """
+SELECT airline, count(*) AS flights, count(*) FILTER (WHERE cancelled = 1) AS cancelled,
+       (count(*) FILTER (WHERE cancelled = 1))::DOUBLE / count(*) AS cancellation_rate
+FROM flights WHERE cancelled IS NOT NULL GROUP BY airline
+"""
+
+CANCELLATION_REASONS_BY_MONTH_SQL = """
+SELECT year, month, cancellation_reason, count(*) AS cancelled
+FROM flights WHERE cancelled = 1 GROUP BY year, month, cancellation_reason
+"""
+
+ON_TIME_RATE_BY_AIRLINE_SQL = """
+SELECT airline, count(*) AS operated, count(*) FILTER (WHERE arrival_delay <= 15) AS on_time,
+       (count(*) FILTER (WHERE arrival_delay <= 15))::DOUBLE / count(*) AS on_time_rate
+FROM flights WHERE cancelled = 0 AND diverted = 0 AND arrival_delay IS NOT NULL
+GROUP BY airline
+"""
+
+DELAY_CAUSES_BY_AIRLINE_SQL = """
+SELECT airline,
+       count(*) FILTER (WHERE air_system_delay IS NOT NULL OR security_delay IS NOT NULL
+                        OR airline_delay IS NOT NULL OR late_aircraft_delay IS NOT NULL
+                        OR weather_delay IS NOT NULL) AS attributed,
+       sum(air_system_delay)::BIGINT AS air_system_delay,
+       sum(security_delay)::BIGINT AS security_delay,
+       sum(airline_delay)::BIGINT AS airline_delay,
+       sum(late_aircraft_delay)::BIGINT AS late_aircraft_delay,
+       sum(weather_delay)::BIGINT AS weather_delay
+FROM flights GROUP BY airline
+"""
+
+DELAY_BY_DEPARTURE_HOUR_SQL = """
+SELECT (scheduled_departure // 100)::INTEGER AS hour, count(*) AS flights,
+       count(departure_delay) AS delays, avg(departure_delay) AS avg_departure_delay
+FROM flights WHERE scheduled_departure IS NOT NULL GROUP BY 1
+"""
+
+WEEKDAY_DELAY_PROFILE_SQL = """
+SELECT day_of_week, count(*) AS flights, avg(departure_delay) AS mean_departure_delay,
+       avg(arrival_delay) AS mean_arrival_delay
+FROM flights GROUP BY day_of_week
+"""
+
+DIVERTED_FLIGHTS_BY_DESTINATION_SQL = """
+SELECT destination_airport, count(*) AS flights,
+       count(*) FILTER (WHERE diverted = 1) AS diverted,
+       (count(*) FILTER (WHERE diverted = 1))::DOUBLE / count(*) AS diversion_rate
+FROM flights GROUP BY destination_airport
+"""
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = """
+SELECT tail_number, year, month, day, count(*) AS flights,
+       sum(air_time)::BIGINT AS air_time, sum(distance)::BIGINT AS distance
+FROM flights WHERE tail_number IS NOT NULL GROUP BY tail_number, year, month, day
+"""
+
+FLIGHT_VOLUME_BY_DAY_SQL = """
+SELECT year, month, day, count(*) AS flights,
+       count(*) FILTER (WHERE cancelled = 1) AS cancelled,
+       avg(departure_delay) AS avg_departure_delay
+FROM flights GROUP BY year, month, day
+"""
+
+DELAY_HISTOGRAM_BY_AIRLINE_SQL = """
+SELECT airline, (floor(departure_delay / 15) * 15)::INTEGER AS bucket_start, count(*) AS flights
+FROM flights WHERE departure_delay IS NOT NULL GROUP BY 1, 2
+"""
+
+FLIGHT_DUPLICATE_SUMMARY_SQL = """
+SELECT year, month, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+       (sum(n) - count(*))::BIGINT AS excess_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups
+FROM (SELECT *, count(*) AS n FROM flights GROUP BY ALL) GROUP BY year, month
+"""
+
+FLIGHT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i} AS position, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"(count(*) FILTER (WHERE {c} IS NULL))::DOUBLE / count(*) AS null_fraction FROM flights"
+    for i, c in enumerate(FLIGHT_COLUMN_NAMES))

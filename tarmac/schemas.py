@@ -21,7 +21,8 @@ FLIGHT_COLUMNS: list[tuple[str, str]] = [
 FLIGHT_COLUMN_NAMES: list[str] = [name for name, _ in FLIGHT_COLUMNS]
 
 FLIGHTS_DDL = ", ".join(f"{n} {t}" for n, t in FLIGHT_COLUMNS)
-FLIGHTS_SCHEMA = T.StructType.fromDDL(FLIGHTS_DDL)
+_TYPES = {"int": T.IntegerType(), "string": T.StringType()}
+FLIGHTS_SCHEMA = T.StructType([T.StructField(n, _TYPES[t], True) for n, t in FLIGHT_COLUMNS])
 
 AIRLINES_DDL = "iata_code string, airline string"
 AIRPORTS_DDL = "iata_code string, airport string"
@@ -29,7 +30,11 @@ AIRPORTS_DDL = "iata_code string, airport string"
 # Raw message as a topic source delivers it.
 FEED_DDL = ("topic string, partition int, offset bigint, timestamp timestamp, "
             "frame string, value binary")
-FEED_SCHEMA = T.StructType.fromDDL(FEED_DDL)
+FEED_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("frame", T.StringType()), T.StructField("value", T.BinaryType()),
+])
 
 # Order message layout declared by the feed's producer.
 ORDER_MESSAGE_DDL = (
