@@ -17,7 +17,7 @@ from tarmac.operators.aggregates import record_counters
 from tarmac.operators.joins import lookup_with_default, maybe_broadcast
 from tarmac.operators.ranking import top_k
 from tarmac.plans.dictionaries import NOT_FOUND, clean_airline_dictionary
-from tarmac.plans.landing import delay_fields
+from tarmac.plans.landing import _LINE_FIELDS_SQL, delay_fields
 from tarmac.sinks import stage_result, write_tsv
 
 
@@ -133,3 +133,52 @@ def store_airline_delay_table(spark: SparkSession, db: str, table: str, location
               f"LOCATION {_quote(location)} AS "
               + AIRLINE_DELAY_TABLE_SQL.format(db=db, k=int(k)))
     return spark.table(f"{db}.{table}")
+
+
+# --- Reference SQL (DuckDB dialect) over ``flight_lines`` and ``airlines`` ---
+
+STAGE_AIRLINE_MEANS_SQL = _LINE_FIELDS_SQL + """
+SELECT iata_code, avg(delay) AS avg_departure_delay, count(*) AS accepted
+FROM v WHERE delay IS NOT NULL GROUP BY iata_code
+"""
+
+_NAMED_MEANS_SQL = _LINE_FIELDS_SQL + """,
+m AS (SELECT iata_code, avg(delay) AS avg_departure_delay
+      FROM v WHERE delay IS NOT NULL GROUP BY iata_code),
+t AS (SELECT regexp_replace(iata_code, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS code,
+             regexp_replace(airline, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name,
+             line_no FROM airlines),
+n AS (SELECT code, arg_max(name, line_no) AS name FROM t
+      WHERE code IS NOT NULL AND code <> '' GROUP BY code),
+named AS (SELECT m.iata_code, coalesce(nullif(n.name, ''), 'NOT-FOUND') AS airline,
+                 m.avg_departure_delay FROM m LEFT JOIN n ON n.code = m.iata_code)
+"""
+
+TOP_DELAYED_AIRLINES_SQL = _NAMED_MEANS_SQL + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg_departure_delay DESC, iata_code) AS rank,
+         iata_code, airline, avg_departure_delay FROM named)
+WHERE rank <= 5
+"""
+
+TOP_DELAYED_AIRLINES_DISTINCT_MEANS_SQL = _NAMED_MEANS_SQL + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg_departure_delay DESC) AS rank,
+         min(airline) AS airline, avg_departure_delay
+  FROM named GROUP BY avg_departure_delay)
+WHERE rank <= 5
+"""
+
+AIRLINE_DELAY_TABLE_REFERENCE_SQL = """
+WITH means AS (
+  SELECT airline AS code, avg(departure_delay) AS avg_departure_delay
+  FROM flights GROUP BY airline
+  ORDER BY avg_departure_delay DESC NULLS LAST, code ASC NULLS LAST LIMIT 5)
+SELECT a.iata_code, a.airline, m.avg_departure_delay
+FROM means m JOIN airlines a ON a.iata_code = m.code
+"""
+
+REGISTER_FLIGHT_CATALOG_SQL = """
+SELECT 'flights' AS table_name, count(*) AS row_count FROM flights
+UNION ALL SELECT 'airlines', count(*) FROM airlines
+"""

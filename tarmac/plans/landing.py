@@ -206,3 +206,49 @@ def hourly_destination_report(lines: DataFrame, markers: DataFrame,
 
 
 FLIGHT_TABLE_COLUMNS = ["path", "line_no", *FLIGHT_COLUMN_NAMES]
+
+
+# --- Reference SQL (DuckDB dialect) over a ``flight_lines`` view -------------
+# Data lines split on every comma; a strict integer is an optional sign and
+# ASCII digits within 32 bits, after trimming spaces and tabs.
+
+_LINE_FIELDS_SQL = """
+WITH l AS (
+  SELECT path, line_no, regexp_replace(value, '\\r$', '') AS text FROM flight_lines),
+d AS (
+  SELECT path, string_split(text, ',') AS f FROM l WHERE line_no <> 1 AND text <> ''),
+p AS (
+  SELECT path, f[5] AS iata_code, trim(f[12], ' ' || chr(9)) AS t FROM d),
+v AS (
+  SELECT path, iata_code,
+         CASE WHEN regexp_matches(t, '^[+-]?[0-9]+$') THEN TRY_CAST(t AS INTEGER) END AS delay
+  FROM p)
+"""
+
+FLIGHT_PARSE_COUNTERS_SQL = """
+WITH l AS (
+  SELECT path, line_no, regexp_replace(value, '\\r$', '') AS text FROM flight_lines),
+c AS (
+  SELECT path, line_no = 1 AS is_header, line_no <> 1 AND text = '' AS is_blank,
+         trim(string_split(text, ',')[12], ' ' || chr(9)) AS t FROM l),
+v AS (
+  SELECT *, CASE WHEN regexp_matches(t, '^[+-]?[0-9]+$') THEN TRY_CAST(t AS INTEGER) END AS delay
+  FROM c)
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE is_header) AS headers,
+       count(*) FILTER (WHERE is_blank) AS blank,
+       count(*) FILTER (WHERE NOT is_header AND NOT is_blank AND delay IS NOT NULL) AS accepted,
+       count(*) FILTER (WHERE NOT is_header AND NOT is_blank AND delay IS NULL) AS dropped
+FROM v GROUP BY path
+"""
+
+LANDING_READINESS_SQL = """
+WITH d AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, count(DISTINCT path) AS files,
+         count(*) AS lines FROM flight_lines GROUP BY 1),
+m AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, written_at FROM landing_markers)
+SELECT regexp_extract(coalesce(d.folder, m.folder), '([^/]+/[^/]+/[^/]+/[^/]+)$', 1) AS hour,
+       m.folder IS NOT NULL AS marked, m.written_at AS marker_written_at,
+       coalesce(d.files, 0) AS files, coalesce(d.lines, 0) AS lines
+FROM d FULL OUTER JOIN m ON d.folder = m.folder
+"""

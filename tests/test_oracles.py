@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac import reports
-from tarmac.plans import destinations, dictionaries, flight_stats
+from tarmac.plans import airlines, destinations, dictionaries, flight_stats, landing
 
 from tests.conftest import assert_same, data_dir, duck_for
 
@@ -39,6 +39,13 @@ CASES = [
     (reports.shared_airport_names, dictionaries.SHARED_AIRPORT_NAMES_SQL),
     (reports.unknown_airline_codes, dictionaries.UNKNOWN_AIRLINE_CODES_SQL),
     (reports.unknown_destination_codes, dictionaries.UNKNOWN_DESTINATION_CODES_SQL),
+    (reports.flight_parse_counters, landing.FLIGHT_PARSE_COUNTERS_SQL),
+    (reports.landing_readiness, landing.LANDING_READINESS_SQL),
+    (reports.stage_airline_means, airlines.STAGE_AIRLINE_MEANS_SQL),
+    (reports.top_delayed_airlines, airlines.TOP_DELAYED_AIRLINES_SQL),
+    (reports.top_delayed_airlines_distinct_means, airlines.TOP_DELAYED_AIRLINES_DISTINCT_MEANS_SQL),
+    (reports.airline_delay_table, airlines.AIRLINE_DELAY_TABLE_REFERENCE_SQL),
+    (reports.register_flight_catalog, airlines.REGISTER_FLIGHT_CATALOG_SQL),
 ]
 
 
