@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import ColumnLike, _col
 
 # Parse target: every leaf a VARIANT so its JSON type can be checked.
-_MESSAGE_VARIANT_DDL = (
-    "data variant, channel variant, event variant"
-)
+_MESSAGE_VARIANT_DDL = "data variant, channel variant, event variant, _corrupt string"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 _DATA_FIELDS = ("id", "order_type", "amount", "price", "datetime")
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -37,9 +36,12 @@ def utf8_text(value: ColumnLike) -> Column:
 def parse_message(value: ColumnLike) -> Column:
     """Parse message bytes into ``struct<data, channel, event>`` of VARIANTs.
 
-    Unparsable text gives a NULL struct; duplicate keys keep the last value.
+    Text that is not one complete JSON object (truncated, an array, a bare
+    value) gives NULL; the parser would otherwise keep the fields it read
+    before the error.
     """
-    return F.from_json(utf8_text(value), _MESSAGE_VARIANT_DDL)
+    m = F.from_json(utf8_text(value), _MESSAGE_VARIANT_DDL, _PARSE_OPTIONS)
+    return F.when(m.getField("_corrupt").isNull(), m)
 
 
 def _kind(v: Column) -> Column:

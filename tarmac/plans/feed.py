@@ -59,7 +59,7 @@ def order_notional_per_minute(feed: DataFrame) -> DataFrame:
                             & F.col("amount").isNotNull())
     agg = d.groupBy(F.window("event_time", "1 minute").alias("window")).agg(
         F.count("*").alias("orders"), exact_sum("amount").alias("amount"),
-        exact_sum(F.col("price").cast("decimal(38,10)") * F.col("amount").cast("decimal(38,10)"))
+        F.sum((F.col("price") * F.col("amount")).cast("decimal(38,18)")).cast("double")
         .alias("notional"))
     return agg.withColumn("vwap", F.when(F.col("amount") != 0,
                                          F.col("notional") / F.col("amount")))
@@ -236,3 +236,28 @@ def rejected_orders(feed: DataFrame) -> DataFrame:
     binary = feed.where(F.col("frame") != "text").select("partition", "offset")
     return text.unionByName(binary)
 
+
+
+def top_orders_snapshots(feed: DataFrame, k: int = 10, first: int = 101,
+                         every: int = 91) -> DataFrame:
+    """The running top k after accepted messages number ``first``, ``first+every``, ...
+
+    Accepted messages are numbered in arrival order; snapshot N holds the k
+    highest prices among the first N (earlier arrival wins ties).  Only rows
+    that ever enter the running top k are carried past the first reduction,
+    and each is expanded into exactly the snapshots it belongs to.
+    """
+    from tarmac.operators.sequence import (arrival_sequence, prefix_top_k_entrants,
+                                           snapshot_members)
+    ok = (strict_orders(feed).where("accepted")
+          .select(*ARRIVAL_ORDER, "id", "price"))
+    seqd = arrival_sequence(ok, ARRIVAL_ORDER).drop("timestamp")
+    total = seqd.count()
+    if total < first:
+        return seqd.sparkSession.createDataFrame(
+            [], "snapshot bigint, rank int, partition int, offset bigint, id bigint, price double")
+    entrants = prefix_top_k_entrants(seqd, k, seq="seq", score="price")
+    members = snapshot_members(entrants, total, first, every)
+    w = Window.partitionBy("snapshot").orderBy(F.desc("price"), F.asc("seq"))
+    return (members.withColumn("rank", F.row_number().over(w))
+            .select("snapshot", "rank", "partition", "offset", "id", "price"))

@@ -354,3 +354,60 @@ def approx_distinct_orders_per_hour(spark: SparkSession, root: str) -> DataFrame
     hour = F.date_trunc("hour", "event_time").alias("hour")
     return sk.approx_distinct_per_group(d.select(hour, "id"), "hour", "id", "ids_estimate")
 
+
+
+def top_orders_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return fd.top_orders_snapshots(_feed(spark, root))
+
+
+def latest_order_state_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Order state computed in one batch pass (the streaming table's reference)."""
+    return fd.latest_order_state(_feed(spark, root))
+
+
+# --- order feed, streaming ----------------------------------------------------
+# Each job reads the feed table as a file-backed topic, drains it with an
+# ``availableNow`` trigger and returns what the sink holds afterwards.
+
+def _topic(root: str) -> str:
+    return _path(root, "feed_messages")
+
+
+def order_stats_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    from tarmac.streaming.order_stats import read_order_stats, start_order_stats
+    base = work_dir(spark, "order_stats_per_minute")
+    q = start_order_stats(spark, _topic(root), f"{base}/out", f"{base}/checkpoint", every=None)
+    q.awaitTermination()
+    return read_order_stats(spark, f"{base}/out")
+
+
+def decode_order_feed(spark: SparkSession, root: str) -> DataFrame:
+    from tarmac.streaming.decode import read_decoded, start_decode
+    base = work_dir(spark, "decode_order_feed")
+    start_decode(spark, _topic(root), f"{base}/out", f"{base}/checkpoint", every=None).awaitTermination()
+    return read_decoded(spark, f"{base}/out")
+
+
+def archive_feed(spark: SparkSession, root: str) -> DataFrame:
+    from tarmac.streaming.archive import read_archive, start_archive
+    base = work_dir(spark, "archive_feed")
+    start_archive(spark, _topic(root), f"{base}/archive", f"{base}/checkpoint",
+                  every=None).awaitTermination()
+    return read_archive(spark, f"{base}/archive")
+
+
+def top_priced_orders(spark: SparkSession, root: str) -> DataFrame:
+    from tarmac.streaming.top_orders import RunningTopK, start_top_priced_orders
+    base = work_dir(spark, "top_priced_orders")
+    start_top_priced_orders(spark, _topic(root), f"{base}/state", f"{base}/checkpoint",
+                            every=None).awaitTermination()
+    return RunningTopK(spark, f"{base}/state").snapshot().select(
+        "rank", "partition", "offset", "id", "order_type", "amount", "price")
+
+
+def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
+    from tarmac.streaming.order_state import OrderStateTable, start_order_state
+    base = work_dir(spark, "latest_order_state")
+    start_order_state(spark, _topic(root), f"{base}/state", f"{base}/checkpoint",
+                      every=None).awaitTermination()
+    return OrderStateTable(spark, f"{base}/state").current()

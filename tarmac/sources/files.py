@@ -70,3 +70,20 @@ def scan_ready_partition(spark: SparkSession, root: str, hour: str, schema: str,
     if not path_exists(spark, f"{folder}/{marker}"):
         raise NotReady(folder)
     return scan_skip_header(spark, f"{folder}/*.csv", schema)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside folder ``path`` (empty if it is absent)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job wrote itself (recursively)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
