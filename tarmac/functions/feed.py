@@ -4,20 +4,25 @@ A message is parsed once with ``from_json`` into VARIANT leaves, so the JSON
 token type of each field stays visible: the declared-schema decode keeps only
 the token types the schema names, while the strict decode also accepts numbers
 written as strings and rejects everything it cannot convert exactly.
+
+Decoding is done in staged projections (parse, pick fields, read their JSON
+types, convert).  Each stage's columns are used several times by the next, so
+the optimizer keeps the stages apart and every message is parsed exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import ColumnLike, _col
 
-# Parse target: every leaf a VARIANT so its JSON type can be checked.
+# Parse target: every leaf a VARIANT so its JSON type can be checked; text
+# that is not one complete JSON object lands in ``_corrupt``.
 _MESSAGE_VARIANT_DDL = "data variant, channel variant, event variant, _corrupt string"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-_DATA_FIELDS = ("id", "order_type", "amount", "price", "datetime")
 
+_FIELDS = ("id", "order_type", "amount", "price", "datetime")
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # JSON number literal, as RFC 8259 defines it.
@@ -57,107 +62,130 @@ def data_field(msg: Column, name: str) -> Column:
     return F.try_variant_get(msg.getField("data"), f"$.{name}", "variant")
 
 
-def top_level_string(msg: Column, name: str) -> Column:
-    """A top-level JSON string field, NULL for any other JSON type."""
-    v = msg.getField(name)
-    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def declared_integer(v: Column) -> Column:
-    """A JSON integer token fitting 64 bits, else NULL (as a ``bigint`` schema reads it)."""
-    return F.when(_kind(v).isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
-
-
-def declared_double(v: Column) -> Column:
-    """Any JSON number token as a double, else NULL (as a ``double`` schema reads it)."""
-    return F.when(_is_number_kind(_kind(v)), F.try_variant_get(v, "$", "double"))
-
-
-def declared_string(v: Column) -> Column:
-    """A JSON string token, else NULL."""
-    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
 def epoch_seconds_text_to_timestamp(text: ColumnLike) -> Column:
     """Event time from text holding whole epoch seconds, NULL when it does not.
 
     The text is trimmed, then must be an optional sign and ASCII digits within
     year 1 to year 9999; fractions, milliseconds past 9999 and words give NULL.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(" \t\r\n"))
     secs = F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
     ok = secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return F.when(ok, F.timestamp_seconds(secs))
 
 
-def decode_declared(value: ColumnLike) -> list[Column]:
-    """Columns of a message decoded with the producer's declared schema.
+def message_parts(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` plus ``v_json`` and one VARIANT column ``v_<field>`` per field.
+
+    ``v_json`` is false for text that is not a JSON object; the fields are the
+    five order fields inside ``data`` and the top-level ``channel`` and ``event``.
+    """
+    parsed = df.select(*keep, parse_message(value).alias("__m"))
+    m = F.col("__m")
+    return parsed.select(
+        *keep, m.isNotNull().alias("v_json"),
+        *[data_field(m, n).alias(f"v_{n}") for n in _FIELDS],
+        m.getField("channel").alias("v_channel"), m.getField("event").alias("v_event"))
+
+
+_ALL = [*_FIELDS, "channel", "event"]
+
+
+def _kinds(parts: DataFrame, keep: list[str]) -> DataFrame:
+    return parts.select(*keep, "v_json", *[F.col(f"v_{n}") for n in _ALL],
+                        *[_kind(F.col(f"v_{n}")).alias(f"k_{n}") for n in _ALL])
+
+
+def _string_of(n: str) -> Column:
+    return F.when(F.col(f"k_{n}") == "STRING", F.variant_get(F.col(f"v_{n}"), "$", "string"))
+
+
+def decode_declared(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` plus the order fields decoded with the producer's declared schema.
 
     ``id`` and ``order_type`` count only as JSON integers, ``amount`` and
     ``price`` as JSON numbers, ``datetime`` as a JSON string; anything else,
     and all of an unparsable message, is NULL.  ``event_time`` is derived from
-    ``datetime``.
+    ``datetime``; ``channel`` and ``event`` are top-level strings.
     """
-    msg = parse_message(value)
-    dt = declared_string(data_field(msg, "datetime"))
-    return [
-        declared_integer(data_field(msg, "id")).alias("id"),
-        declared_integer(data_field(msg, "order_type")).alias("order_type"),
-        declared_double(data_field(msg, "amount")).alias("amount"),
-        declared_double(data_field(msg, "price")).alias("price"),
-        top_level_string(msg, "channel").alias("channel"),
-        top_level_string(msg, "event").alias("event"),
-        dt.alias("datetime"),
-        epoch_seconds_text_to_timestamp(dt).alias("event_time"),
-    ]
-
-
-def _number_text(v: Column) -> Column:
+    k = _kinds(message_parts(df, keep, value), keep)
+
+    def integer(n: str) -> Column:
+        return F.when(F.col(f"k_{n}").isin(*_INTEGER_KINDS),
+                      F.try_variant_get(F.col(f"v_{n}"), "$", "bigint"))
+
+    def number(n: str) -> Column:
+        return F.when(_is_number_kind(F.col(f"k_{n}")),
+                      F.try_variant_get(F.col(f"v_{n}"), "$", "double"))
+
+    typed = k.select(*keep, integer("id").alias("id"), integer("order_type").alias("order_type"),
+                     number("amount").alias("amount"), number("price").alias("price"),
+                     _string_of("channel").alias("channel"), _string_of("event").alias("event"),
+                     _string_of("datetime").alias("datetime"))
+    return typed.withColumn("event_time", epoch_seconds_text_to_timestamp("datetime"))
+
+
+def _number_text_of(n: str) -> Column:
     """The text of a JSON number, or of a string holding one; else NULL."""
-    kind = _kind(v)
+    kind, v = F.col(f"k_{n}"), F.col(f"v_{n}")
     as_text = F.variant_get(v, "$", "string")
     return (F.when(_is_number_kind(kind), F.try_variant_get(v, "$", "string"))
             .when((kind == "STRING") & as_text.rlike(JSON_NUMBER_RE), as_text))
 
 
-def lenient_whole(v: Column) -> Column:
-    """A whole number fitting 64 bits, given as a JSON number or a string of one."""
-    text = _number_text(v)
-    as_long = F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+def _whole(text: Column) -> Column:
+    """A whole number within 64 bits written as ``text``, else NULL."""
     as_dec = text.try_cast("decimal(38,0)")
-    whole = F.when(~text.rlike("^-?[0-9]+$") & (text.try_cast("decimal(38,18)") == as_dec),
-                   as_dec.try_cast("bigint"))
-    return F.coalesce(as_long, whole)
+    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint")).otherwise(
+        F.when(text.try_cast("decimal(38,18)") == as_dec, as_dec.try_cast("bigint")))
 
 
-def lenient_finite(v: Column) -> Column:
-    """A finite double, given as a JSON number or a string of one."""
-    d = _number_text(v).try_cast("double")
+def _finite(text: Column) -> Column:
+    d = text.try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def decode_strict(value: ColumnLike) -> list[Column]:
-    """Order fields converted from bare or quoted numbers, plus ``accepted``.
+def decode_strict(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` plus order fields converted from bare or quoted numbers, and ``accepted``.
 
     A message is accepted when it is a JSON object whose ``data`` has ``id``,
     ``order_type``, ``amount`` and ``price``, each a JSON number or a string
     of one, ``id`` and ``order_type`` whole and within 64 bits, ``amount`` and
-    ``price`` finite.
+    ``price`` finite.  Also carries ``channel``, ``event``, ``datetime``,
+    ``event_time`` and the quality flags ``v_json`` and ``missing`` (some
+    order field absent or null).
     """
-    msg = parse_message(value)
-    id_ = lenient_whole(data_field(msg, "id"))
-    order_type = lenient_whole(data_field(msg, "order_type"))
-    amount = lenient_finite(data_field(msg, "amount"))
-    price = lenient_finite(data_field(msg, "price"))
-    accepted = (id_.isNotNull() & order_type.isNotNull()
-                & amount.isNotNull() & price.isNotNull())
-    return [
-        id_.alias("id"), order_type.alias("order_type"),
-        amount.alias("amount"), price.alias("price"),
-        top_level_string(msg, "channel").alias("channel"),
-        top_level_string(msg, "event").alias("event"),
-        accepted.alias("accepted"),
-    ]
+    k = _kinds(message_parts(df, keep, value), keep)
+    missing = F.lit(False)
+    for n in _FIELDS:
+        v = F.col(f"v_{n}")
+        missing = missing | v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(True))
+    texts = k.select(
+        *keep, "v_json", missing.alias("missing"),
+        *[_number_text_of(n).alias(f"t_{n}") for n in ("id", "order_type", "amount", "price")],
+        _string_of("channel").alias("channel"), _string_of("event").alias("event"),
+        _string_of("datetime").alias("datetime"))
+    typed = texts.select(
+        *keep, "v_json", "missing", "channel", "event", "datetime",
+        _whole(F.col("t_id")).alias("id"), _whole(F.col("t_order_type")).alias("order_type"),
+        _finite(F.col("t_amount")).alias("amount"), _finite(F.col("t_price")).alias("price"))
+    ok = (F.col("id").isNotNull() & F.col("order_type").isNotNull()
+          & F.col("amount").isNotNull() & F.col("price").isNotNull())
+    return (typed.withColumn("accepted", ok)
+            .withColumn("event_time", epoch_seconds_text_to_timestamp("datetime")))
+
+
+def top_level_fields(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` plus ``channel`` and ``event`` (top-level JSON strings or NULL)."""
+    parsed = df.select(*keep, parse_message(value).alias("__m"))
+    m = F.col("__m")
+    parts = parsed.select(*keep, m.getField("channel").alias("v_channel"),
+                          m.getField("event").alias("v_event"))
+    kinds = parts.select(*keep, "v_channel", "v_event",
+                         _kind(F.col("v_channel")).alias("k_channel"),
+                         _kind(F.col("v_event")).alias("k_event"))
+    return kinds.select(*keep, _string_of("channel").alias("channel"),
+                        _string_of("event").alias("event"))
 
 
 def pair_of_channel(channel: ColumnLike, prefix: str = "live_orders_") -> Column:

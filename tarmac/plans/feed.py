@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.feed import (data_field, declared_string, decode_declared,
-                                   decode_strict, epoch_seconds_text_to_timestamp,
-                                   lenient_finite, lenient_whole, pair_of_channel,
-                                   parse_message, top_level_string, utf8_text)
+from tarmac.functions.feed import (decode_declared, decode_strict, pair_of_channel,
+                                   top_level_fields, utf8_text)
 from tarmac.operators.aggregates import exact_sum, order_stats_columns
 from tarmac.operators.ranking import top_per_group
 
@@ -21,13 +19,12 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 def decoded(feed: DataFrame) -> DataFrame:
     """``partition, offset, timestamp`` plus the declared-schema order fields."""
-    return feed.select("partition", "offset", "timestamp", "frame", *decode_declared("value"))
+    return decode_declared(feed, ["partition", "offset", "timestamp", "frame"])
 
 
 def strict_orders(feed: DataFrame) -> DataFrame:
     """Text messages with the strict order fields and an ``accepted`` flag."""
-    text = feed.where(F.col("frame") == "text")
-    return text.select("partition", "offset", "timestamp", *decode_strict("value"))
+    return decode_strict(feed.where(F.col("frame") == "text"), ["partition", "offset", "timestamp"])
 
 
 def window_stats(feed: DataFrame, size: str, extra_keys: list[str] | None = None) -> DataFrame:
@@ -67,8 +64,9 @@ def order_notional_per_minute(feed: DataFrame) -> DataFrame:
 
 def order_events_by_type(feed: DataFrame) -> DataFrame:
     """Messages per arrival hour and top-level event name (NULL when none)."""
-    event = F.when(F.col("frame") == "text", top_level_string(parse_message("value"), "event"))
-    return (feed.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), event.alias("event"))
+    fields = top_level_fields(feed, ["timestamp", "frame"])
+    event = F.when(F.col("frame") == "text", F.col("event"))
+    return (fields.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), event.alias("event"))
             .agg(F.count("*").alias("messages")))
 
 
@@ -94,35 +92,20 @@ def feed_arrival_lag(feed: DataFrame) -> DataFrame:
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Messages per first quality problem: binary, not_json, control, missing_field,
     bad_number, bad_datetime, or ok."""
-    msg = parse_message("value")
-    fields = {n: data_field(msg, n) for n in ("id", "order_type", "amount", "price", "datetime")}
-    missing = F.lit(False)
-    for v in fields.values():
-        missing = missing | v.isNull() | F.is_variant_null(v)
-    bad_number = (lenient_whole(fields["id"]).isNull()
-                  | lenient_whole(fields["order_type"]).isNull()
-                  | lenient_finite(fields["amount"]).isNull()
-                  | lenient_finite(fields["price"]).isNull())
-    bad_dt = epoch_seconds_text_to_timestamp(declared_string(fields["datetime"])).isNull()
-    event = top_level_string(msg, "event")
+    d = decode_strict(feed, ["frame"])
     reason = (F.when(F.col("frame") == "binary", "binary")
-              .when(msg.isNull(), "not_json")
-              .when(F.coalesce(event.startswith("feed:"), F.lit(False)), "control")
-              .when(missing, "missing_field")
-              .when(bad_number, "bad_number")
-              .when(bad_dt, "bad_datetime")
+              .when(~F.col("v_json"), "not_json")
+              .when(F.coalesce(F.col("event").startswith("feed:"), F.lit(False)), "control")
+              .when(F.col("missing"), "missing_field")
+              .when(~F.col("accepted"), "bad_number")
+              .when(F.col("event_time").isNull(), "bad_datetime")
               .otherwise("ok"))
-    return feed.groupBy(reason.alias("reason")).agg(F.count("*").alias("messages"))
+    return d.groupBy(reason.alias("reason")).agg(F.count("*").alias("messages"))
 
 
 def order_price_ohlc_per_minute(feed: DataFrame) -> DataFrame:
     """Per pair and event-time minute: open, high, low, close, amount and orders."""
-    msg = parse_message("value")
-    text = feed.where(F.col("frame") == "text")
-    rows = text.select(
-        "partition", "offset", "timestamp", *decode_strict("value"),
-        epoch_seconds_text_to_timestamp(declared_string(data_field(msg, "datetime"))).alias("event_time"))
-    ok = rows.where(F.col("accepted") & F.col("event_time").isNotNull())
+    ok = strict_orders(feed).where(F.col("accepted") & F.col("event_time").isNotNull())
     order = F.struct("event_time", "timestamp", "partition", "offset")
     return (ok.groupBy(pair_of_channel("channel").alias("pair"),
                        F.window("event_time", "1 minute").alias("window"))
@@ -169,11 +152,11 @@ def late_order_events(feed: DataFrame, delay_seconds: int = 180,
 
 def route_feed_messages(feed: DataFrame) -> DataFrame:
     """``route``: drop for binary frames, control for feed events, store otherwise."""
-    event = top_level_string(parse_message("value"), "event")
+    fields = top_level_fields(feed, ["partition", "offset", "frame"])
     route = (F.when(F.col("frame") == "binary", "drop")
-             .when(F.coalesce(event.startswith("feed:"), F.lit(False)), "control")
+             .when(F.coalesce(F.col("event").startswith("feed:"), F.lit(False)), "control")
              .otherwise("store"))
-    return feed.select("partition", "offset", route.alias("route"))
+    return fields.select("partition", "offset", route.alias("route"))
 
 
 def archive_rows(feed: DataFrame, pattern: str = "yyyy-MM-dd-HH-mm") -> DataFrame:
@@ -198,8 +181,7 @@ SUBSCRIBE_TEMPLATE = ('{\n    "event": "feed:subscribe",\n    "data": {\n'
 
 def render_subscribe_requests(feed: DataFrame, prefix: str = "live_orders_") -> DataFrame:
     """Subscription request text for every order channel seen in the feed."""
-    channel = top_level_string(parse_message("value"), "channel")
-    pairs = (feed.where(F.col("frame") == "text").select(channel.alias("channel"))
+    pairs = (top_level_fields(feed.where(F.col("frame") == "text"), [])
              .where(F.col("channel").startswith(prefix))
              .select(F.substring("channel", len(prefix) + 1, 1 << 30).alias("pair"))
              .where(F.col("pair") != "").distinct())

@@ -27,8 +27,8 @@ LOG_SCHEMA = ("id bigint, last struct<event: string, order_type: bigint, amount:
 
 def accepted_order_events(messages: DataFrame) -> DataFrame:
     """Accepted text messages whose event is an order event, with arrival keys."""
-    d = messages.where(F.col("frame") == "text").select(
-        "timestamp", "partition", "offset", *decode_strict("value"))
+    d = decode_strict(messages.where(F.col("frame") == "text"),
+                      ["timestamp", "partition", "offset"])
     return d.where(F.col("accepted") & F.col("event").isin(*ORDER_EVENTS))
 
 

@@ -80,9 +80,7 @@ class RunningTopK:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of raw messages (``foreachBatch`` callback)."""
-        orders = batch.select(
-            "timestamp", "partition", "offset", "frame",
-            *decode_strict("value")).withColumn(
+        orders = decode_strict(batch, ["timestamp", "partition", "offset", "frame"]).withColumn(
             "ok", (F.col("frame") == "text") & F.col("accepted"))
         orders = orders.cache()
         try:
