@@ -5,9 +5,10 @@ token type of each field stays visible: the declared-schema decode keeps only
 the token types the schema names, while the strict decode also accepts numbers
 written as strings and rejects everything it cannot convert exactly.
 
-Decoding is done in staged projections (parse, pick fields, read their JSON
-types, convert).  Each stage's columns are used several times by the next, so
-the optimizer keeps the stages apart and every message is parsed exactly once.
+Decoding is done in stages (parse, pick fields, read their JSON types,
+convert).  The parse is a one-row generator, so neither projection collapsing
+nor a filter on a decoded field can copy the parser into later expressions:
+every message is parsed exactly once, whatever the query does with the fields.
 """
 
 from __future__ import annotations
@@ -74,13 +75,23 @@ def epoch_seconds_text_to_timestamp(text: ColumnLike) -> Column:
     return F.when(ok, F.timestamp_seconds(secs))
 
 
+def parsed_once(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` plus ``__m``, the parsed message, computed by a generator.
+
+    ``explode`` of a one-element array yields exactly one row per input row;
+    unlike a projection, later filters and projections cannot be rewritten to
+    re-evaluate the parser.
+    """
+    return df.select(*keep, F.explode(F.array(parse_message(value))).alias("__m"))
+
+
 def message_parts(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """``keep`` plus ``v_json`` and one VARIANT column ``v_<field>`` per field.
 
     ``v_json`` is false for text that is not a JSON object; the fields are the
     five order fields inside ``data`` and the top-level ``channel`` and ``event``.
     """
-    parsed = df.select(*keep, parse_message(value).alias("__m"))
+    parsed = parsed_once(df, keep, value)
     m = F.col("__m")
     return parsed.select(
         *keep, m.isNotNull().alias("v_json"),
@@ -177,7 +188,7 @@ def decode_strict(df: DataFrame, keep: list[str], value: str = "value") -> DataF
 
 def top_level_fields(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """``keep`` plus ``channel`` and ``event`` (top-level JSON strings or NULL)."""
-    parsed = df.select(*keep, parse_message(value).alias("__m"))
+    parsed = parsed_once(df, keep, value)
     m = F.col("__m")
     parts = parsed.select(*keep, m.getField("channel").alias("v_channel"),
                           m.getField("event").alias("v_event"))

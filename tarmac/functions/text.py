@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schemas import FLIGHT_COLUMNS
@@ -78,26 +78,34 @@ def join_fields(cols: list[ColumnLike], sep: str) -> Column:
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
 
 
-# All 31 flight fields read as text; used to split a landing line CSV-style.
-_FLIGHT_TEXT_DDL = ", ".join(f"f{i} string" for i in range(len(FLIGHT_COLUMNS)))
+# Reading options of a landing line: RFC 4180 quoting, nothing trimmed.
+CSV_LINE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                    "nullValue": "", "emptyValue": ""}
 
 
-def parse_flight_line(line: ColumnLike) -> list[Column]:
-    """Typed flight columns from one comma-separated line.
+def csv_text_fields(df: DataFrame, keep: list[str], line: str, n: int) -> DataFrame:
+    """``keep`` plus ``f0 .. f<n-1>``: the first n fields of a CSV line as text.
 
-    Double quotes may enclose commas; missing fields are NULL; integers use
-    :func:`strict_int`; strings are kept as written minus their quotes, an
-    empty one being NULL; fields past the 31st are ignored.
+    Double quotes may enclose separators; missing fields are NULL.  The line
+    is split by a one-row generator, so it is split exactly once however many
+    fields later expressions or filters read.
     """
-    parsed = F.from_csv(
-        _col(line), _FLIGHT_TEXT_DDL,
-        {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-         "nullValue": "", "emptyValue": ""},
-    )
-    out = []
+    ddl = ", ".join(f"f{i} string" for i in range(n))
+    split = df.select(*keep, F.explode(F.array(F.from_csv(F.col(line), ddl, CSV_LINE_OPTIONS)))
+                      .alias("__csv"))
+    return split.select(*keep, *[F.col(f"__csv.f{i}").alias(f"f{i}") for i in range(n)])
+
+
+def parse_flight_fields(df: DataFrame, keep: list[str], line: str = "text") -> DataFrame:
+    """``keep`` plus the 31 typed flight columns parsed from a CSV line.
+
+    Integers use :func:`strict_int`; strings are kept as written minus their
+    quotes, an empty one being NULL; fields past the 31st are ignored.
+    """
+    text = csv_text_fields(df, keep, line, len(FLIGHT_COLUMNS))
+    cols = []
     for i, (name, typ) in enumerate(FLIGHT_COLUMNS):
-        raw = parsed.getField(f"f{i}")
-        value = strict_int(raw) if typ == "int" else blank_to_null(raw)
-        out.append(value.alias(name))
-    return out
+        raw = F.col(f"f{i}")
+        cols.append((strict_int(raw) if typ == "int" else blank_to_null(raw)).alias(name))
+    return text.select(*keep, *cols)

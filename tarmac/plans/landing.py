@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import (field, parse_flight_line, split_naive, strict_int,
-                                   strip_trailing_cr)
+from tarmac.functions.text import (csv_text_fields, field, parse_flight_fields, split_naive,
+                                   strict_int, strip_trailing_cr)
 from tarmac.operators.joins import maybe_broadcast
 from tarmac.operators.ranking import group_argmax
 from tarmac.schemas import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS
@@ -58,7 +58,7 @@ def delay_fields(lines: DataFrame) -> DataFrame:
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed flight rows with ``path, line_no`` from every data line."""
-    return data_lines(lines).select("path", "line_no", *parse_flight_line("text"))
+    return parse_flight_fields(data_lines(lines), ["path", "line_no"])
 
 
 def flight_parse_counters(lines: DataFrame) -> DataFrame:
@@ -136,11 +136,7 @@ def infer_landing_schema(lines: DataFrame, header: str) -> DataFrame:
     """
     names = header.split(",")
     n = len(names)
-    parsed = F.from_csv(F.col("text"), ", ".join(f"f{i} string" for i in range(n)),
-                        {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                         "nullValue": "", "emptyValue": ""})
-    vals = data_lines(lines).select(*[parsed.getField(f"f{i}").alias(f"f{i}") for i in range(n)])
+    vals = csv_text_fields(data_lines(lines), [], "text", n)
     aggs = []
     for i in range(n):
         v = F.col(f"f{i}")
@@ -191,7 +187,7 @@ def hourly_destination_report(lines: DataFrame, markers: DataFrame,
     ready = maybe_broadcast(complete_hour_folders(markers))
     kept = (lines.withColumn("folder", folder_of("path"))
             .join(ready, "folder", "left_semi"))
-    parsed = data_lines(kept).select("folder", *parse_flight_line("text"))
+    parsed = parse_flight_fields(data_lines(kept), ["folder"])
     per_code = (parsed.where(F.col("destination_airport").isNotNull())
                 .groupBy("folder", "year", "month", "destination_airport")
                 .agg(F.count("*").alias("n")))
