@@ -248,3 +248,61 @@ SELECT regexp_extract(coalesce(d.folder, m.folder), '([^/]+/[^/]+/[^/]+/[^/]+)$'
        coalesce(d.files, 0) AS files, coalesce(d.lines, 0) AS lines
 FROM d FULL OUTER JOIN m ON d.folder = m.folder
 """
+
+
+# --- landing files on disk ----------------------------------------------------
+
+def read_landing_hour(spark, landing_root: str, hour: str, marker: str = "_SUCCESS") -> DataFrame:
+    """Typed flight rows of one landing hour folder, read only when it is marked.
+
+    ``hour`` is ``yyyy/MM/dd/HH`` under ``landing_root``.  Raises
+    :class:`~tarmac.sources.files.NotReady` for an unmarked hour; a marked hour
+    without data files gives an empty frame.  Every file's header is dropped,
+    fields are parsed with the same rules as the landing-line jobs.
+    """
+    from tarmac.sources.files import NotReady, path_exists
+
+    folder = f"{landing_root.rstrip('/')}/{hour.strip('/')}"
+    if not path_exists(spark, f"{folder}/{marker}"):
+        raise NotReady(folder)
+    text_schema = ", ".join(f"f{i} string" for i in range(len(FLIGHT_COLUMNS)))
+    if not any(n.endswith(".csv") for n in _children(spark, folder)):
+        return spark.createDataFrame([], "path string, " + ", ".join(
+            f"{n} {t}" for n, t in FLIGHT_COLUMNS))
+    raw = (spark.read.schema(text_schema)
+           .options(**{k: v for k, v in CSV_READ_OPTIONS.items()})
+           .csv(f"{folder}/*.csv")
+           .withColumn("path", F.col("_metadata.file_path")))
+    cols = [(strict_int(F.col(f"f{i}")) if t == "int" else F.nullif(F.col(f"f{i}"), F.lit("")))
+            .alias(n) for i, (n, t) in enumerate(FLIGHT_COLUMNS)]
+    return raw.select("path", *cols)
+
+
+CSV_READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+                    "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": ""}
+
+
+def _children(spark, folder: str) -> list[str]:
+    from tarmac.sources.files import list_children
+    return list_children(spark, folder)
+
+
+def hour_destination_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Busiest destination name per year and month of one hour's flights."""
+    from tarmac.plans.destinations import busiest_destination_by_month
+    return busiest_destination_by_month(flights, airports)
+
+
+def run_hour_report(spark, landing_root: str, hour: str, airports: DataFrame,
+                    out: str) -> DataFrame:
+    """Report one complete landing hour into ``out/<yyyy-MM-dd-HH>`` as one TSV file.
+
+    A rerun of the hour replaces that folder only; other hours are untouched.
+    """
+    from tarmac.sinks import write_single_tsv
+
+    report = hour_destination_report(read_landing_hour(spark, landing_root, hour), airports)
+    write_single_tsv(report.orderBy("year", "month"),
+                     f"{out.rstrip('/')}/{hour.strip('/').replace('/', '-')}")
+    return report
