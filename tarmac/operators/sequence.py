@@ -1,4 +1,5 @@
-"""Global arrival positions and prefix top-k without funnelling rows into one task.
+"""Global arrival positions, running maxima and prefix top-k without funnelling
+rows into one task.
 
 ``arrival_sequence`` numbers rows 1..n in a total order: the rows are range
 partitioned on the ordering keys (balanced by sampling, so a hot minute is
@@ -28,22 +29,32 @@ from tarmac.session import checkpoint_root
 _SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def ordered_blocks(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range partitioned on ``order`` into balanced blocks, sorted inside each.
+
+    Adds ``__block`` (the block number, increasing with ``order``) and ``__mid``
+    (increasing inside a block).  Block boundaries come from sampling the keys,
+    so a hot minute or key range is split like any other.  The result is
+    checkpointed: every later use sees the same blocks, and a lost executor
+    recomputes from the checkpoint, not from the source.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn("__block", F.spark_partition_id())
+            .withColumn("__mid", F.monotonically_increasing_id())).checkpoint()
+
+
 def arrival_sequence(df: DataFrame, order: list[str], alias: str = "seq",
                      partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based position ``alias`` in ascending ``order``.
 
     ``order`` must identify rows (a total order) for positions to be stable.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    # Materialized once, so the per-partition counts and the rows they number
-    # come from the same partitioning.
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__block", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id())).checkpoint()
+    ranged = ordered_blocks(df, order, partitions)
     sizes = ranged.groupBy("__block").agg(F.count("*").alias("__n"))
-    # One row per range partition: a prefix sum over a small frame.
+    # One row per block: a prefix sum over a small frame.
     starts = sizes.withColumn("__start", F.coalesce(F.sum("__n").over(
         Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     pos = (F.col("__start") + (F.col("__mid") - F.shiftleft(F.col("__block").cast("bigint"),
@@ -52,6 +63,26 @@ def arrival_sequence(df: DataFrame, order: list[str], alias: str = "seq",
             .withColumn(alias, pos).drop("__block", "__mid", "__start"))
 
 
+def prior_running_max(df: DataFrame, order: list[str], value: str, alias: str,
+                      partitions: int | None = None) -> DataFrame:
+    """``df`` with ``alias``: the greatest ``value`` among all rows strictly earlier
+    in ``order`` (NULL for the first).
+
+    A two-level scan: the maximum of each balanced block, a prefix maximum
+    over one row per block, and a running maximum inside each block.
+    """
+    ranged = ordered_blocks(df, order, partitions)
+    block_max = ranged.groupBy("__block").agg(F.max(value).alias("__bmax"))
+    before = block_max.withColumn("__before", F.max("__bmax").over(
+        Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)))
+    inside = F.max(value).over(Window.partitionBy("__block").orderBy("__mid").rowsBetween(
+        Window.unboundedPreceding, -1))
+    return (ranged.withColumn("__inside", inside)
+            .join(F.broadcast(before.select("__block", "__before")), "__block")
+            .withColumn(alias, F.greatest("__before", "__inside"))
+            .drop("__block", "__mid", "__before", "__inside"))
+
+
 def _entrants_fn(k: int, with_exit: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")

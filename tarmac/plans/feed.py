@@ -121,30 +121,20 @@ def top_priced_orders_per_pair(feed: DataFrame, k: int = 10) -> DataFrame:
     return top.select("pair", "rank", "partition", "offset", "id", "price")
 
 
-def late_order_events(feed: DataFrame, delay_seconds: int = 180,
-                      block: str = "minute") -> DataFrame:
+def late_order_events(feed: DataFrame, delay_seconds: int = 180) -> DataFrame:
     """Messages whose event time is at or before the watermark of all earlier messages.
 
     The watermark of a message is the greatest event time among messages that
-    arrived before it, minus the delay.  It is a running maximum in arrival
-    order, computed as a two-level scan: the maximum of every arrival ``block``
-    (small table, prefix over blocks), then a running maximum inside each block.
-    No step puts all messages in one task.
+    arrived before it, minus the delay: a running maximum in arrival order,
+    computed over balanced blocks of the arrival order (see
+    :func:`tarmac.operators.sequence.prior_running_max`).
     """
-    d = (decoded(feed).where(F.col("event_time").isNotNull())
-         .select(*ARRIVAL_ORDER, "event_time")
-         .withColumn("block", F.date_trunc(block, "timestamp")))
-    block_max = d.groupBy("block").agg(F.max("event_time").alias("bmax"))
-    prior = block_max.withColumn(
-        "before", F.max("bmax").over(Window.orderBy("block").rowsBetween(
-            Window.unboundedPreceding, -1))).select("block", "before")
-    within = Window.partitionBy("block").orderBy(*ARRIVAL_ORDER).rowsBetween(
-        Window.unboundedPreceding, -1)
-    d = d.withColumn("inblock", F.max("event_time").over(within))
-    j = d.join(F.broadcast(prior), "block")
-    seen = F.greatest("before", "inblock")
-    wm = seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    out = j.withColumn("watermark", wm).where(F.col("event_time") <= F.col("watermark"))
+    from tarmac.operators.sequence import prior_running_max
+
+    d = decoded(feed).where(F.col("event_time").isNotNull()).select(*ARRIVAL_ORDER, "event_time")
+    seen = prior_running_max(d, ARRIVAL_ORDER, "event_time", "seen")
+    wm = F.col("seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    out = seen.withColumn("watermark", wm).where(F.col("event_time") <= F.col("watermark"))
     return out.select("partition", "offset", "event_time", "watermark",
                       ((F.unix_micros("watermark") - F.unix_micros("event_time"))
                        / 1_000_000).cast("bigint").alias("lateness_seconds"))
