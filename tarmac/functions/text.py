@@ -109,3 +109,37 @@ def parse_flight_fields(df: DataFrame, keep: list[str], line: str = "text") -> D
         raw = F.col(f"f{i}")
         cols.append((strict_int(raw) if typ == "int" else blank_to_null(raw)).alias(name))
     return text.select(*keep, *cols)
+
+
+def parse_or_drop(df: DataFrame, col: str, parse=strict_int) -> DataFrame:
+    """Replace ``col`` by its parsed value and drop the rows where parsing fails."""
+    return df.withColumn(col, parse(col)).where(F.col(col).isNotNull())
+
+
+def time_bucket_path(ts: ColumnLike, pattern: str = "yyyy-MM-dd-HH-mm") -> Column:
+    """A folder label for a timestamp, e.g. ``yyyy-MM-dd-HH-mm`` or ``yyyy/MM/dd/HH``."""
+    return F.date_format(_col(ts), pattern)
+
+
+def _replacement_literal(value: ColumnLike) -> Column:
+    # In a regex replacement, "$" and "\" are special; escape them in the value.
+    return F.regexp_replace(_col(value), r"([\\$])", r"\\$1")
+
+
+def fill_template(template: str, placeholder: str, value: ColumnLike) -> Column:
+    """``template`` with every ``placeholder`` replaced by ``value`` taken literally."""
+    return F.regexp_replace(F.lit(template), re.escape(placeholder), _replacement_literal(value))
+
+
+def replace_with_template(content: ColumnLike, pattern: str, template: str,
+                          **values: ColumnLike) -> Column:
+    """Replace the text matching ``pattern`` in ``content`` by ``template``, whose
+    ``${name}`` placeholders are filled from the given columns.
+
+    Anchor patterns meant to match the whole text (``^...$``): an unanchored
+    ``.*`` also matches the empty string at the end.
+    """
+    filled = F.lit(template)
+    for name, v in values.items():
+        filled = F.regexp_replace(filled, re.escape("${" + name + "}"), _replacement_literal(v))
+    return F.regexp_replace(_col(content), pattern, _replacement_literal(filled))

@@ -51,3 +51,10 @@ def group_argmax(df: DataFrame, keys: list[str], label: str, score: str,
     return (df.groupBy(*keys).agg(best.alias("__best"))
             .select(*keys, F.col("__best.label").alias(label),
                     F.col("__best.score").alias(score_alias or score)))
+
+
+def top_k_distinct_scores(df: DataFrame, score: str, label: str, k: int,
+                          alias: str = "rank") -> DataFrame:
+    """The k highest distinct scores, each with the smallest label holding it."""
+    groups = df.groupBy(score).agg(F.min(label).alias(label))
+    return top_k(groups, [F.desc(score)], k, alias)

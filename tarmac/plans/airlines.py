@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregates import record_counters
-from tarmac.operators.joins import lookup_with_default, maybe_broadcast
-from tarmac.operators.ranking import top_k
+from tarmac.operators.joins import lookup_with_default
+from tarmac.operators.ranking import top_k, top_k_distinct_scores
 from tarmac.plans.dictionaries import NOT_FOUND, clean_airline_dictionary
+from tarmac.sources.catalog import create_table_as, external_table
 from tarmac.plans.landing import _LINE_FIELDS_SQL, delay_fields
 from tarmac.sinks import stage_result, write_tsv
 
@@ -51,8 +52,7 @@ def top_named_means(named: DataFrame, k: int = 5) -> DataFrame:
 
 def top_distinct_means(named: DataFrame, k: int = 5) -> DataFrame:
     """Codes with exactly equal means collapse into one row with the smallest name."""
-    groups = named.groupBy("avg_departure_delay").agg(F.min("airline").alias("airline"))
-    return top_k(groups, [F.desc("avg_departure_delay")], k).select(
+    return top_k_distinct_scores(named, "avg_departure_delay", "airline", k).select(
         "rank", "airline", "avg_departure_delay")
 
 
@@ -83,10 +83,6 @@ def top_delayed_airlines_job(spark: SparkSession, lines: DataFrame, airlines: Da
 
 # --- SQL job over catalog tables -------------------------------------------
 
-def _quote(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def register_flight_catalog(spark: SparkSession, db: str, flights_path: str,
                             airlines_path: str, fmt: str = "parquet") -> DataFrame:
     """Create ``db`` and register flights and airlines over their files, if absent.
@@ -94,10 +90,8 @@ def register_flight_catalog(spark: SparkSession, db: str, flights_path: str,
     Nothing is copied and a rerun changes nothing.  Returns each table's row
     count as a load check.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    for name, path in (("flights", flights_path), ("airlines", airlines_path)):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING {fmt} "
-                  f"LOCATION {_quote(path)}")
+    external_table(spark, db, "flights", flights_path, fmt)
+    external_table(spark, db, "airlines", airlines_path, fmt)
     return spark.sql(
         f"SELECT 'flights' AS table_name, count(*) AS row_count FROM {db}.flights "
         f"UNION ALL SELECT 'airlines', count(*) FROM {db}.airlines")
@@ -128,11 +122,8 @@ def airline_delay_table(spark: SparkSession, db: str, k: int = 5) -> DataFrame:
 def store_airline_delay_table(spark: SparkSession, db: str, table: str, location: str,
                               k: int = 5) -> DataFrame:
     """Store :func:`airline_delay_table` as a comma-separated table at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
-    spark.sql(f"CREATE TABLE {db}.{table} USING csv OPTIONS (header 'false', sep ',') "
-              f"LOCATION {_quote(location)} AS "
-              + AIRLINE_DELAY_TABLE_SQL.format(db=db, k=int(k)))
-    return spark.table(f"{db}.{table}")
+    return create_table_as(spark, db, table, location,
+                           AIRLINE_DELAY_TABLE_SQL.format(db=db, k=int(k)))
 
 
 # --- Reference SQL (DuckDB dialect) over ``flight_lines`` and ``airlines`` ---

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.feed import (decode_declared, decode_strict, pair_of_channel,
                                    top_level_fields, utf8_text)
 from tarmac.operators.aggregates import exact_sum, order_stats_columns
+from tarmac.functions.text import fill_template, time_bucket_path
 from tarmac.operators.ranking import top_per_group
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -152,21 +153,22 @@ def route_feed_messages(feed: DataFrame) -> DataFrame:
 def archive_rows(feed: DataFrame, pattern: str = "yyyy-MM-dd-HH-mm") -> DataFrame:
     """Text messages with their arrival ``minute`` label and payload text."""
     return (feed.where(F.col("frame") == "text")
-            .select(F.date_format("timestamp", pattern).alias("minute"), "partition", "offset",
+            .select(time_bucket_path("timestamp", pattern).alias("minute"), "partition", "offset",
                     utf8_text("value").alias("payload")))
 
 
 def archive_feed_manifest(feed: DataFrame, pattern: str = "yyyy-MM-dd-HH-mm") -> DataFrame:
     """Per arrival-minute folder: messages, payload bytes, first and last offset."""
     return (feed.where(F.col("frame") == "text")
-            .groupBy(F.date_format("timestamp", pattern).alias("minute"))
+            .groupBy(time_bucket_path("timestamp", pattern).alias("minute"))
             .agg(F.count("*").alias("messages"),
                  F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"),
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
 
 
+# Subscription request sent for one order channel; ${pair} is the trading pair.
 SUBSCRIBE_TEMPLATE = ('{\n    "event": "feed:subscribe",\n    "data": {\n'
-                      '        "channel": "live_orders_%s"\n    }\n}')
+                      '        "channel": "live_orders_${pair}"\n    }\n}')
 
 
 def render_subscribe_requests(feed: DataFrame, prefix: str = "live_orders_") -> DataFrame:
@@ -175,8 +177,9 @@ def render_subscribe_requests(feed: DataFrame, prefix: str = "live_orders_") ->
              .where(F.col("channel").startswith(prefix))
              .select(F.substring("channel", len(prefix) + 1, 1 << 30).alias("pair"))
              .where(F.col("pair") != "").distinct())
+    # JSON string escaping of the pair: backslash and double quote.
     escaped = F.regexp_replace("pair", r'(["\\])', r"\\$1")
-    return pairs.select("pair", F.format_string(SUBSCRIBE_TEMPLATE, escaped).alias("request"))
+    return pairs.select("pair", fill_template(SUBSCRIBE_TEMPLATE, "${pair}", escaped).alias("request"))
 
 
 def latest_order_state(feed: DataFrame) -> DataFrame:

@@ -228,3 +228,12 @@ def test_late_data_steps_and_restart(spark, tmp_path):
 
 def test_flights_schema_is_declared():
     assert [f.name for f in FLIGHTS_SCHEMA.fields][:5] == ["year", "month", "day", "day_of_week", "airline"]
+
+
+def test_templates_take_values_literally(spark):
+    from tarmac.functions.text import fill_template, replace_with_template
+    df = spark.createDataFrame([("a$1\\b", "hello world")], "v string, content string")
+    row = df.select(fill_template("<${x}>", "${x}", "v").alias("f"),
+                    replace_with_template("content", "^.*$", "[${x}]", x=F.col("v")).alias("r")).first()
+    assert row.f == "<a$1\\b>"
+    assert row.r == "[a$1\\b]"
