@@ -236,3 +236,18 @@ def top_orders_snapshots(feed: DataFrame, k: int = 10, first: int = 101,
     w = Window.partitionBy("snapshot").orderBy(F.desc("price"), F.asc("seq"))
     return (members.withColumn("rank", F.row_number().over(w))
             .select("snapshot", "rank", "partition", "offset", "id", "price"))
+
+
+def order_flow_by_pair_per_hour(feed: DataFrame) -> DataFrame:
+    """Per trading pair, event-time hour and order type: new orders, amount and notional.
+
+    Counts accepted ``order_created`` messages with a valid event time
+    (repeats included); ``pair`` is NULL for channels without the order prefix.
+    """
+    ok = strict_orders(feed).where(F.col("accepted") & (F.col("event") == "order_created")
+                                   & F.col("event_time").isNotNull())
+    return (ok.groupBy(pair_of_channel("channel").alias("pair"),
+                       F.window("event_time", "1 hour").alias("window"), "order_type")
+            .agg(F.count("*").alias("orders"), exact_sum("amount").alias("amount"),
+                 F.sum((F.col("price") * F.col("amount")).cast("decimal(38,18)")).cast("double")
+                 .alias("notional")))

@@ -224,6 +224,23 @@ def flight_null_profile(flights: DataFrame) -> DataFrame:
                     F.try_divide("s.nulls", "__rows").alias("null_fraction")))
 
 
+def route_delay_profile(flights: DataFrame, threshold: int = 15) -> DataFrame:
+    """Per origin/destination route: flights, operated flights, mean delays and on-time share.
+
+    A flight is operated when it is neither cancelled nor diverted and has an
+    arrival delay; it is on time when that delay is at most ``threshold``.
+    """
+    operated = _is("cancelled", 0) & _is("diverted", 0) & F.col("arrival_delay").isNotNull()
+    return (flights.where(F.col("origin_airport").isNotNull()
+                          & F.col("destination_airport").isNotNull())
+            .groupBy("origin_airport", "destination_airport")
+            .agg(F.count("*").alias("flights"), F.count_if(operated).alias("operated"),
+                 F.count_if(operated & (F.col("arrival_delay") <= threshold)).alias("on_time"),
+                 F.avg("departure_delay").alias("mean_departure_delay"),
+                 F.avg("arrival_delay").alias("mean_arrival_delay"))
+            .withColumn("on_time_rate", F.try_divide("on_time", "operated")))
+
+
 # --- Reference SQL (DuckDB dialect) over a ``flights`` view -----------------
 # Each constant states what the function of the same stem returns; the tests
 # compare both on the sample datasets.
@@ -383,3 +400,18 @@ FLIGHT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {i} AS position, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
     f"(count(*) FILTER (WHERE {c} IS NULL))::DOUBLE / count(*) AS null_fraction FROM flights"
     for i, c in enumerate(FLIGHT_COLUMN_NAMES))
+
+ROUTE_DELAY_PROFILE_SQL = """
+SELECT origin_airport, destination_airport, count(*) AS flights,
+       count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arrival_delay IS NOT NULL)
+         AS operated,
+       count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arrival_delay <= 15) AS on_time,
+       avg(departure_delay) AS mean_departure_delay, avg(arrival_delay) AS mean_arrival_delay,
+       CASE WHEN count(*) FILTER (WHERE cancelled = 0 AND diverted = 0
+                                  AND arrival_delay IS NOT NULL) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arrival_delay <= 15))::DOUBLE
+                 / count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arrival_delay IS NOT NULL)
+       END AS on_time_rate
+FROM flights WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+GROUP BY origin_airport, destination_airport
+"""

@@ -151,6 +151,10 @@ def delay_histogram_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return fs.delay_histogram_by_airline(flights(spark, root))
 
 
+def route_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    return fs.route_delay_profile(flights(spark, root))
+
+
 def flight_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
     return fs.flight_duplicate_summary(flights(spark, root))
 
@@ -356,6 +360,10 @@ def approx_distinct_orders_per_hour(spark: SparkSession, root: str) -> DataFrame
 
 
 
+def order_flow_by_pair_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return fd.order_flow_by_pair_per_hour(_feed(spark, root))
+
+
 def top_orders_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return fd.top_orders_snapshots(_feed(spark, root))
 

@@ -285,3 +285,26 @@ def test_streaming_top_priced_orders_equals_batch(spark):
     exp = [(i, m["partition"], m["offset"], s["id"], s["price"])
            for i, (_, _, m, s) in enumerate(sorted(acc, key=lambda x: x[:2])[:10], 1)]
     assert [(r["rank"], r.partition, r.offset, r.id, r.price) for r in got] == exp
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_order_flow_by_pair_per_hour(spark, ds):
+    groups = collections.defaultdict(list)
+    for m in _msgs(ds):
+        s = brute.strict(m)
+        if s is None or s["event"] != "order_created":
+            continue
+        t = brute.event_time(s["datetime"])
+        if t is None:
+            continue
+        ch = s["channel"]
+        pair = ch[len("live_orders_"):] if ch and ch.startswith("live_orders_") else None
+        groups[(pair, t.replace(minute=0, second=0), s["order_type"])].append(s)
+    got = {(r.pair, r.window.start, r.order_type): r
+           for r in fd.order_flow_by_pair_per_hour(_feed(spark, ds)).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        g = got[k]
+        assert g.orders == len(v)
+        assert _approx(g.amount, sum(s["amount"] for s in v))
+        assert _approx(g.notional, sum(s["price"] * s["amount"] for s in v))

@@ -39,6 +39,7 @@ CASES = [
     (reports.shared_airport_names, dictionaries.SHARED_AIRPORT_NAMES_SQL),
     (reports.unknown_airline_codes, dictionaries.UNKNOWN_AIRLINE_CODES_SQL),
     (reports.unknown_destination_codes, dictionaries.UNKNOWN_DESTINATION_CODES_SQL),
+    (reports.route_delay_profile, flight_stats.ROUTE_DELAY_PROFILE_SQL),
     (reports.flight_parse_counters, landing.FLIGHT_PARSE_COUNTERS_SQL),
     (reports.landing_readiness, landing.LANDING_READINESS_SQL),
     (reports.stage_airline_means, airlines.STAGE_AIRLINE_MEANS_SQL),
