@@ -74,7 +74,10 @@ def order_events_by_type(feed: DataFrame) -> DataFrame:
 def duplicate_feed_payloads(feed: DataFrame) -> DataFrame:
     """Text payloads sent more than once, with copies and their first arrival."""
     first = F.min(F.struct(*ARRIVAL_ORDER))
-    return (feed.where(F.col("frame") == "text").groupBy("value")
+    # The first arrival is a struct minimum, which Spark aggregates by sorting;
+    # grouping on a 64-bit hash of the payload first lets that sort compare
+    # an 8-byte prefix instead of long shared JSON prefixes.  Same groups.
+    return (feed.where(F.col("frame") == "text").groupBy(F.xxhash64("value").alias("h"), "value")
             .agg(F.count("*").alias("copies"), first.alias("f"))
             .where(F.col("copies") >= 2)
             .select("value", "copies", F.col("f.partition").alias("first_partition"),
