@@ -75,6 +75,17 @@ def epoch_seconds_text_to_timestamp(text: ColumnLike) -> Column:
     return F.when(ok, F.timestamp_seconds(secs))
 
 
+def once(df: DataFrame, keep: list[str], cols: list[Column]) -> DataFrame:
+    """``keep`` plus ``cols``, each evaluated once per row.
+
+    The columns leave through a one-row generator, so a later filter or
+    projection that reads them reads the values instead of re-evaluating
+    their expressions.
+    """
+    packed = F.explode(F.array(F.struct(*cols))).alias("__row")
+    return df.select(*keep, packed).select(*keep, "__row.*")
+
+
 def parsed_once(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """``keep`` plus ``__m``, the parsed message, computed by a generator.
 
@@ -133,29 +144,47 @@ def decode_declared(df: DataFrame, keep: list[str], value: str = "value") -> Dat
                      number("amount").alias("amount"), number("price").alias("price"),
                      _string_of("channel").alias("channel"), _string_of("event").alias("event"),
                      _string_of("datetime").alias("datetime"))
-    return typed.withColumn("event_time", epoch_seconds_text_to_timestamp("datetime"))
+    names = ["id", "order_type", "amount", "price", "channel", "event", "datetime"]
+    return once(typed, keep, [*[F.col(c) for c in names],
+                              epoch_seconds_text_to_timestamp("datetime").alias("event_time")])
 
 
-def _number_text_of(n: str) -> Column:
-    """The text of a JSON number, or of a string holding one; else NULL."""
-    kind, v = F.col(f"k_{n}"), F.col(f"v_{n}")
-    as_text = F.variant_get(v, "$", "string")
-    return (F.when(_is_number_kind(kind), F.try_variant_get(v, "$", "string"))
-            .when((kind == "STRING") & as_text.rlike(JSON_NUMBER_RE), as_text))
+def _quoted_number(n: str) -> Column:
+    """The text of a JSON string holding a JSON number literal; else NULL."""
+    as_text = F.variant_get(F.col(f"v_{n}"), "$", "string")
+    return F.when((F.col(f"k_{n}") == "STRING") & as_text.rlike(JSON_NUMBER_RE), as_text)
 
 
-def _whole(text: Column) -> Column:
+def _whole_text(text: Column) -> Column:
     """A whole number within 64 bits written as ``text``, else NULL."""
     as_dec = text.try_cast("decimal(38,0)")
     return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint")).otherwise(
         F.when(text.try_cast("decimal(38,18)") == as_dec, as_dec.try_cast("bigint")))
 
 
-def _finite(text: Column) -> Column:
-    d = text.try_cast("double")
+def _strict_whole(n: str) -> Column:
+    """``data.<n>`` as a whole 64-bit number from a JSON number or a quoted one."""
+    kind, v = F.col(f"k_{n}"), F.col(f"v_{n}")
+    dbl = F.try_variant_get(v, "$", "double")
+    return (F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
+            .when(kind.startswith("DECIMAL"),
+                  _whole_text(F.try_variant_get(v, "$", "string")))
+            .when(kind.isin("DOUBLE", "FLOAT"),
+                  F.when((dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(9.2e18)), dbl.try_cast("bigint")))
+            .when(kind == "STRING", _whole_text(_quoted_number(n))))
+
+
+def _finite(d: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
+def _strict_finite(n: str) -> Column:
+    """``data.<n>`` as a finite double from a JSON number or a quoted one."""
+    kind, v = F.col(f"k_{n}"), F.col(f"v_{n}")
+    return _finite(F.when(_is_number_kind(kind), F.try_variant_get(v, "$", "double"))
+                   .when(kind == "STRING", _quoted_number(n).try_cast("double")))
+
+
 def decode_strict(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """``keep`` plus order fields converted from bare or quoted numbers, and ``accepted``.
 
@@ -171,19 +200,18 @@ def decode_strict(df: DataFrame, keep: list[str], value: str = "value") -> DataF
     for n in _FIELDS:
         v = F.col(f"v_{n}")
         missing = missing | v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(True))
-    texts = k.select(
+    typed = k.select(
         *keep, "v_json", missing.alias("missing"),
-        *[_number_text_of(n).alias(f"t_{n}") for n in ("id", "order_type", "amount", "price")],
         _string_of("channel").alias("channel"), _string_of("event").alias("event"),
-        _string_of("datetime").alias("datetime"))
-    typed = texts.select(
-        *keep, "v_json", "missing", "channel", "event", "datetime",
-        _whole(F.col("t_id")).alias("id"), _whole(F.col("t_order_type")).alias("order_type"),
-        _finite(F.col("t_amount")).alias("amount"), _finite(F.col("t_price")).alias("price"))
+        _string_of("datetime").alias("datetime"),
+        _strict_whole("id").alias("id"), _strict_whole("order_type").alias("order_type"),
+        _strict_finite("amount").alias("amount"), _strict_finite("price").alias("price"))
     ok = (F.col("id").isNotNull() & F.col("order_type").isNotNull()
           & F.col("amount").isNotNull() & F.col("price").isNotNull())
-    return (typed.withColumn("accepted", ok)
-            .withColumn("event_time", epoch_seconds_text_to_timestamp("datetime")))
+    names = ["v_json", "missing", "channel", "event", "datetime", "id", "order_type",
+             "amount", "price"]
+    return once(typed, keep, [*[F.col(c) for c in names], ok.alias("accepted"),
+                              epoch_seconds_text_to_timestamp("datetime").alias("event_time")])
 
 
 def top_level_fields(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:

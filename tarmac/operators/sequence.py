@@ -20,6 +20,7 @@ from __future__ import annotations
 import bisect
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,9 +42,15 @@ def ordered_blocks(df: DataFrame, order: list[str], partitions: int | None = Non
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-            .withColumn("__block", F.spark_partition_id())
-            .withColumn("__mid", F.monotonically_increasing_id())).checkpoint()
+    # Range partitioning samples its input in a separate job; keeping the
+    # input until the blocks are written spares computing it twice.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return (src.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("__block", F.spark_partition_id())
+                .withColumn("__mid", F.monotonically_increasing_id())).checkpoint()
+    finally:
+        src.unpersist()
 
 
 def arrival_sequence(df: DataFrame, order: list[str], alias: str = "seq",
