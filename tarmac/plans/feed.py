@@ -208,6 +208,33 @@ def decode_orders_strict(feed: DataFrame) -> DataFrame:
         "partition", "offset", "id", "order_type", "amount", "price")
 
 
+def decode_orders_strict_job(spark, feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Decode orders strictly in one pass, quarantining what fails.
+
+    Writes every message once under ``path/status=accepted`` (typed order
+    fields) or ``path/status=rejected`` (partition, offset and the raw value),
+    counting both in the same pass.  Returns the accepted rows, the quarantine
+    and the counts.
+    """
+    from tarmac.operators.aggregates import record_counters
+
+    d = decode_strict(feed, ["partition", "offset", "frame", "value"])
+    ok = (F.col("frame") == "text") & F.col("accepted")
+    d, obs = record_counters(d, "strict_orders", accepted=ok, rejected=~ok)
+    out = d.select("partition", "offset", "id", "order_type", "amount", "price",
+                   F.when(ok, F.lit(None).cast("binary")).otherwise(F.col("value")).alias("value"),
+                   F.when(ok, "accepted").otherwise("rejected").alias("status"))
+    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    counts = dict(obs.get)
+    schema = ("partition int, offset bigint, id bigint, order_type bigint, amount double, "
+              "price double, value binary")
+    accepted = spark.read.schema(schema).parquet(f"{path}/status=accepted").select(
+        "partition", "offset", "id", "order_type", "amount", "price")
+    rejected = spark.read.schema(schema).parquet(f"{path}/status=rejected").select(
+        "partition", "offset", "value")
+    return accepted, rejected, counts
+
+
 def rejected_orders(feed: DataFrame) -> DataFrame:
     """Messages the strict decode rejects, binary frames included, for a quarantine."""
     text = strict_orders(feed).where(~F.col("accepted")).select("partition", "offset")

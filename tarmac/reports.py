@@ -267,8 +267,11 @@ def flight_parse_counters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_flight_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load the typed table from the landing lines, then check it against the raw lines."""
     lines = _lines(spark, root)
-    return ld.reconcile_flight_loads(lines, ld.parse_flight_lines(lines))
+    target = work_dir(spark, "reconcile_flight_loads")
+    write_parquet(ld.parse_flight_lines(lines), target)
+    return ld.reconcile_flight_loads(lines, spark.read.parquet(target))
 
 
 def landing_readiness(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +352,10 @@ def render_subscribe_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_orders_strict(spark: SparkSession, root: str) -> DataFrame:
-    return fd.decode_orders_strict(_feed(spark, root))
+    """Accepted orders; rejected messages go to a quarantine folder beside them."""
+    accepted, _, _ = fd.decode_orders_strict_job(spark, _feed(spark, root),
+                                                 work_dir(spark, "decode_orders_strict"))
+    return accepted
 
 
 def approx_distinct_orders_per_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_order_stats_per_minute_batch(spark, ds):
 
 
 @pytest.mark.parametrize("ds", DATASETS)
-def test_decode_orders_strict_and_quality(spark, ds):
+def test_decode_orders_strict_and_quality(spark, ds, tmp_path):
     msgs = _msgs(ds)
     exp = {(m["partition"], m["offset"]): brute.strict(m) for m in msgs}
     got = {(r.partition, r.offset): r for r in fd.decode_orders_strict(_feed(spark, ds)).collect()}
@@ -78,6 +78,11 @@ def test_decode_orders_strict_and_quality(spark, ds):
         assert _approx(g.amount, e["amount"]) and _approx(g.price, e["price"])
     rejected = {(r.partition, r.offset) for r in fd.rejected_orders(_feed(spark, ds)).collect()}
     assert rejected == {k for k, v in exp.items() if v is None}
+    acc, quarantine, counts = fd.decode_orders_strict_job(
+        spark, _feed(spark, ds), str(tmp_path / "strict"))
+    assert {(r.partition, r.offset) for r in acc.collect()} == set(got)
+    assert {(r.partition, r.offset) for r in quarantine.collect()} == rejected
+    assert counts == {"accepted": len(got), "rejected": len(rejected)}
 
 
 @pytest.mark.parametrize("ds", DATASETS)
