@@ -22,7 +22,7 @@ from tarmac.plans import landing as ld
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
 from tarmac.session import work_dir
-from tarmac.sinks import write_parquet, write_single_tsv
+from tarmac.sinks import read_tsv, write_parquet, write_single_tsv
 
 
 def _path(root: str, name: str) -> str:
@@ -64,7 +64,8 @@ def busiest_destination_by_month(spark: SparkSession, root: str) -> DataFrame:
     out = dest.busiest_destination_by_month(flights(spark, root), airports)
     target = work_dir(spark, "busiest_destination_by_month")
     write_single_tsv(out.orderBy("year", "month"), target)
-    return out
+    # The report as written; reading it back avoids a second pass over flights.
+    return read_tsv(spark, target, "year int, month int, airport string, flights_count bigint")
 
 
 def busiest_destination_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,12 @@ def write_single_tsv(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").option("header", "false").csv(path, sep="\t")
 
 
+def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read tab-separated files written by :func:`write_tsv` or :func:`write_single_tsv`."""
+    return (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
+            .csv(path, sep="\t"))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
     """Parquet files at ``path``, optionally partitioned by columns."""
