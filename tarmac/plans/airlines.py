@@ -147,14 +147,14 @@ named AS (SELECT m.iata_code, coalesce(nullif(n.name, ''), 'NOT-FOUND') AS airli
 
 TOP_DELAYED_AIRLINES_SQL = _NAMED_MEANS_SQL + """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY avg_departure_delay DESC, iata_code) AS rank,
+  SELECT (row_number() OVER (ORDER BY avg_departure_delay DESC, iata_code))::INTEGER AS rank,
          iata_code, airline, avg_departure_delay FROM named)
 WHERE rank <= 5
 """
 
 TOP_DELAYED_AIRLINES_DISTINCT_MEANS_SQL = _NAMED_MEANS_SQL + """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY avg_departure_delay DESC) AS rank,
+  SELECT (row_number() OVER (ORDER BY avg_departure_delay DESC))::INTEGER AS rank,
          min(airline) AS airline, avg_departure_delay
   FROM named GROUP BY avg_departure_delay)
 WHERE rank <= 5

@@ -71,8 +71,8 @@ SELECT year, month, airport, flights_count FROM (
 
 DESTINATION_RANK_BY_MONTH_SQL = _DESTINATION_COUNTS_SQL + """
 SELECT year, month, airport, flights_count,
-       row_number() OVER (PARTITION BY year, month
-                          ORDER BY flights_count DESC, airport ASC NULLS LAST) AS rank
+       (row_number() OVER (PARTITION BY year, month
+                           ORDER BY flights_count DESC, airport ASC NULLS LAST))::INTEGER AS rank
 FROM c
 """
 

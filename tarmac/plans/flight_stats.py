@@ -246,8 +246,8 @@ def route_delay_profile(flights: DataFrame, threshold: int = 15) -> DataFrame:
 # compare both on the sample datasets.
 
 AIRLINE_DELAY_RANKING_SQL = """
-SELECT row_number() OVER (ORDER BY avg(departure_delay) DESC NULLS LAST,
-                                   airline ASC NULLS LAST) AS rank,
+SELECT (row_number() OVER (ORDER BY avg(departure_delay) DESC NULLS LAST,
+                                    airline ASC NULLS LAST))::INTEGER AS rank,
        airline, avg(departure_delay) AS avg_departure_delay,
        count(departure_delay) AS delays
 FROM flights GROUP BY airline
@@ -276,7 +276,8 @@ FROM flights GROUP BY year, month, destination_airport
 
 BUSIEST_ROUTES_SQL = """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY count(*) DESC, origin_airport, destination_airport) AS rank,
+  SELECT (row_number() OVER (ORDER BY count(*) DESC, origin_airport,
+                             destination_airport))::INTEGER AS rank,
          origin_airport, destination_airport, count(*) AS flights
   FROM flights WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
   GROUP BY origin_airport, destination_airport)
@@ -285,7 +286,7 @@ WHERE rank <= 20
 
 TOP_DELAYED_ORIGINS_SQL = """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY avg(departure_delay) DESC, origin_airport) AS rank,
+  SELECT (row_number() OVER (ORDER BY avg(departure_delay) DESC, origin_airport))::INTEGER AS rank,
          origin_airport, avg(departure_delay) AS avg_departure_delay,
          count(departure_delay) AS delays
   FROM flights WHERE origin_airport IS NOT NULL
@@ -295,7 +296,7 @@ WHERE rank <= 10
 
 BUSIEST_AIRCRAFT_SQL = """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY count(*) DESC, tail_number) AS rank,
+  SELECT (row_number() OVER (ORDER BY count(*) DESC, tail_number))::INTEGER AS rank,
          tail_number, count(*) AS flights
   FROM flights WHERE tail_number IS NOT NULL GROUP BY tail_number)
 WHERE rank <= 10
