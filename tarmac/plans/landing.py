@@ -306,3 +306,19 @@ def run_hour_report(spark, landing_root: str, hour: str, airports: DataFrame,
     write_single_tsv(report.orderBy("year", "month"),
                      f"{out.rstrip('/')}/{hour.strip('/').replace('/', '-')}")
     return report
+
+
+def reconcile_files(spark, path: str, typed: DataFrame, header_lines: int = 1) -> DataFrame:
+    """Load check for files on disk: lines per file minus headers against typed rows.
+
+    ``typed`` must carry the full source file path in ``path`` (as
+    ``_metadata.file_path`` gives it).  Blank lines count as raw lines, so a
+    nonzero ``difference`` also flags files with blank or lost lines.
+    """
+    raw = (spark.read.text(path).select(F.col("_metadata.file_path").alias("path"))
+           .groupBy("path").agg(F.count("*").alias("raw_lines")))
+    loaded = typed.groupBy(F.col("path").alias("__p")).agg(F.count("*").alias("table_rows"))
+    j = raw.join(loaded, F.col("path") == F.col("__p"), "left")
+    rows = F.coalesce(F.col("table_rows"), F.lit(0)).cast("bigint")
+    return j.select("path", "raw_lines", rows.alias("table_rows"),
+                    (F.col("raw_lines") - header_lines - rows).alias("difference"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.feed import decode_strict
-from tarmac.sources.files import list_children
+from tarmac.sources.files import delete_path, list_children
 from tarmac.sources.topic import scan_topic
 from tarmac.streaming.runner import with_trigger
 
@@ -50,15 +50,28 @@ def state_from_log(log: DataFrame) -> DataFrame:
 
 
 class OrderStateTable:
-    """Merge-on-read order state under ``root``."""
+    """Merge-on-read order state under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    With ``compact_every`` set, every that many batches the log is folded into
+    a new base, and the log folders this instance wrote and the base now
+    covers are removed, so reads stay proportional to live order ids.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
+        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
+        self._written: list[int] = []
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch (``foreachBatch`` callback); idempotent per batch id."""
         summary = summarize_by_id(accepted_order_events(batch))
         summary.write.mode("overwrite").parquet(f"{self.root}/log/batch_id={batch_id}")
+        self._written.append(batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+            covered = [b for b in self._written if b <= batch_id]
+            for b in covered:
+                delete_path(self.spark, f"{self.root}/log/batch_id={b}")
+            self._written = [b for b in self._written if b > batch_id]
 
     def _bases(self) -> list[int]:
         names = list_children(self.spark, f"{self.root}/base")
@@ -96,9 +109,10 @@ class OrderStateTable:
 
 
 def start_order_state(spark: SparkSession, source: str, root: str, checkpoint: str,
-                      every: str | None = "10 seconds") -> StreamingQuery:
+                      every: str | None = "10 seconds",
+                      compact_every: int | None = 100) -> StreamingQuery:
     """Keep :class:`OrderStateTable` at ``root`` up to date with ``source``."""
-    table = OrderStateTable(spark, root)
+    table = OrderStateTable(spark, root, compact_every)
     w = (scan_topic(spark, source).writeStream.foreachBatch(table.merge_batch)
          .option("checkpointLocation", checkpoint))
     return with_trigger(w, every).start()

@@ -195,6 +195,11 @@ def test_marker_gated_hour_files(spark, tmp_path):
         ld.read_landing_hour(spark, str(root), "2024/01/02/11")
     ld.run_hour_report(spark, str(root), "2024/01/02/10", airports, out)
     assert os.listdir(out) == ["2024-01-02-10"]
+    checks = {r.path.rsplit("/", 1)[-1]: (r.raw_lines, r.table_rows, r.difference)
+              for r in ld.reconcile_files(spark, str(root / "2024/01/02/10" / "*.csv"),
+                                          ld.read_landing_hour(spark, str(root), "2024/01/02/10"))
+              .collect()}
+    assert checks == {"a.csv": (4, 3, 0)}
     (root / "2024/01/02/12").mkdir(parents=True)
     (root / "2024/01/02/12/_SUCCESS").write_text("")
     assert ld.read_landing_hour(spark, str(root), "2024/01/02/12").count() == 0

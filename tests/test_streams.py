@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,13 @@ def test_running_top_k_survives_restart_and_replay(spark, tmp_path):
     n_acc = fd.strict_orders(feed).where("accepted").count()
     assert counts.accepted == n_acc
     assert counts.accepted + counts.rejected == feed.count()
+
+
+def test_order_state_compacts_as_it_goes(spark, tmp_path):
+    feed = _feed(spark, "sf0.001")
+    table = OrderStateTable(spark, str(tmp_path / "state"), compact_every=2)
+    for i, lo in enumerate(range(0, 600, 100)):
+        table.merge_batch(feed.where((F.col("offset") >= lo) & (F.col("offset") < lo + 100)), i)
+    _same(table.current(), fd.latest_order_state(feed))
+    assert os.listdir(tmp_path / "state" / "log") == []
+    assert sorted(os.listdir(tmp_path / "state" / "base")) == ["upto=1", "upto=3", "upto=5"]
