@@ -116,11 +116,6 @@ def parse_or_drop(df: DataFrame, col: str, parse=strict_int) -> DataFrame:
     return df.withColumn(col, parse(col)).where(F.col(col).isNotNull())
 
 
-def time_bucket_path(ts: ColumnLike, pattern: str = "yyyy-MM-dd-HH-mm") -> Column:
-    """A folder label for a timestamp, e.g. ``yyyy-MM-dd-HH-mm`` or ``yyyy/MM/dd/HH``."""
-    return F.date_format(_col(ts), pattern)
-
-
 def _replacement_literal(value: ColumnLike) -> Column:
     # In a regex replacement, "$" and "\" are special; escape them in the value.
     return F.regexp_replace(_col(value), r"([\\$])", r"\\$1")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.feed import (decode_declared, decode_strict, pair_of_channel,
                                    top_level_fields, utf8_text)
 from tarmac.operators.aggregates import exact_sum, order_stats_columns
-from tarmac.functions.text import fill_template, time_bucket_path
+from tarmac.functions.text import fill_template
+from tarmac.functions.time import time_bucket_path, utc_floor
 from tarmac.operators.ranking import top_per_group
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -67,7 +68,7 @@ def order_events_by_type(feed: DataFrame) -> DataFrame:
     """Messages per arrival hour and top-level event name (NULL when none)."""
     fields = top_level_fields(feed, ["timestamp", "frame"])
     event = F.when(F.col("frame") == "text", F.col("event"))
-    return (fields.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), event.alias("event"))
+    return (fields.groupBy(utc_floor("timestamp", 3600).alias("hour"), event.alias("event"))
             .agg(F.count("*").alias("messages")))
 
 
@@ -88,7 +89,7 @@ def feed_arrival_lag(feed: DataFrame) -> DataFrame:
     """Per arrival minute: timed messages, mean and greatest arrival lag in seconds."""
     d = decoded(feed).where(F.col("event_time").isNotNull())
     lag = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return (d.groupBy(F.date_trunc("minute", "timestamp").alias("minute"))
+    return (d.groupBy(utc_floor("timestamp", 60).alias("minute"))
             .agg(F.count("*").alias("messages"), F.avg(lag).alias("mean_lag_seconds"),
                  F.max(lag).alias("max_lag_seconds")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import (csv_text_fields, field, parse_flight_fields, split_naive,
                                    strict_int, strip_trailing_cr)
+from tarmac.functions.time import civil_date
 from tarmac.operators.joins import maybe_broadcast
 from tarmac.operators.ranking import group_argmax
 from tarmac.schemas import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS
@@ -113,8 +114,7 @@ def folder_date(folder: Column) -> Column:
 def late_landing_flights(lines: DataFrame, max_days: int = 1) -> DataFrame:
     """Per hour folder, data lines whose flight date is over ``max_days`` before it."""
     parsed = parse_flight_lines(lines)
-    flight_date = F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day"),
-                                       F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    flight_date = civil_date("year", "month", "day")
     folder = folder_of("path")
     late = parsed.select(folder.alias("folder"), flight_date.alias("d")).where(
         F.col("d").isNotNull() & (F.date_diff(folder_date(F.col("folder")), F.col("d")) > max_days))

@@ -19,6 +19,7 @@ from tarmac.plans import dictionaries as dic
 from tarmac.plans import feed as fd
 from tarmac.plans import flight_stats as fs
 from tarmac.plans import landing as ld
+from tarmac.functions.time import utc_floor
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
 from tarmac.session import work_dir
@@ -362,7 +363,7 @@ def decode_orders_strict(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_orders_per_hour(spark: SparkSession, root: str) -> DataFrame:
     d = fd.decoded(_feed(spark, root)).where(F.col("event_time").isNotNull()
                                              & F.col("id").isNotNull())
-    hour = F.date_trunc("hour", "event_time").alias("hour")
+    hour = utc_floor("event_time", 3600).alias("hour")
     return sk.approx_distinct_per_group(d.select(hour, "id"), "hour", "id", "ids_estimate")
 
 
