@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.feed import decode_strict
-from tarmac.sources.files import delete_path, list_children
+from tarmac.sources.files import delete_path, list_children, path_exists
 from tarmac.sources.topic import scan_topic
 from tarmac.streaming.runner import with_trigger
 
@@ -74,8 +74,10 @@ class OrderStateTable:
             self._written = [b for b in self._written if b > batch_id]
 
     def _bases(self) -> list[int]:
+        """Compacted bases whose write committed, oldest first."""
         names = list_children(self.spark, f"{self.root}/base")
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto="))
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")
+                      and path_exists(self.spark, f"{self.root}/base/{n}/_SUCCESS"))
 
     def log(self) -> DataFrame:
         """Log rows still to be reduced: the newest compacted base plus later batches."""
