@@ -93,7 +93,10 @@ def parsed_once(df: DataFrame, keep: list[str], value: str = "value") -> DataFra
     unlike a projection, later filters and projections cannot be rewritten to
     re-evaluate the parser.
     """
-    return df.select(*keep, F.explode(F.array(parse_message(value))).alias("__m"))
+    raw = df.select(*keep, F.from_json(utf8_text(value), _MESSAGE_VARIANT_DDL,
+                                       _PARSE_OPTIONS).alias("__raw"))
+    valid = F.when(F.col("__raw._corrupt").isNull(), F.col("__raw"))
+    return raw.select(*keep, F.explode(F.array(valid)).alias("__m"))
 
 
 def message_parts(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
