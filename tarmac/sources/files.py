@@ -17,6 +17,23 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("path"), "value"))
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path, line_no, value``: every line of every file, numbered from 1 per file.
+
+    Each file is read whole and split on newlines, since line numbers need the
+    file's start; landing files are hourly chunks, so one file per task is the
+    natural unit.  A carriage return before a newline stays in the value, and
+    a final newline does not make an extra empty line.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.split("value", "\n", -1).alias("parts")))
+    lines = F.when(F.element_at("parts", -1) == "",
+                   F.slice("parts", 1, F.size("parts") - 1)).otherwise(F.col("parts"))
+    return (files.select("path", F.posexplode(lines).alias("pos", "value"))
+            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+
+
 def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
                    header: bool = False, quote: str = '"') -> DataFrame:
     """Typed scan with a declared schema; unparsable fields become NULL.

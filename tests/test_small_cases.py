@@ -242,3 +242,15 @@ def test_templates_take_values_literally(spark):
                     replace_with_template("content", "^.*$", "[${x}]", x=F.col("v")).alias("r")).first()
     assert row.f == "<a$1\\b>"
     assert row.r == "[a$1\\b]"
+
+
+def test_scan_lines_numbers_lines_per_file(spark, tmp_path):
+    from tarmac.sources.files import scan_lines
+    (tmp_path / "a.csv").write_bytes(b"H\r\nx,1\r\n\r\ny,2\r\n")
+    (tmp_path / "b.csv").write_bytes(b"H\nz,3")
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.value)
+                 for r in scan_lines(spark, str(tmp_path / "*.csv")).collect())
+    assert got == [("a.csv", 1, "H\r"), ("a.csv", 2, "x,1\r"), ("a.csv", 3, "\r"),
+                   ("a.csv", 4, "y,2\r"), ("b.csv", 1, "H"), ("b.csv", 2, "z,3")]
+    counters = ld.flight_parse_counters(scan_lines(spark, str(tmp_path / "a.csv"))).first()
+    assert (counters.lines, counters.headers, counters.blank) == (4, 1, 1)
