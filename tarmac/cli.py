@@ -15,6 +15,11 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tarmac")
     sub = p.add_subparsers(dest="command", required=True)
 
+    c = sub.add_parser("reconcile-files", help="raw lines per landing file against a typed table")
+    c.add_argument("--files", required=True, help="landing files (path or glob)")
+    c.add_argument("--table", required=True, help="typed table (Parquet) with a path column")
+    c.add_argument("--out", required=True)
+
     r = sub.add_parser("report", help="run one report over a dataset folder")
     r.add_argument("name")
     r.add_argument("--root", required=True)
@@ -22,7 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
 
     t = sub.add_parser("top-delayed-airlines", help="two-stage most-delayed-carrier job")
-    t.add_argument("--root", required=True)
+    t.add_argument("--root", help="dataset folder with flight_lines and airlines tables")
+    t.add_argument("--lines", help="landing files (path or glob), read line by line")
+    t.add_argument("--airlines", help="carrier dictionary table (Parquet)")
     t.add_argument("--staging", required=True)
     t.add_argument("--out", required=True)
     t.add_argument("--k", type=int, default=5)
@@ -75,11 +82,21 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "top-delayed-airlines":
         from tarmac.plans.airlines import top_delayed_airlines_job
 
-        lines = spark.read.parquet(f"{args.root.rstrip('/')}/flight_lines.parquet")
-        airlines = spark.read.parquet(f"{args.root.rstrip('/')}/airlines.parquet")
+        from tarmac.sources.files import scan_lines
+
+        if args.lines:
+            lines = scan_lines(spark, args.lines)
+        else:
+            lines = spark.read.parquet(f"{args.root.rstrip('/')}/flight_lines.parquet")
+        airlines = spark.read.parquet(args.airlines or f"{args.root.rstrip('/')}/airlines.parquet")
         res = top_delayed_airlines_job(spark, lines, airlines, args.staging, args.out,
                                        k=args.k, collapse_ties=args.collapse_ties)
         print(json.dumps({"lines": res.counters}))
+    elif args.command == "reconcile-files":
+        from tarmac.plans.landing import reconcile_files
+        from tarmac.sinks import write_single_tsv
+
+        write_single_tsv(reconcile_files(spark, args.files, spark.read.parquet(args.table)), args.out)
     elif args.command == "hourly-report":
         from tarmac.plans.landing import run_hour_report
 
