@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import bisect
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -90,26 +91,37 @@ def prior_running_max(df: DataFrame, order: list[str], value: str, alias: str,
             .drop("__block", "__mid", "__before", "__inside"))
 
 
+_CHUNK = 4096
+
+
 def _entrants_fn(k: int, with_exit: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")
-        prices = pdf["score"].to_numpy()
+        prices = pdf["score"].to_numpy(dtype="float64")
         seqs = pdf["seq"].to_numpy()
         top: list[tuple[float, int]] = []
-        keep = []
+        keep: list[int] = []
         exits: dict[int, int] = {}
-        for i in range(len(pdf)):
-            key = (-float(prices[i]), int(seqs[i]))
-            if len(top) < k or key < top[-1]:
-                bisect.insort(top, key)
-                keep.append(i)
-                if len(top) > k:
-                    gone = top.pop()
-                    exits[gone[1]] = int(seqs[i])
+        for start in range(0, len(pdf), _CHUNK):
+            stop = min(start + _CHUNK, len(pdf))
+            if len(top) < k:
+                candidates = range(start, stop)
+            else:
+                # The k-th best price only rises, and a later row with an equal
+                # price loses the tie, so rows at or below it cannot enter.
+                floor = -top[-1][0]
+                candidates = (start + np.nonzero(prices[start:stop] > floor)[0]).tolist()
+            for i in candidates:
+                key = (-float(prices[i]), int(seqs[i]))
+                if len(top) < k or key < top[-1]:
+                    bisect.insort(top, key)
+                    keep.append(i)
+                    if len(top) > k:
+                        gone = top.pop()
+                        exits[gone[1]] = int(seqs[i])
         out = pdf.iloc[keep].copy()
         if with_exit:
-            out["seq_out"] = [exits.get(int(s)) for s in out["seq"]]
-            out["seq_out"] = out["seq_out"].astype("Int64")
+            out["seq_out"] = pd.array([exits.get(int(x)) for x in out["seq"]], dtype="Int64")
         return out
     return run
 
