@@ -166,16 +166,19 @@ def flight_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_aircraft_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tail numbers per carrier from an HLL sketch (well within 5%)."""
     return sk.approx_distinct_per_group(flights(spark, root), "airline", "tail_number",
                                         "tails_estimate")
 
 
 def approx_delay_quantiles_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per carrier (rank error 0.01%)."""
     return sk.approx_quantiles_per_group(flights(spark, root), "airline", "departure_delay",
                                          "delays")
 
 
 def approx_busiest_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest destination codes from a frequent-items sketch, with estimated counts."""
     return sk.approx_heavy_hitters(flights(spark, root), "destination_airport",
                                    "flights_estimate", k=10)
 
@@ -220,10 +223,12 @@ def _delay_job(spark: SparkSession, root: str, collapse: bool) -> air.DelayJobRe
 
 
 def top_delayed_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """Five carriers with the highest mean delay from landing lines; staged, named, written as TSV."""
     return _delay_job(spark, root, collapse=False).top
 
 
 def top_delayed_airlines_distinct_means(spark: SparkSession, root: str) -> DataFrame:
+    """As the five most delayed carriers, equal means collapsed to the smallest name."""
     return _delay_job(spark, root, collapse=True).top
 
 
@@ -361,6 +366,7 @@ def decode_orders_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_orders_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct order ids per event-time hour from an HLL sketch."""
     d = fd.decoded(_feed(spark, root)).where(F.col("event_time").isNotNull()
                                              & F.col("id").isNotNull())
     hour = utc_floor("event_time", 3600).alias("hour")
@@ -390,6 +396,7 @@ def _topic(root: str) -> str:
 
 
 def order_stats_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Watermarked per-minute order statistics, streamed to Parquet; each window written once."""
     from tarmac.streaming.order_stats import read_order_stats, start_order_stats
     base = work_dir(spark, "order_stats_per_minute")
     q = start_order_stats(spark, _topic(root), f"{base}/out", f"{base}/checkpoint", every=None)
@@ -405,6 +412,7 @@ def decode_order_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Text messages streamed unchanged into one folder per UTC arrival minute."""
     from tarmac.streaming.archive import read_archive, start_archive
     base = work_dir(spark, "archive_feed")
     start_archive(spark, _topic(root), f"{base}/archive", f"{base}/checkpoint",
@@ -413,6 +421,7 @@ def archive_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_priced_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Running ten highest-priced orders, kept as durable per-batch snapshots by a stream."""
     from tarmac.streaming.top_orders import RunningTopK, start_top_priced_orders
     base = work_dir(spark, "top_priced_orders")
     start_top_priced_orders(spark, _topic(root), f"{base}/state", f"{base}/checkpoint",
