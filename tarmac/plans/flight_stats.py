@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.ranking import group_argmax, rank_in_group, top_k
+from tarmac.operators.ranking import rank_in_group, top_k
 from tarmac.schemas import FLIGHT_COLUMN_NAMES
 
 
