@@ -18,6 +18,7 @@ from tarmac.plans import landing as ld
 from tarmac.schemas import FEED_DDL, FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from tarmac.sources.files import NotReady
 from tarmac.streaming.order_stats import read_order_stats, start_order_stats
+from tarmac.streaming.runner import rows_dropped_by_watermark
 
 HEADER = ",".join(n.upper() for n, _ in FLIGHT_COLUMNS)
 
@@ -217,8 +218,12 @@ def test_late_data_steps_and_restart(spark, tmp_path):
         t = "" if s is None else str(int((base - dt.datetime(1970, 1, 1)).total_seconds()) + s)
         return '{"data":{"id":1,"order_type":0,"datetime":"%s","amount":1,"price":1}}' % t
 
+    dropped = []
+
     def run():
-        start_order_stats(spark, topic, out, ck, every=None).awaitTermination()
+        q = start_order_stats(spark, topic, out, ck, every=None)
+        q.awaitTermination()
+        dropped.append(rows_dropped_by_watermark(q))
         if not os.path.exists(out):
             return {}
         return {(r.window.start - base).seconds: r["count"] for r in read_order_stats(spark, out).collect()}
@@ -229,6 +234,7 @@ def test_late_data_steps_and_restart(spark, tmp_path):
     assert run() == {0: 3}
     add([10, 70, 600])
     assert run() == {0: 3, 60: 2, 240: 1}
+    assert dropped == [0, 0, 1]
 
 
 def test_flights_schema_is_declared():
