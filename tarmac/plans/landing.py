@@ -294,6 +294,27 @@ def hour_destination_report(flights: DataFrame, airports: DataFrame) -> DataFram
     return busiest_destination_by_month(flights, airports)
 
 
+HOUR_REPORT_SCHEMA = "year int, month int, airport string, flights_count bigint, hour string"
+
+
+def write_hour_reports(report: DataFrame, out: str) -> None:
+    """Write an hourly report as one tab-separated file per hour under ``out/hour=...``.
+
+    Only the hours present in ``report`` are replaced (dynamic partition
+    overwrite); the folders of other hours stay as they are.  Each hour's rows
+    go to one task, so each hour folder holds one file.
+    """
+    (report.repartition("hour").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("header", "false")
+     .partitionBy("hour").csv(out, sep="\t"))
+
+
+def read_hour_reports(spark, out: str) -> DataFrame:
+    """The hourly reports written by :func:`write_hour_reports`."""
+    return (spark.read.schema(HOUR_REPORT_SCHEMA).option("header", "false").option("multiLine", "true")
+            .csv(out, sep="\t").select("hour", "year", "month", "airport", "flights_count"))
+
+
 def run_hour_report(spark, landing_root: str, hour: str, airports: DataFrame,
                     out: str) -> DataFrame:
     """Report one complete landing hour into ``out/<yyyy-MM-dd-HH>`` as one TSV file.

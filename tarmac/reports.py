@@ -295,9 +295,13 @@ def infer_landing_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_destination_report(spark: SparkSession, root: str) -> DataFrame:
-    return ld.hourly_destination_report(_lines(spark, root),
-                                        table(spark, root, "landing_markers"),
-                                        _airports(spark, root))
+    """Busiest destination per complete landing hour, written as one TSV per hour."""
+    report = ld.hourly_destination_report(_lines(spark, root),
+                                          table(spark, root, "landing_markers"),
+                                          _airports(spark, root))
+    target = work_dir(spark, "hourly_destination_report")
+    ld.write_hour_reports(report, target)
+    return ld.read_hour_reports(spark, target)
 
 
 # --- order feed, batch --------------------------------------------------------

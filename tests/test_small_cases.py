@@ -260,3 +260,19 @@ def test_scan_lines_numbers_lines_per_file(spark, tmp_path):
                    ("a.csv", 4, "y,2\r"), ("b.csv", 1, "H"), ("b.csv", 2, "z,3")]
     counters = ld.flight_parse_counters(scan_lines(spark, str(tmp_path / "a.csv"))).first()
     assert (counters.lines, counters.headers, counters.blank) == (4, 1, 1)
+
+
+def test_hour_reports_rerun_replaces_only_that_hour(spark, tmp_path):
+    out = str(tmp_path / "hourly")
+    first = spark.createDataFrame([("2025/01/06/10", 2025, 1, "Alpha", 2), ("2025/01/06/11", 2025, 1, "Beta", 5)],
+                                  "hour string, year int, month int, airport string, flights_count bigint")
+    ld.write_hour_reports(first, out)
+    rerun = spark.createDataFrame([("2025/01/06/11", 2025, 1, "Gamma", 7)],
+                                  "hour string, year int, month int, airport string, flights_count bigint")
+    ld.write_hour_reports(rerun, out)
+    got = sorted(tuple(r) for r in ld.read_hour_reports(spark, out).collect())
+    assert got == [("2025/01/06/10", 2025, 1, "Alpha", 2), ("2025/01/06/11", 2025, 1, "Gamma", 7)]
+    folders = [p for p in os.listdir(out) if p.startswith("hour=")]
+    assert len(folders) == 2
+    assert all(len([f for f in os.listdir(os.path.join(out, p)) if f.startswith("part-")]) == 1
+               for p in folders)
