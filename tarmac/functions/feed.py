@@ -6,9 +6,11 @@ the token types the schema names, while the strict decode also accepts numbers
 written as strings and rejects everything it cannot convert exactly.
 
 Decoding is done in stages (parse, pick fields, read their JSON types,
-convert).  The parse is a one-row generator, so neither projection collapsing
-nor a filter on a decoded field can copy the parser into later expressions:
-every message is parsed exactly once, whatever the query does with the fields.
+convert).  The parsed message and the finished row each leave their stage
+through a one-row generator, so neither projection collapsing nor a filter on
+a decoded field can copy the parser or the conversions into later
+expressions: every message is parsed and converted exactly once, whatever the
+query does with the fields.
 """
 
 from __future__ import annotations
