@@ -161,10 +161,15 @@ def _quoted_number(n: str) -> Column:
 
 
 def _whole_text(text: Column) -> Column:
-    """A whole number within 64 bits written as ``text``, else NULL."""
-    as_dec = text.try_cast("decimal(38,0)")
+    """A whole number within 64 bits written as ``text``, else NULL.
+
+    Fractions and exponents are read as ``decimal(38,18)`` (20 integer digits
+    cover 64 bits); the value is whole when its remainder modulo 1 is zero.
+    Comparing it with a differently scaled decimal would round first.
+    """
+    dec = text.try_cast("decimal(38,18)")
     return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint")).otherwise(
-        F.when(text.try_cast("decimal(38,18)") == as_dec, as_dec.try_cast("bigint")))
+        F.when((dec % 1) == 0, dec.try_cast("bigint")))
 
 
 def _strict_whole(n: str) -> Column:
@@ -175,7 +180,7 @@ def _strict_whole(n: str) -> Column:
             .when(kind.startswith("DECIMAL"),
                   _whole_text(F.try_variant_get(v, "$", "string")))
             .when(kind.isin("DOUBLE", "FLOAT"),
-                  F.when((dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(9.2e18)), dbl.try_cast("bigint")))
+                  F.when((F.abs(dbl) < F.lit(9.2e18)) & (dbl % 1 == 0), dbl.try_cast("bigint")))
             .when(kind == "STRING", _whole_text(_quoted_number(n))))
 
 

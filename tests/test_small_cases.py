@@ -276,3 +276,13 @@ def test_hour_reports_rerun_replaces_only_that_hour(spark, tmp_path):
     assert len(folders) == 2
     assert all(len([f for f in os.listdir(os.path.join(out, p)) if f.startswith("part-")]) == 1
                for p in folders)
+
+
+def test_strict_number_rules(spark):
+    def msg(id_, price):  # made-up order messages
+        return '{"data":{"id":%s,"order_type":0,"amount":1,"price":%s}}' % (id_, price)
+    payloads = [msg("1.0", "2"), msg('"5.0"', '"2.5"'), msg("1.5", "2"), msg('"1e3"', "2"),
+                msg("7", "1e400"), msg("7", '"NaN"'), msg("99999999999999999999", "2"),
+                msg('" 8"', "2"), msg("-3", "-0.5")]
+    got = {r.offset: (r.id, r.price) for r in fd.decode_orders_strict(_feed_rows(spark, payloads)).collect()}
+    assert got == {0: (1, 2.0), 1: (5, 2.5), 3: (1000, 2.0), 8: (-3, -0.5)}
