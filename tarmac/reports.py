@@ -255,8 +255,8 @@ def airline_delay_table(spark: SparkSession, root: str) -> DataFrame:
     db = _catalog_db(root)
     air.register_flight_catalog(spark, db, _path(root, "flights"), _path(root, "airlines"))
     location = work_dir(spark, "airline_delay_table")
-    air.store_airline_delay_table(spark, db, "airline_delays", location)
-    return air.airline_delay_table(spark, db)
+    # The table as stored (comma-separated text), not a second aggregation.
+    return air.store_airline_delay_table(spark, db, "airline_delays", location)
 
 
 # --- landing files ----------------------------------------------------------
