@@ -15,6 +15,7 @@ from tarmac.operators.aggregates import exact_sum, order_stats_columns
 from tarmac.functions.text import fill_template
 from tarmac.functions.time import time_bucket_path, utc_floor
 from tarmac.operators.ranking import top_per_group
+from tarmac.operators.routing import route_messages
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -148,10 +149,8 @@ def late_order_events(feed: DataFrame, delay_seconds: int = 180) -> DataFrame:
 def route_feed_messages(feed: DataFrame) -> DataFrame:
     """``route``: drop for binary frames, control for feed events, store otherwise."""
     fields = top_level_fields(feed, ["partition", "offset", "frame"])
-    route = (F.when(F.col("frame") == "binary", "drop")
-             .when(F.coalesce(F.col("event").startswith("feed:"), F.lit(False)), "control")
-             .otherwise("store"))
-    return fields.select("partition", "offset", route.alias("route"))
+    routes = [("drop", F.col("frame") == "binary"), ("control", F.col("event").startswith("feed:"))]
+    return route_messages(fields, routes, default="store").select("partition", "offset", "route")
 
 
 def archive_rows(feed: DataFrame, pattern: str = "yyyy-MM-dd-HH-mm") -> DataFrame:

@@ -88,3 +88,13 @@ def test_topic_readers_and_message_parse(spark, tmp_path):
     assert {r.offset: r.bad for r in parsed} == {0: False, 1: True, 2: True}
     stream = scan_topic(spark, str(tmp_path / "topic"))
     assert stream.isStreaming and stream.columns == batch.columns
+
+
+def test_route_messages(spark):
+    from tarmac.operators.routing import route_messages
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n int, s string")
+    routes = [("small", F.col("n") < 2), ("has_b", F.col("s") == "b")]
+    got = {r.n: r.route for r in route_messages(df, routes).collect()}
+    assert got == {1: "small", 2: None, 3: "has_b"}
+    kept = route_messages(df, routes, drop_unrouted=True)
+    assert sorted(r.n for r in kept.collect()) == [1, 3]
