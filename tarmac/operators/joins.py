@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import default_if_blank
 
-# Largest dictionary, in rows, that is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest dictionary shipped to every task: at most this many rows and bytes.
+DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of data.
+
+    One small job reads at most ``max_rows + 1`` rows and adds up their
+    rendered length, so the check costs the same however large ``df`` is.
+    """
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                   for c in df.columns])
+    row = (df.limit(max_rows + 1)
+           .agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("b"))
+           .first())
+    return row["n"] <= max_rows and row["b"] + 16 * row["n"] <= max_bytes
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast when it is small enough, else unchanged.
 
     A side too large to broadcast is left to a shuffle (sort-merge) join.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def join_broadcast(fact: DataFrame, dim: DataFrame, on: str | list[str] | Column,

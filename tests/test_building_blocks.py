@@ -58,6 +58,7 @@ def test_joins_and_aggregates(spark):
     fact = spark.createDataFrame([("A", 1), ("A", -3), ("B", None), ("C", 4)], "k string, d int")
     dim = spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], "k string, name string")
     assert fits_broadcast(dim, 2) and not fits_broadcast(dim, 1)
+    assert not fits_broadcast(dim, 10, max_bytes=20)
     joined = join_broadcast(fact, dim, "k", max_rows=10)
     assert joined.count() == 3
     means = {r.k: (r.avg_d, r.n) for r in group_mean(fact, ["k"], "d", "avg_d", "n").collect()}
