@@ -91,12 +91,14 @@ class RunningTopK:
             pool = fresh if old is None else fresh.unionByName(old)
             top = top_k(pool, ranking_order(), self.k).select("rank", *ORDER_COLUMNS)
             top.write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
-            batch_counts = orders.agg(F.count_if("ok").alias("a"), F.count_if(~F.col("ok")).alias("r"))
+            batch_counts = orders.agg(F.count_if("ok").alias("accepted"),
+                                      F.count_if(~F.col("ok")).alias("rejected"))
             base = self.counts(prev) if prev is not None else \
                 self.spark.createDataFrame([(0, 0)], COUNTS_SCHEMA)
-            total = base.crossJoin(batch_counts).select(
-                (F.col("accepted") + F.col("a")).alias("accepted"),
-                (F.col("rejected") + F.col("r")).alias("rejected"))
+            # Running totals: the previous totals plus this batch's counts.
+            total = base.unionByName(batch_counts).agg(
+                F.sum("accepted").cast("bigint").alias("accepted"),
+                F.sum("rejected").cast("bigint").alias("rejected"))
             total.write.mode("overwrite").parquet(self._dir("counts", batch_id))
         finally:
             orders.unpersist()
