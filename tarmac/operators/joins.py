@@ -16,15 +16,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of data.
 
-    One small job reads at most ``max_rows + 1`` rows and adds up their
-    rendered length, so the check costs the same however large ``df`` is.
+    Fetches the rendered length of at most ``max_rows + 1`` rows.  A limit
+    that is collected reads partitions a few at a time and stops once it has
+    enough rows, so the check costs the same however large ``df`` is; a limit
+    under an aggregate would start a task for every partition.
     """
     text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
                                    for c in df.columns])
-    row = (df.limit(max_rows + 1)
-           .agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("b"))
-           .first())
-    return row["n"] <= max_rows and row["b"] + 16 * row["n"] <= max_bytes
+    sizes = df.select(F.octet_length(text).alias("b")).limit(max_rows + 1).collect()
+    return len(sizes) <= max_rows and sum(r.b for r in sizes) + 16 * len(sizes) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -18,6 +18,22 @@ from tarmac.sources.files import (NotReady, scan_csv_inferred, scan_delimited, s
 from tarmac.sources.topic import read_topic, scan_topic
 
 
+def test_broadcast_check_stops_early_on_a_large_table(spark):
+    # 2,000 partitions of 50,000 rows: the check needs the first partition only.
+    big = spark.range(0, 10**8, 1, 2000)
+    sc = spark.sparkContext
+    sc.setJobGroup("broadcast-size-check", "size check")
+    try:
+        assert not fits_broadcast(big, 1000)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    tasks = sum(tracker.getStageInfo(s).numTasks
+                for j in tracker.getJobIdsForGroup("broadcast-size-check")
+                for s in tracker.getJobInfo(j).stageIds)
+    assert 0 < tasks < 100
+
+
 def test_text_readers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,name,n\nA1,\"Alder, Air\",3\nB2,Birch,x\n")
     (tmp_path / "b.csv").write_text("code,name,n\nC3,Cedar,5\n")
