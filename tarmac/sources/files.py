@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import maybe_broadcast
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<root>/<name>.parquet``."""
@@ -20,18 +22,27 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line_no, value``: every line of every file, numbered from 1 per file.
 
-    Each file is read whole and split on newlines, since line numbers need the
-    file's start; landing files are hourly chunks, so one file per task is the
-    natural unit.  A carriage return before a newline stays in the value, and
-    a final newline does not make an extra empty line.
+    Files are read in ordinary splits, so a large file is spread over many
+    tasks.  A line belongs to the split it starts in, and rows of one split
+    arrive together and in order, so each line's number is the lines of the
+    file's earlier splits plus its place in its own split: one count per
+    split, a prefix sum over the splits of each file, and a join back on the
+    split.  Lines end at ``\\n`` only; a carriage return before it stays in
+    the value, and a final newline does not make an extra empty line.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.split("value", "\n", -1).alias("parts")))
-    lines = F.when(F.element_at("parts", -1) == "",
-                   F.slice("parts", 1, F.size("parts") - 1)).otherwise(F.col("parts"))
-    return (files.select("path", F.posexplode(lines).alias("pos", "value"))
-            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("__split"),
+                   F.monotonically_increasing_id().alias("__row"), "value"))
+    splits = raw.groupBy("path", "__split").agg(F.count("*").alias("__n"),
+                                                F.min("__row").alias("__first"))
+    earlier = Window.partitionBy("path").orderBy("__split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = splits.select("path", "__split", "__first",
+                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    line_no = F.col("__before") + (F.col("__row") - F.col("__first")) + 1
+    return (raw.join(maybe_broadcast(starts), ["path", "__split"])
+            .select("path", line_no.cast("int").alias("line_no"), "value"))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -262,6 +263,26 @@ def test_scan_lines_numbers_lines_per_file(spark, tmp_path):
     assert (counters.lines, counters.headers, counters.blank) == (4, 1, 1)
 
 
+def test_scan_lines_numbers_across_many_splits(spark, tmp_path):
+    from tarmac.sources.files import scan_lines
+    rng = random.Random(7)
+    want = []
+    for name in ("big.csv", "small.csv", "empty.csv"):
+        n = {"big.csv": 400, "small.csv": 3, "empty.csv": 0}[name]
+        lines = ["".join(rng.choice("ab,\r ") for _ in range(rng.randint(0, 40))) for _ in range(n)]
+        (tmp_path / name).write_bytes(("\n".join(lines) + ("\n" if lines else "")).encode())
+        want += [(name, i + 1, v) for i, v in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        assert spark.read.text(str(tmp_path / "big.csv")).rdd.getNumPartitions() > 10
+        df = scan_lines(spark, str(tmp_path / "*.csv"))
+        got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(want)
+
+
 def test_hour_reports_rerun_replaces_only_that_hour(spark, tmp_path):
     out = str(tmp_path / "hourly")
     first = spark.createDataFrame([("2025/01/06/10", 2025, 1, "Alpha", 2), ("2025/01/06/11", 2025, 1, "Beta", 5)],
