@@ -18,17 +18,18 @@ from pyspark.sql import types as T
 
 CHUNK_BYTES = 1 << 19
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_powers = np.ones((2, 1), np.uint64)
 
 
 def powers(n: int) -> np.ndarray:
-    """The first ``n + 1`` powers of the polynomial's base, modulo 2**64."""
+    """The first ``n + 1`` powers of the polynomial's base and those of its inverse,
+    modulo 2**64."""
     global _powers
-    if len(_powers) <= n:
-        steps = np.full(max(n, CHUNK_BYTES) + 1, _BASE)
-        steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
+    if _powers.shape[1] <= n:
+        steps = np.ones((2, max(n, CHUNK_BYTES) + 1), np.uint64)
+        steps[0, 1:], steps[1, 1:] = _BASE, pow(_BASE, -1, 1 << 64)
+        _powers = np.multiply.accumulate(steps, axis=1)
     return _powers
 
 
@@ -44,14 +45,13 @@ class Spans:
 
     def __init__(self, values: np.ndarray):
         self.n = len(values)
-        self._p = powers(self.n)
+        up, self._down = powers(self.n)
         self._sums = np.zeros(self.n + 1, np.uint64)
-        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * self._p[: self.n],
-                  out=self._sums[1:])
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:self.n], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One 64-bit fingerprint for each span ``[start, end)``."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._p[self.n - starts]
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts]
                    + (ends - starts).astype(np.uint64))
 
     def windows(self, width: int) -> np.ndarray:
@@ -59,7 +59,7 @@ class Spans:
         m = self.n - width + 1
         if m <= 0:
             return np.zeros(0, np.uint64)
-        return mix((self._sums[width:] - self._sums[:m]) * self._p[self.n: width - 1: -1]
+        return mix((self._sums[width:] - self._sums[:m]) * self._down[:m]
                    + np.uint64(width))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import byte_bpe, language_id, quality_rules, warc
+from tarmac.llm import byte_bpe, byte_repeats, language_id, phrase_repeats, quality_rules, warc
 from tarmac.session import work_dir
 
 
@@ -46,3 +46,17 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     directory = warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
     return warc.read_archives(directory, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    return (byte_repeats.remove_repeated_bytes(documents(spark, sf_dir))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def documents_without_repeated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without 20-word phrases that occur earlier."""
+    return (phrase_repeats.remove_repeated_phrases(documents(spark, sf_dir))
+            .select("doc_id", "n_words", "n_removed",
+                    F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
