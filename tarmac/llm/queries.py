@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import byte_bpe, byte_repeats, language_id, phrase_repeats, quality_rules, warc
+from tarmac.llm import (
+    byte_bpe,
+    byte_repeats,
+    language_id,
+    near_duplicates,
+    phrase_repeats,
+    quality_rules,
+    warc,
+)
 from tarmac.session import work_dir
 
 
@@ -60,3 +68,9 @@ def documents_without_repeated_phrases(spark: SparkSession, sf_dir: str) -> Data
     return (phrase_repeats.remove_repeated_phrases(documents(spark, sf_dir))
             .select("doc_id", "n_words", "n_removed",
                     F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, on four-word shingles at 85 % similarity."""
+    return near_duplicates.near_duplicate_groups(
+        documents(spark, sf_dir), near_duplicates.Similarity(words=4, percent=85))
