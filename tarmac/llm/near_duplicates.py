@@ -267,17 +267,8 @@ def _join_region(like: Similarity):
     return run
 
 
-def near_duplicate_groups(df: DataFrame, like: Similarity = Similarity(), doc_id: str = "doc_id",
-                          text: str = "text") -> DataFrame:
-    """Per row: doc_id, ``n_shingles`` (its distinct word n-grams) and ``component_id``, the
-    smallest doc_id that links lead to, its own included.
-
-    A-Z are lower-cased; words are runs of bytes other than space and 0x09-0x0D.  A
-    text with fewer words than an n-gram has them all as one.  A null text or one
-    without words has none and links to nothing.  Rows with one doc_id are compared
-    by their texts like others; null ids are passed over where the smallest is
-    sought.  Other columns are ignored.
-    """
+def _classes(df: DataFrame, like: Similarity, doc_id: str, text: str) -> DataFrame:
+    """Per row of ``df``: doc, row (its number), size and class, null if the set is empty."""
     spark = df.sparkSession
     folder = work_dir(spark, "near-duplicates")
     texts = df.select(F.col(doc_id).cast("bigint").alias("doc"),
@@ -308,11 +299,43 @@ def near_duplicate_groups(df: DataFrame, like: Similarity = Similarity(), doc_id
              .applyInArrow(_join_region(like), "a bigint, b bigint"))
     classes = connected_components(links)
 
-    labelled = sets.join(classes, "node", "left").withColumn(
-        "class", F.coalesce("component", F.when(F.col("size") > 0, F.col("node"))))
+    return sets.join(classes, "node", "left").select(
+        "doc", "row", "size",
+        F.coalesce("component", F.when(F.col("size") > 0, F.col("node"))).alias("class"))
+
+
+def near_duplicate_groups(df: DataFrame, like: Similarity = Similarity(), doc_id: str = "doc_id",
+                          text: str = "text") -> DataFrame:
+    """Per row: doc_id, ``n_shingles`` (its distinct word n-grams) and ``component_id``, the
+    smallest doc_id that links lead to, its own included.
+
+    A-Z are lower-cased; words are runs of bytes other than space and 0x09-0x0D.  A
+    text with fewer words than an n-gram has them all as one.  A null text or one
+    without words has none and links to nothing.  Rows with one doc_id are compared
+    by their texts like others; null ids are passed over where the smallest is
+    sought.  Other columns are ignored.
+    """
+    labelled = _classes(df, like, doc_id, text)
     smallest = (labelled.where("class is not null").groupBy("class")
                 .agg(F.min("doc").alias("smallest"), F.count("*").alias("members"))
                 .where("members > 1"))
     return (labelled.join(smallest, "class", "left")
             .select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
                     F.coalesce("smallest", "doc").alias("component_id")))
+
+
+def without_near_duplicates(df: DataFrame, like: Similarity = Similarity(),
+                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of every group of near duplicates, and all rows without words.
+
+    The row with the smallest doc_id stays, of equal ids the first in the table; a
+    null id comes last.
+    """
+    labelled = _classes(df, like, doc_id, text).where("class is not null").withColumn(
+        "place", F.struct(F.col("doc").isNull().alias("none"), "doc", "row"))
+    stays = (labelled.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    gone = (labelled.join(stays, "class").where(F.col("row") != F.col("first.row"))
+            .select(F.col("row").alias("__row")))
+    return (df.withColumn("__row", F.monotonically_increasing_id())
+            .join(gone, "__row", "left_anti").drop("__row"))

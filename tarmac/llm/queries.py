@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
     byte_bpe,
     byte_repeats,
+    decontamination,
+    kneser_ney,
     language_id,
     near_duplicates,
+    personal_data,
     phrase_repeats,
     quality_rules,
     warc,
@@ -74,3 +77,35 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, on four-word shingles at 85 % similarity."""
     return near_duplicates.near_duplicate_groups(
         documents(spark, sf_dir), near_duplicates.Similarity(words=4, percent=85))
+
+
+def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled as good, and whether
+    it stays within its language's usual range."""
+    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
+    return kneser_ney.judge(documents(spark, sf_dir), good)
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, also with a few words replaced."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return (decontamination.contaminated(documents(spark, sf_dir), benchmark)
+            .select("doc_id", "item_id", "equal_words"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("pii_spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    base = F.filter("pii_spans", lambda s: s["kind"].isin(personal_data.BASE_KINDS))
+    return found.select("doc_id", *[of(k).alias(f"n_{k}") for k in personal_data.BASE_KINDS],
+                        F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("pii_spans")).alias("spans"))
