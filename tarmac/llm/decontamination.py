@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.packed import place_in_table
+
 SEEDS_PER_BROADCAST = 100_000
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7))
 
@@ -67,7 +69,7 @@ def contaminated(df: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     items = (benchmark.select(F.col(item_id).alias("item_id"), word_prints(F.col(item_text)).alias("prints"))
              .where(F.size("prints") * 2 >= overlap.window))
     seeds = _exploded(items, overlap, "seed", "item_at").withColumnRenamed("prints", "item")
-    texts = df.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+    texts = df.select(F.col(doc_id).alias("doc_id"), place_in_table().alias("row"),
                       word_prints(F.col(text)).alias("prints"))
     # The benchmark goes to every task in slices of bounded size; one pass for each.
     slices = seeds.count() // SEEDS_PER_BROADCAST + 1
@@ -93,5 +95,5 @@ def without_contaminated(df: DataFrame, benchmark: DataFrame, overlap: Overlap =
                          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df`` that hold no passage of ``benchmark``."""
     found = contaminated(df, benchmark, overlap, doc_id, text).select(F.col("row").alias("__row"))
-    return (df.withColumn("__row", F.monotonically_increasing_id())
+    return (df.withColumn("__row", place_in_table())
             .join(found.distinct(), "__row", "left_anti").drop("__row"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.packed import Spans
+from tarmac.llm.packed import Spans, place_in_table
 from tarmac.session import work_dir
 
 ORDER = 5
@@ -147,7 +147,7 @@ def perplexity(df: DataFrame, tables: DataFrame, keep: list[str], text: str = "t
     spark = df.sparkSession
     folder = work_dir(spark, "perplexity")
     shards = tables.count() // SHARD_ROWS + 1
-    texts = df.select(*keep, F.monotonically_increasing_id().alias("__row"),
+    texts = df.select(*keep, place_in_table().alias("__row"),
                       F.col(text).alias("__text"))
     before = F.when((F.col("order") == 1), F.lit(None)).when(
         F.col("kind") == "gram", F.substring("g", -2, 1)).otherwise(F.substring("g", -1, 1))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.packed import Chunk, Spans, chunks, mix
+from tarmac.llm.packed import Chunk, Spans, chunks, mix, place_in_table
 from tarmac.session import work_dir
 
 LEVEL_STEP = 1.35  # sizes within one level differ by this factor
@@ -272,7 +272,7 @@ def _classes(df: DataFrame, like: Similarity, doc_id: str, text: str) -> DataFra
     spark = df.sparkSession
     folder = work_dir(spark, "near-duplicates")
     texts = df.select(F.col(doc_id).cast("bigint").alias("doc"),
-                      F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+                      place_in_table().alias("row"), F.col(text).alias("text"))
     described = "doc bigint, row bigint, size bigint, node bigint"
     texts.mapInArrow(_describe(like), described).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(described).parquet(f"{folder}/sets")
@@ -337,5 +337,5 @@ def without_near_duplicates(df: DataFrame, like: Similarity = Similarity(),
              .where("n > 1"))
     gone = (labelled.join(stays, "class").where(F.col("row") != F.col("first.row"))
             .select(F.col("row").alias("__row")))
-    return (df.withColumn("__row", F.monotonically_increasing_id())
+    return (df.withColumn("__row", place_in_table())
             .join(gone, "__row", "left_anti").drop("__row"))

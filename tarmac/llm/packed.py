@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK_BYTES = 1 << 19
@@ -111,6 +112,16 @@ def chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterat
         i = j
 
 
+def place_in_table() -> Column:
+    """A number for each row that grows in table order.
+
+    Operators that read their input more than once join on it.  The input therefore has
+    to be a stored table, or filters and columns of one, so that every reading deals
+    the rows alike; write the result of a join or repartition to a table first.
+    """
+    return F.monotonically_increasing_id()
+
+
 def annotate(df: DataFrame, column: str, fields: list[T.StructField],
              make: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
     """``df`` with ``fields`` computed from ``column``, a batch at a time.

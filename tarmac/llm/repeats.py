@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.packed import Chunk, Spans, chunks, mix
+from tarmac.llm.packed import Chunk, Spans, chunks, mix, place_in_table
 from tarmac.session import work_dir
 
 NONE = np.uint64(2**64 - 1)
@@ -251,7 +251,7 @@ def later_occurrences(texts: DataFrame, reader: Reader, width: int) -> DataFrame
 def numbered(df: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The texts with a number for each row, in table order; a null id comes first."""
     return df.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
-                     F.monotonically_increasing_id().alias("row"),
+                     place_in_table().alias("row"),
                      F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
 

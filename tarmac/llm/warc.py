@@ -25,6 +25,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.packed import place_in_table
+
 MIN_REVISIT_BYTES = 1000
 BLOCK_KEYS = 2000
 READ_AHEAD_BYTES = 1 << 22
@@ -99,7 +101,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """
     spark = pages.sparkSession
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
-                        F.monotonically_increasing_id().alias("row"))
+                        place_in_table().alias("row"))
     digests = rows.select("page_id", "row", F.sha1("html").alias("digest"),
                           F.octet_length("html").alias("n")).where(F.col("n") >= MIN_REVISIT_BYTES)
     stored = (digests.groupBy("digest").agg(F.count("*").alias("copies"),
