@@ -62,9 +62,22 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--checkpoint", required=True)
     a.add_argument("--every", default="10 seconds")
     a.add_argument("--once", action="store_true")
+
+    for stream, most in ((s, 1_000_000), (k, 1_000_000), (a, 10_000)):
+        stream.add_argument("--start", default="earliest", choices=["earliest", "latest"],
+                            help="where a broker's topic is read from on the first run")
+        stream.add_argument("--max-messages", type=int, default=most,
+                            help="most messages that one batch takes from a broker")
+        stream.add_argument("--max-files", type=int, default=100,
+                            help="most files that one batch takes from a file-backed topic")
     return p
 
 
+def _intake(args: argparse.Namespace) -> dict:
+    return {"start": args.start, "max_messages_per_batch": args.max_messages,
+            "max_files_per_batch": args.max_files}
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from tarmac.session import build_session
@@ -105,17 +118,17 @@ def main(argv: list[str] | None = None) -> int:
         from tarmac.streaming.order_stats import start_order_stats
 
         start_order_stats(spark, args.source, args.out, args.checkpoint,
-                          every=None if args.once else args.every).awaitTermination()
+                          every=None if args.once else args.every, **_intake(args)).awaitTermination()
     elif args.command == "top-orders-stream":
         from tarmac.streaming.top_orders import start_top_priced_orders
 
         start_top_priced_orders(spark, args.source, args.state, args.checkpoint, k=args.k,
-                                every=None if args.once else args.every).awaitTermination()
+                                every=None if args.once else args.every, **_intake(args)).awaitTermination()
     elif args.command == "archive-stream":
         from tarmac.streaming.archive import start_archive
 
         start_archive(spark, args.source, args.out, args.checkpoint,
-                      every=None if args.once else args.every).awaitTermination()
+                      every=None if args.once else args.every, **_intake(args)).awaitTermination()
     return 0
 
 

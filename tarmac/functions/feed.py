@@ -23,7 +23,8 @@ from tarmac.functions.text import ColumnLike, _col
 # Parse target: every leaf a VARIANT so its JSON type can be checked; text
 # that is not one complete JSON object lands in ``_corrupt``.
 _MESSAGE_VARIANT_DDL = "data variant, channel variant, event variant, _corrupt string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _FIELDS = ("id", "order_type", "amount", "price", "datetime")
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -48,8 +49,14 @@ def parse_message(value: ColumnLike) -> Column:
     value) gives NULL; the parser would otherwise keep the fields it read
     before the error.
     """
-    m = F.from_json(utf8_text(value), _MESSAGE_VARIANT_DDL, _PARSE_OPTIONS)
-    return F.when(m.getField("_corrupt").isNull(), m)
+    text = utf8_text(value)
+    m = F.from_json(text, _MESSAGE_VARIANT_DDL, _PARSE_OPTIONS)
+    return F.when(m.getField("_corrupt").isNull() & _is_one_value(text), m)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is a single JSON value: the parser stops after the first."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
 
 def _kind(v: Column) -> Column:
@@ -95,9 +102,12 @@ def parsed_once(df: DataFrame, keep: list[str], value: str = "value") -> DataFra
     unlike a projection, later filters and projections cannot be rewritten to
     re-evaluate the parser.
     """
-    raw = df.select(*keep, F.from_json(utf8_text(value), _MESSAGE_VARIANT_DDL,
-                                       _PARSE_OPTIONS).alias("__raw"))
-    valid = F.when(F.col("__raw._corrupt").isNull(), F.col("__raw"))
+    # Of a repeated key the last value counts, as in most JSON readers.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = utf8_text(value)
+    raw = df.select(*keep, _is_one_value(text).alias("__one"), F.from_json(
+        text, _MESSAGE_VARIANT_DDL, _PARSE_OPTIONS).alias("__raw"))
+    valid = F.when(F.col("__raw._corrupt").isNull() & F.col("__one"), F.col("__raw"))
     return raw.select(*keep, F.explode(F.array(valid)).alias("__m"))
 
 
@@ -163,13 +173,18 @@ def _quoted_number(n: str) -> Column:
 def _whole_text(text: Column) -> Column:
     """A whole number within 64 bits written as ``text``, else NULL.
 
-    Fractions and exponents are read as ``decimal(38,18)`` (20 integer digits
-    cover 64 bits); the value is whole when its remainder modulo 1 is zero.
-    Comparing it with a differently scaled decimal would round first.
+    With a fraction or an exponent the value is whole if no digit but zeros is left
+    behind the point once the exponent has moved it.  This is told from the digits,
+    as any decimal type would round some texts first.
     """
-    dec = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint")).otherwise(
-        F.when((dec % 1) == 0, dec.try_cast("bigint")))
+    fraction = F.regexp_extract(text, "[.]([0-9]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.concat(F.regexp_extract(text, "^-?([0-9]+)", 1), fraction)
+    significant = F.rtrim(digits, F.lit("0"))
+    places = F.length(fraction) - exponent - (F.length(digits) - F.length(significant))
+    whole = F.when(F.ltrim(significant, F.lit("0")) == "", F.lit(0).cast("bigint")).when(
+        places <= 0, text.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint")).otherwise(whole)
 
 
 def _strict_whole(n: str) -> Column:
@@ -180,7 +195,8 @@ def _strict_whole(n: str) -> Column:
             .when(kind.startswith("DECIMAL"),
                   _whole_text(F.try_variant_get(v, "$", "string")))
             .when(kind.isin("DOUBLE", "FLOAT"),
-                  F.when((F.abs(dbl) < F.lit(9.2e18)) & (dbl % 1 == 0), dbl.try_cast("bigint")))
+                  F.when((dbl >= -(2.0**63)) & (dbl < 2.0**63) & (dbl % 1 == 0),
+                         dbl.try_cast("bigint")))
             .when(kind == "STRING", _whole_text(_quoted_number(n))))
 
 

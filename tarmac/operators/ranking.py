@@ -40,7 +40,7 @@ def top_k(df: DataFrame, order: list[Column], k: int, alias: str | None = "rank"
 def group_argmax(df: DataFrame, keys: list[str], label: str, score: str,
                  score_alias: str | None = None) -> DataFrame:
     """Per group, the label with the highest score; ties to the smallest label,
-    a NULL label losing to any other.
+    a NULL label losing to any other.  Rows without a score don't compete.
 
     An aggregate, not a window: partial aggregation before the shuffle keeps
     a hot group as cheap as any other.
@@ -48,7 +48,7 @@ def group_argmax(df: DataFrame, keys: list[str], label: str, score: str,
     best = F.min(F.struct(
         (-F.col(score)).alias("neg"), F.col(label).isNull().alias("null_label"),
         F.col(label).alias("label"), F.col(score).alias("score")))
-    return (df.groupBy(*keys).agg(best.alias("__best"))
+    return (df.where(F.col(score).isNotNull()).groupBy(*keys).agg(best.alias("__best"))
             .select(*keys, F.col("__best.label").alias(label),
                     F.col("__best.score").alias(score_alias or score)))
 

@@ -7,12 +7,10 @@ split like any other range), sorted inside each partition, and the position is
 the partition's offset (a prefix sum over one count per partition) plus the
 row's index inside it.
 
-``prefix_top_k_entrants`` finds, for a sequence of scored rows, every row that
-is among the k best of the prefix ending at it, and when it leaves that set.
-Only such rows can appear in any running top-k.  It reduces blocks of the
-sequence in parallel (a row that is not in the top k of its block's prefix is
-in no global top k either), then merges surviving rows level by level, so no
-task ever holds more than one block.
+``prefix_top_k_entrants`` finds, for a sequence of scored rows, which are among the
+k best at any point.  Every block's own top k is combined with those before it by a
+parallel prefix, so each block starts from the k best so far and finds its own
+entrants; no task holds more than one block.
 """
 
 from __future__ import annotations
@@ -22,10 +20,11 @@ import bisect
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.ranking import top_per_group
 from tarmac.session import checkpoint_root
 
 _SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -94,7 +93,7 @@ def prior_running_max(df: DataFrame, order: list[str], value: str, alias: str,
 _CHUNK = 4096
 
 
-def _entrants_fn(k: int, with_exit: bool):
+def _entrants_fn(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")
         prices = pdf["score"].to_numpy(dtype="float64")
@@ -120,46 +119,54 @@ def _entrants_fn(k: int, with_exit: bool):
                         gone = top.pop()
                         exits[gone[1]] = int(seqs[i])
         out = pdf.iloc[keep].copy()
-        if with_exit:
-            out["seq_out"] = pd.array([exits.get(int(x)) for x in out["seq"]], dtype="Int64")
-        return out
+        out["seq_in"] = np.maximum(out["seq"], out["block_start"])
+        out["seq_out"] = [exits.get(int(x), int(end) + 1)
+                          for x, end in zip(out["seq"], out["block_end"])]
+        return out.drop(columns=["block_start", "block_end"])
     return run
 
 
-def prefix_top_k_entrants(df: DataFrame, k: int, seq: str = "seq", score: str = "score",
-                          block_rows: int = 200_000, fanout: int = 64) -> DataFrame:
-    """Rows that enter the running top k (by ``score`` desc, then ``seq``), with
-    ``seq_out``: the position at which each is pushed out (NULL if never).
+def prefix_top_k_entrants(df: DataFrame, k: int, total: int, seq: str = "seq",
+                          score: str = "score", block_rows: int = 200_000) -> DataFrame:
+    """Rows that are in the running top k (by ``score`` desc, then ``seq``), by block.
 
-    ``df`` must hold ``seq`` (1..n) and ``score``; other columns are carried.
+    ``df`` must hold ``seq`` (1..``total``) and ``score``; other columns are carried.
+    A row is in the running top k from ``seq_in`` until just before ``seq_out``; one
+    that stays over several blocks has a row for each.
     """
-    cur = df.withColumnRenamed(seq, "seq").withColumnRenamed(score, "score")
-    schema = cur.schema
-    span = block_rows
-    total = cur.agg(F.max("seq")).first()[0] or 0
-    while span < total:
-        cur = (cur.groupBy(F.floor((F.col("seq") - 1) / span).alias("__g"))
-               .applyInPandas(_drop_group(_entrants_fn(k, False)), schema))
-        span *= fanout
-    out_schema = T.StructType(list(schema.fields) + [T.StructField("seq_out", T.LongType())])
-    final = cur.groupBy(F.lit(0).alias("__g")).applyInPandas(
-        _drop_group(_entrants_fn(k, True)), out_schema)
-    return final.withColumnRenamed("seq", seq).withColumnRenamed("score", score)
+    cur = (df.withColumnRenamed(seq, "seq").withColumnRenamed(score, "score")
+           .withColumn("__block", F.floor((F.col("seq") - 1) / block_rows)))
+    blocks = -(-total // block_rows)
+    order = [F.desc("score"), F.asc("seq")]
+    # A parallel prefix: after each step a block's state covers twice as many blocks.
+    state, step = top_per_group(cur, ["__block"], order, k, "__rank").drop("__rank"), 1
+    later = lambda d, by: d.withColumn("__block", F.col("__block") + by).where(
+        F.col("__block") < blocks)
+    while step < blocks:
+        state = (top_per_group(state.unionByName(later(state, step)), ["__block"], order, k,
+                               "__rank").drop("__rank").checkpoint())
+        step *= 2
+    known = cur.unionByName(later(state, 1)) if blocks > 1 else cur
+    start = F.col("__block") * block_rows + 1
+    ready = (known.withColumn("block_start", start)
+             .withColumn("block_end", F.least(start + block_rows - 1, F.lit(total))))
+    schema = T.StructType([f for f in cur.schema.fields if f.name != "__block"] + [
+        T.StructField("seq_in", T.LongType()), T.StructField("seq_out", T.LongType())])
+    found = ready.groupBy("__block").applyInPandas(_drop_group(_entrants_fn(k)), schema)
+    return found.withColumnRenamed("seq", seq).withColumnRenamed("score", score)
 
 
 def _drop_group(fn):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.drop(columns=["__g"], errors="ignore"))
+        return fn(pdf.drop(columns=["__block"]))
     return run
 
 
-def snapshot_members(entrants: DataFrame, total: Column | int, first: int, every: int,
-                     seq: str = "seq") -> DataFrame:
-    """Explode each entrant into the snapshots ``N = first + every*i`` (``N <= total``)
-    during which it is in the running top k: ``seq <= N < seq_out``."""
-    last_in = F.least(F.coalesce(F.col("seq_out") - 1, F.lit(total)), F.lit(total))
-    lo = F.greatest(F.lit(0), F.ceil((F.col(seq) - first) / every))
-    hi = F.floor((last_in - first) / every)
+def snapshot_members(entrants: DataFrame, first: int, every: int) -> DataFrame:
+    """Explode each entrant into the snapshots ``N = first + every*i`` during which it is
+    in the running top k: ``seq_in <= N < seq_out``."""
+    lo = F.greatest(F.lit(0), F.ceil((F.col("seq_in") - first) / every))
+    hi = F.floor((F.col("seq_out") - 1 - first) / every)
     return (entrants.where(hi >= lo)
             .withColumn("snapshot", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))))
             .withColumn("snapshot", F.col("snapshot") * every + first))

@@ -19,7 +19,8 @@ from tarmac.operators.ranking import top_k, top_k_distinct_scores
 from tarmac.plans.dictionaries import NOT_FOUND, clean_airline_dictionary
 from tarmac.sources.catalog import create_table_as, external_table
 from tarmac.plans.landing import _LINE_FIELDS_SQL, delay_fields
-from tarmac.sinks import stage_result, write_tsv
+from tarmac.schemas import AIRLINES_DDL, FLIGHTS_DDL
+from tarmac.sinks import AS_STORED, stage_result, write_tsv
 
 
 def airline_means_from_lines(lines: DataFrame) -> tuple[DataFrame, object]:
@@ -87,11 +88,15 @@ def register_flight_catalog(spark: SparkSession, db: str, flights_path: str,
                             airlines_path: str, fmt: str = "parquet") -> DataFrame:
     """Create ``db`` and register flights and airlines over their files, if absent.
 
+    With ``fmt="csv"`` the files' first lines are headers, and the columns have the
+    declared names and types.
     Nothing is copied and a rerun changes nothing.  Returns each table's row
     count as a load check.
     """
-    external_table(spark, db, "flights", flights_path, fmt)
-    external_table(spark, db, "airlines", airlines_path, fmt)
+    csv = fmt == "csv"
+    options = {"header": "true"} if csv else None
+    external_table(spark, db, "flights", flights_path, fmt, FLIGHTS_DDL if csv else None, options)
+    external_table(spark, db, "airlines", airlines_path, fmt, AIRLINES_DDL if csv else None, options)
     return spark.sql(
         f"SELECT 'flights' AS table_name, count(*) AS row_count FROM {db}.flights "
         f"UNION ALL SELECT 'airlines', count(*) FROM {db}.airlines")
@@ -120,10 +125,12 @@ def airline_delay_table(spark: SparkSession, db: str, k: int = 5) -> DataFrame:
 
 
 def store_airline_delay_table(spark: SparkSession, db: str, table: str, location: str,
-                              k: int = 5) -> DataFrame:
-    """Store :func:`airline_delay_table` as a comma-separated table at ``location``."""
-    return create_table_as(spark, db, table, location,
-                           AIRLINE_DELAY_TABLE_SQL.format(db=db, k=int(k)))
+                              rows: DataFrame) -> DataFrame:
+    """Store the rows of :func:`airline_delay_table` as a comma-separated table at
+    ``location``."""
+    rows.createOrReplaceTempView("airline_delay_rows")
+    return create_table_as(spark, db, table, location, "SELECT * FROM airline_delay_rows",
+                           options=AS_STORED)
 
 
 # --- Reference SQL (DuckDB dialect) over ``flight_lines`` and ``airlines`` ---

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.feed import (decode_declared, decode_strict, pair_of_channel,
                                    top_level_fields, utf8_text)
-from tarmac.operators.aggregates import exact_sum, order_stats_columns
+from tarmac.operators.aggregates import order_stats_columns
 from tarmac.functions.text import fill_template
 from tarmac.functions.time import time_bucket_path, utc_floor
 from tarmac.operators.ranking import top_per_group
@@ -58,9 +58,8 @@ def order_notional_per_minute(feed: DataFrame) -> DataFrame:
     d = decoded(feed).where(F.col("event_time").isNotNull() & F.col("price").isNotNull()
                             & F.col("amount").isNotNull())
     agg = d.groupBy(F.window("event_time", "1 minute").alias("window")).agg(
-        F.count("*").alias("orders"), exact_sum("amount").alias("amount"),
-        F.sum((F.col("price") * F.col("amount")).cast("decimal(38,18)")).cast("double")
-        .alias("notional"))
+        F.count("*").alias("orders"), F.sum("amount").alias("amount"),
+        F.sum(F.col("price") * F.col("amount")).alias("notional"))
     return agg.withColumn("vwap", F.when(F.col("amount") != 0,
                                          F.col("notional") / F.col("amount")))
 
@@ -75,11 +74,12 @@ def order_events_by_type(feed: DataFrame) -> DataFrame:
 
 def duplicate_feed_payloads(feed: DataFrame) -> DataFrame:
     """Text payloads sent more than once, with copies and their first arrival."""
+    # Payloads are long and rarely repeat: count their hashes first, then group only
+    # the payloads whose hash repeats, exactly.
+    text = feed.where(F.col("frame") == "text").withColumn("h", F.xxhash64("value"))
+    repeated = text.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h")
     first = F.min(F.struct(*ARRIVAL_ORDER))
-    # The first arrival is a struct minimum, which Spark aggregates by sorting;
-    # grouping on a 64-bit hash of the payload first lets that sort compare
-    # an 8-byte prefix instead of long shared JSON prefixes.  Same groups.
-    return (feed.where(F.col("frame") == "text").groupBy(F.xxhash64("value").alias("h"), "value")
+    return (text.join(repeated, "h", "left_semi").groupBy("h", "value")
             .agg(F.count("*").alias("copies"), first.alias("f"))
             .where(F.col("copies") >= 2)
             .select("value", "copies", F.col("f.partition").alias("first_partition"),
@@ -117,7 +117,7 @@ def order_price_ohlc_per_minute(feed: DataFrame) -> DataFrame:
                        F.window("event_time", "1 minute").alias("window"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 exact_sum("amount").alias("amount"), F.count("*").alias("orders")))
+                 F.sum("amount").alias("amount"), F.count("*").alias("orders")))
 
 
 def top_priced_orders_per_pair(feed: DataFrame, k: int = 10) -> DataFrame:
@@ -261,8 +261,8 @@ def top_orders_snapshots(feed: DataFrame, k: int = 10, first: int = 101,
     if total < first:
         return seqd.sparkSession.createDataFrame(
             [], "snapshot bigint, rank int, partition int, offset bigint, id bigint, price double")
-    entrants = prefix_top_k_entrants(seqd, k, seq="seq", score="price")
-    members = snapshot_members(entrants, total, first, every)
+    entrants = prefix_top_k_entrants(seqd, k, total, seq="seq", score="price")
+    members = snapshot_members(entrants, first, every)
     w = Window.partitionBy("snapshot").orderBy(F.desc("price"), F.asc("seq"))
     return (members.withColumn("rank", F.row_number().over(w))
             .select("snapshot", "rank", "partition", "offset", "id", "price"))
@@ -278,6 +278,5 @@ def order_flow_by_pair_per_hour(feed: DataFrame) -> DataFrame:
                                    & F.col("event_time").isNotNull())
     return (ok.groupBy(pair_of_channel("channel").alias("pair"),
                        F.window("event_time", "1 hour").alias("window"), "order_type")
-            .agg(F.count("*").alias("orders"), exact_sum("amount").alias("amount"),
-                 F.sum((F.col("price") * F.col("amount")).cast("decimal(38,18)")).cast("double")
-                 .alias("notional")))
+            .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"),
+                 F.sum(F.col("price") * F.col("amount")).alias("notional")))

@@ -18,6 +18,7 @@ from tarmac.functions.time import civil_date
 from tarmac.operators.joins import maybe_broadcast
 from tarmac.operators.ranking import group_argmax
 from tarmac.schemas import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS
+from tarmac.sinks import AS_STORED
 
 # Positions (from 0) of the carrier code and the departure delay in a line.
 AIRLINE_FIELD = 4
@@ -305,7 +306,7 @@ def write_hour_reports(report: DataFrame, out: str) -> None:
     go to one task, so each hour folder holds one file.
     """
     (report.repartition("hour").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", "false")
+     .option("partitionOverwriteMode", "dynamic").options(**AS_STORED)
      .partitionBy("hour").csv(out, sep="\t"))
 
 

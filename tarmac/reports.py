@@ -23,7 +23,7 @@ from tarmac.functions.time import utc_floor
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
 from tarmac.session import work_dir
-from tarmac.sinks import read_tsv, write_parquet, write_single_tsv
+from tarmac.sinks import stage_result, write_parquet, write_single_tsv
 
 
 def _path(root: str, name: str) -> str:
@@ -64,9 +64,10 @@ def busiest_destination_by_month(spark: SparkSession, root: str) -> DataFrame:
         "latitude double, longitude double").parquet(_path(root, "airports"))
     out = dest.busiest_destination_by_month(flights(spark, root), airports)
     target = work_dir(spark, "busiest_destination_by_month")
-    write_single_tsv(out.orderBy("year", "month"), target)
-    # The report as written; reading it back avoids a second pass over flights.
-    return read_tsv(spark, target, "year int, month int, airport string, flights_count bigint")
+    # The file is written from the staged rows; text can't hold every name as it is.
+    staged = stage_result(spark, out, f"{target}/rows")
+    write_single_tsv(staged.orderBy("year", "month"), f"{target}/tsv")
+    return staged
 
 
 def busiest_destination_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -255,8 +256,9 @@ def airline_delay_table(spark: SparkSession, root: str) -> DataFrame:
     db = _catalog_db(root)
     air.register_flight_catalog(spark, db, _path(root, "flights"), _path(root, "airlines"))
     location = work_dir(spark, "airline_delay_table")
-    # The table as stored (comma-separated text), not a second aggregation.
-    return air.store_airline_delay_table(spark, db, "airline_delays", location)
+    staged = stage_result(spark, air.airline_delay_table(spark, db), f"{location}/rows")
+    air.store_airline_delay_table(spark, db, "airline_delays", f"{location}/table", staged)
+    return staged
 
 
 # --- landing files ----------------------------------------------------------
@@ -300,8 +302,9 @@ def hourly_destination_report(spark: SparkSession, root: str) -> DataFrame:
                                           table(spark, root, "landing_markers"),
                                           _airports(spark, root))
     target = work_dir(spark, "hourly_destination_report")
-    ld.write_hour_reports(report, target)
-    return ld.read_hour_reports(spark, target)
+    staged = stage_result(spark, report, f"{target}/rows")
+    ld.write_hour_reports(staged, f"{target}/tsv")
+    return staged
 
 
 # --- order feed, batch --------------------------------------------------------
@@ -416,10 +419,13 @@ def decode_order_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Text messages streamed unchanged into one folder per UTC arrival minute."""
+    """Text messages streamed unchanged into one folder per UTC arrival minute, at most
+    10,000 messages at a time."""
+    from tarmac.sources.topic import stage_segments
     from tarmac.streaming.archive import read_archive, start_archive
     base = work_dir(spark, "archive_feed")
-    start_archive(spark, _topic(root), f"{base}/archive", f"{base}/checkpoint",
+    topic = stage_segments(_feed(spark, root), f"{base}/topic", 10_000)
+    start_archive(spark, topic, f"{base}/archive", f"{base}/checkpoint",
                   every=None).awaitTermination()
     return read_archive(spark, f"{base}/archive")
 

@@ -25,7 +25,6 @@ _TYPES = {"int": T.IntegerType(), "string": T.StringType()}
 FLIGHTS_SCHEMA = T.StructType([T.StructField(n, _TYPES[t], True) for n, t in FLIGHT_COLUMNS])
 
 AIRLINES_DDL = "iata_code string, airline string"
-AIRPORTS_DDL = "iata_code string, airport string"
 
 # Raw message as a topic source delivers it.
 FEED_DDL = ("topic string, partition int, offset bigint, timestamp timestamp, "
@@ -35,13 +34,3 @@ FEED_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
     T.StructField("frame", T.StringType()), T.StructField("value", T.BinaryType()),
 ])
-
-# Order message layout declared by the feed's producer.
-ORDER_MESSAGE_DDL = (
-    "data struct<id bigint, id_str string, order_type bigint, datetime string, "
-    "microtimestamp string, amount double, amount_str string, price double, "
-    "price_str string>, channel string, event string"
-)
-
-# Landing line as a line reader gives it: file path, 1-based line number, text.
-LINES_DDL = "path string, line_no int, value string"

@@ -27,13 +27,17 @@ def build_session(master: str | None = None, app: str = "tarmac",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh local folder
-    is created and registered as the checkpoint folder.
+    When a local session names none, a fresh local folder is created and registered
+    as the checkpoint folder.  On a cluster that would leave every executor with
+    files of its own, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all of {master} share")
         root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Text without a header that keeps the spaces around a value.
+AS_STORED = {"header": "false", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_tsv(df: DataFrame, path: str) -> None:
     """Tab-separated part files without header; fails if ``path`` exists."""
-    df.write.mode("errorifexists").option("header", "false").csv(path, sep="\t")
+    df.write.mode("errorifexists").options(**AS_STORED).csv(path, sep="\t")
 
 
 def write_single_tsv(df: DataFrame, path: str) -> None:
@@ -16,7 +20,7 @@ def write_single_tsv(df: DataFrame, path: str) -> None:
     ``repartition(1)`` keeps the stages before it parallel; use it for small
     results only (a report, not a table).
     """
-    df.repartition(1).write.mode("overwrite").option("header", "false").csv(path, sep="\t")
+    df.repartition(1).write.mode("overwrite").options(**AS_STORED).csv(path, sep="\t")
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

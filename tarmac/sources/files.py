@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import maybe_broadcast
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<root>/<name>.parquet``."""
@@ -41,7 +39,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     starts = splits.select("path", "__split", "__first",
                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
     line_no = F.col("__before") + (F.col("__row") - F.col("__first")) + 1
-    return (raw.join(maybe_broadcast(starts), ["path", "__split"])
+    return (raw.join(starts, ["path", "__split"])
             .select("path", line_no.cast("int").alias("line_no"), "value"))
 
 
@@ -97,6 +95,8 @@ def scan_ready_partition(spark: SparkSession, root: str, hour: str, schema: str,
     folder = f"{root.rstrip('/')}/{hour.strip('/')}"
     if not path_exists(spark, f"{folder}/{marker}"):
         raise NotReady(folder)
+    if not any(name.endswith(".csv") for name in list_children(spark, folder)):
+        return spark.createDataFrame([], schema)
     return scan_skip_header(spark, f"{folder}/*.csv", schema)
 
 

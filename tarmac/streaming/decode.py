@@ -15,9 +15,9 @@ DECODED_SCHEMA = ("partition int, offset bigint, timestamp timestamp, id bigint,
 
 
 def start_decode(spark: SparkSession, source: str, output: str, checkpoint: str,
-                 every: str | None = "10 seconds") -> StreamingQuery:
+                 every: str | None = "10 seconds", **intake) -> StreamingQuery:
     """Append every message, decoded with the declared schema, to ``output``."""
-    return start(decode_order_feed(scan_topic(spark, source)), "parquet", output, checkpoint, every)
+    return start(decode_order_feed(scan_topic(spark, source, **intake)), "parquet", output, checkpoint, every)
 
 
 def read_decoded(spark: SparkSession, output: str) -> DataFrame:

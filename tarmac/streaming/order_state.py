@@ -101,7 +101,14 @@ class OrderStateTable:
         return state_from_log(self.log())
 
     def compact(self, upto: int) -> None:
-        """Fold the log up to batch ``upto`` into a base that later reads start from."""
+        """Fold the log up to batch ``upto`` into a base that later reads start from.
+
+        A base that is complete stays as it is: it covers the batch already, and the
+        log it was made from may be gone.  One left half written is not read, so
+        writing it again loses nothing.
+        """
+        if upto in self._bases():
+            return
         log = self.log().where(F.col("batch_id") <= upto)
         base = (log.groupBy("id").agg(
             F.max_by("last", "arrival").alias("last"), F.max("arrival").alias("arrival"),
@@ -112,9 +119,9 @@ class OrderStateTable:
 
 def start_order_state(spark: SparkSession, source: str, root: str, checkpoint: str,
                       every: str | None = "10 seconds",
-                      compact_every: int | None = 100) -> StreamingQuery:
+                      compact_every: int | None = 100, **intake) -> StreamingQuery:
     """Keep :class:`OrderStateTable` at ``root`` up to date with ``source``."""
     table = OrderStateTable(spark, root, compact_every)
-    w = (scan_topic(spark, source).writeStream.foreachBatch(table.merge_batch)
+    w = (scan_topic(spark, source, **intake).writeStream.foreachBatch(table.merge_batch)
          .option("checkpointLocation", checkpoint))
     return with_trigger(w, every).start()

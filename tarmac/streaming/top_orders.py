@@ -114,11 +114,10 @@ class RunningTopK:
 
 
 def start_top_priced_orders(spark: SparkSession, source: str, root: str, checkpoint: str,
-                            k: int = 10, every: str | None = "10 seconds",
-                            max_files_per_batch: int | None = None) -> StreamingQuery:
+                            k: int = 10, every: str | None = "10 seconds", **intake) -> StreamingQuery:
     """Keep the running top k of ``source`` under ``root`` (see :class:`RunningTopK`)."""
     state = RunningTopK(spark, root, k)
-    messages = scan_topic(spark, source, max_files_per_batch=max_files_per_batch)
+    messages = scan_topic(spark, source, **intake)
     w = (messages.writeStream.foreachBatch(state.process)
          .option("checkpointLocation", checkpoint))
     return with_trigger(w, every).start()

@@ -23,11 +23,15 @@ def rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse(value) -> dict | None:
     if value is None:
         return None
     try:
-        o = json.loads(bytes(value).decode("utf-8", "replace"))
+        o = json.loads(bytes(value).decode("utf-8", "replace"), parse_constant=_not_json)
     except ValueError:
         return None
     return o if isinstance(o, dict) else None

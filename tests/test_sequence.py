@@ -31,28 +31,16 @@ def test_arrival_sequence_and_running_max(spark, seed):
         best = r[3] if best is None else max(best, r[3])
 
 
-@pytest.mark.parametrize("block_rows,fanout", [(40, 2), (64, 3), (10_000, 64)])
-def test_prefix_top_k_multi_level(spark, block_rows, fanout):
-    rows = _rows(1500, 7)
-    scores = [(i + 1, r[3]) for i, r in enumerate(rows)]
-    df = spark.createDataFrame(scores, "seq long, score double")
+@pytest.mark.parametrize("block_rows,rising", [(40, False), (64, True), (10_000, False)])
+def test_prefix_top_k_over_blocks(spark, block_rows, rising):
     k = 5
-    entrants = prefix_top_k_entrants(df, k, block_rows=block_rows, fanout=fanout)
-    got = {r.seq: r.seq_out for r in entrants.collect()}
-    top, exp, exits = [], [], {}
-    for seq, score in scores:
-        key = (-score, seq)
-        if len(top) < k or key < top[-1]:
-            top.append(key)
-            top.sort()
-            exp.append(seq)
-            if len(top) > k:
-                exits[top.pop()[1]] = seq
-    assert got == {s: exits.get(s) for s in exp}
-    members = snapshot_members(entrants, len(scores), 101, 91).collect()
+    scores = [(i + 1, float(i) if rising else r[3]) for i, r in enumerate(_rows(1500, 7))]
+    df = spark.createDataFrame(scores, "seq long, score double")
+    entrants = prefix_top_k_entrants(df, k, len(scores), block_rows=block_rows)
     by_snap = {}
-    for m in members:
-        by_snap.setdefault(m.snapshot, set()).add(m.seq)
+    for m in snapshot_members(entrants, 101, 91).collect():
+        by_snap.setdefault(m.snapshot, []).append(m.seq)
     for n in range(101, len(scores) + 1, 91):
         prefix = sorted((-s, q) for q, s in scores[:n])[:k]
-        assert by_snap[n] == {q for _, q in prefix}
+        assert sorted(by_snap.pop(n)) == sorted(q for _, q in prefix)
+    assert not by_snap

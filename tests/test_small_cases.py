@@ -92,7 +92,8 @@ def test_sql_table_limit_before_join(spark, tmp_path):
     assert k3 == {"A1", "B2"}
     k5 = {(r.iata_code, r.avg_departure_delay) for r in air.airline_delay_table(spark, db, k=5).collect()}
     assert k5 == {("A1", 20.0), ("B2", 20.0), ("C3", -5.0), ("D4", None)}
-    stored = air.store_airline_delay_table(spark, db, "delays", str(tmp_path / "table"), k=3)
+    stored = air.store_airline_delay_table(spark, db, "delays", str(tmp_path / "table"),
+                                           air.airline_delay_table(spark, db, k=3))
     assert {r.iata_code for r in stored.collect()} == {"A1", "B2"}
 
 
