@@ -38,7 +38,7 @@ class Overlap:
 
 def word_prints(text: Column) -> Column:
     """Hashes of a text's lower-cased runs of letters and digits."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -50,9 +50,11 @@ def _seeds(prints: str, mask: tuple[int, ...], number: int) -> Column:
 
 def _exploded(df: DataFrame, overlap: Overlap, seed: str, at: str) -> DataFrame:
     """One row for each mask and position."""
-    parts = [df.select("*", F.posexplode(_seeds("prints", m, i)).alias(at, seed))
-             for i, m in enumerate(overlap.masks)]
-    return reduce(DataFrame.unionByName, parts)
+    n = len(overlap.masks)
+    seeds = F.concat(*[_seeds("prints", m, i) for i, m in enumerate(overlap.masks)])
+    place = F.pmod(F.col("__i"), F.size("prints")) if n > 1 else F.col("__i")
+    return (df.select("*", F.posexplode(seeds).alias("__i", seed))
+            .withColumn(at, place).drop("__i"))
 
 
 def contaminated(df: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(),
