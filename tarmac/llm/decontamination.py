@@ -11,6 +11,7 @@ Everything is a Spark expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.packed import place_in_table
 
 SEEDS_PER_BROADCAST = 100_000
+FILTER_BITS = 1 << 20
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7))
 
 
@@ -48,13 +50,38 @@ def _seeds(prints: str, mask: tuple[int, ...], number: int) -> Column:
     return F.transform(p, lambda _, i: F.xxhash64(F.lit(number), *[F.get(p, i + o) for o in mask]))
 
 
-def _exploded(df: DataFrame, overlap: Overlap, seed: str, at: str) -> DataFrame:
-    """One row for each mask and position."""
-    n = len(overlap.masks)
-    seeds = F.concat(*[_seeds("prints", m, i) for i, m in enumerate(overlap.masks)])
-    place = F.pmod(F.col("__i"), F.size("prints")) if n > 1 else F.col("__i")
-    return (df.select("*", F.posexplode(seeds).alias("__i", seed))
-            .withColumn(at, place).drop("__i"))
+def _exploded(df: DataFrame, overlap: Overlap, at: str,
+              wanted: Callable[[Column], Column]) -> DataFrame:
+    """One row for each mask and position with a wanted seed: ``at`` and ``seed``.
+
+    The others are left out before the rows are made, as each row repeats its text.
+    """
+    found = [F.transform(_seeds("prints", mask, i), lambda seed, at: F.when(
+        wanted(seed), F.struct(at.alias("at"), seed.alias("seed"))))
+        for i, mask in enumerate(overlap.masks)]
+    return df.select("*", F.inline(F.array_compact(F.concat(*found))).alias(at, "seed"))
+
+
+def _bits(seed: Column) -> list[Column]:
+    return [F.shiftrightunsigned(seed, shift).bitwiseAND(FILTER_BITS - 1).cast("int")
+            for shift in (0, 32)]
+
+
+def _filter(seeds: DataFrame) -> Callable[[Column], Column]:
+    """A test that all of ``seeds`` pass and few other values: a Bloom filter, as a constant."""
+    bit = F.col("bit")
+    held = dict(seeds.select(F.explode(F.array(*_bits(F.col("seed")))).alias("bit"))
+                .groupBy(F.shiftright(bit, 6))
+                .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"),
+                                              bit.bitwiseAND(63)))).collect())
+    words = ",".join(str(held.get(i, 0)) for i in range(FILTER_BITS // 64))
+    table = F.split(F.lit(words), ",").cast("array<bigint>")
+
+    def passes(seed: Column) -> Column:
+        first, second = [F.getbit(F.get(table, F.shiftright(b, 6)), b.bitwiseAND(63)) == 1
+                         for b in _bits(seed)]
+        return first & second
+    return passes
 
 
 def contaminated(df: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(),
@@ -70,15 +97,16 @@ def contaminated(df: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """
     items = (benchmark.select(F.col(item_id).alias("item_id"), word_prints(F.col(item_text)).alias("prints"))
              .where(F.size("prints") * 2 >= overlap.window))
-    seeds = _exploded(items, overlap, "seed", "item_at").withColumnRenamed("prints", "item")
+    seeds = (_exploded(items, overlap, "item_at", lambda seed: F.lit(True))
+             .withColumnRenamed("prints", "item"))
     texts = df.select(F.col(doc_id).alias("doc_id"), place_in_table().alias("row"),
                       word_prints(F.col(text)).alias("prints"))
     # The benchmark goes to every task in slices of bounded size; one pass for each.
     slices = seeds.count() // SEEDS_PER_BROADCAST + 1
+    parts = [seeds.where(F.pmod(F.xxhash64("seed"), F.lit(slices)) == i) for i in range(slices)]
     hits = reduce(DataFrame.unionByName, [
-        _exploded(texts, overlap, "seed", "at").join(
-            F.broadcast(seeds.where(F.pmod(F.xxhash64("seed"), F.lit(slices)) == i)), "seed")
-        for i in range(slices)])
+        _exploded(texts, overlap, "at", _filter(part)).join(F.broadcast(part), "seed")
+        for part in parts])
 
     item, prints, shift = F.col("item"), F.col("prints"), F.col("at") - F.col("item_at")
     agrees = F.transform(item, lambda w, i: F.coalesce(
