@@ -48,7 +48,7 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, doc_id: str = "doc_id
     the smallest.  A null text is empty.  Other columns are ignored.
     """
     texts = numbered(df, doc_id, text)
-    spans = later_occurrences(texts.select("doc", "row", "text"), byte_suffixes(width), width)
+    spans = later_occurrences(texts, byte_suffixes(width), width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,7 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, doc_id: str = "doc_id
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     id_type = dict(df.dtypes)[doc_id]
-    return (texts.select("doc", "row", "doc_id", "text").join(spans, "row", "left")
+    return (texts.join(spans, "row", "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(cut, f"doc_id {id_type}, kept binary, n_bytes bigint, n_removed bigint, "
                              "n_spans bigint"))

@@ -81,7 +81,7 @@ def remove_repeated_phrases(df: DataFrame, width: int = 20, doc_id: str = "doc_i
     if width < LEAST_WIDTH:
         raise ValueError(f"windows need {LEAST_WIDTH} words or more")
     texts = numbered(df, doc_id, text)
-    spans = later_occurrences(texts.select("doc", "row", "text"), phrase_symbols(width), width)
+    spans = later_occurrences(texts, phrase_symbols(width), width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,6 +99,6 @@ def remove_repeated_phrases(df: DataFrame, width: int = 20, doc_id: str = "doc_i
                 names=["doc_id", "kept", "n_words", "n_removed"])
 
     id_type = dict(df.dtypes)[doc_id]
-    return (texts.select("doc", "row", "doc_id", "text").join(spans, "row", "left")
+    return (texts.join(spans, "row", "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(cut, f"doc_id {id_type}, kept string, n_words bigint, n_removed bigint"))

@@ -10,7 +10,7 @@ a fingerprint of all windows that picked it.
    whole row, so a passage that very many texts hold is spread over buckets.
 2. Each bucket sorts its rows.  Of equal fingerprints all but the first are later
    occurrences.  A first one is settled unless another fingerprint has the same
-   key, or the key goes on in the next bucket.
+   key and the same text around it, or the key goes on in the next bucket.
 3. The windows of those open rows, few in number, are compared one by one.
 
 Texts are ordered by id, and rows with the same id by their place in the table.
@@ -32,7 +32,10 @@ from tarmac.session import work_dir
 NONE = np.uint64(2**64 - 1)
 SAMPLED_ROWS_PER_BUCKET = 100
 
-_ROWS = "bucket int, key bigint, print bigint, doc bigint, row bigint, start int, n int"
+PARTS = 4
+
+_ROWS = ("bucket int, key bigint, print bigint, doc bigint, row bigint, start int, "
+         "counts bigint, cores bigint")
 _KEY = ["key", "print", "doc", "row", "start"]
 
 
@@ -70,12 +73,16 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def picked_runs(s: Symbols, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that pick the same position: text number, first window,
-    number of windows, key and fingerprint."""
+    """Runs of windows that pick the same position: text number, first window, number of
+    windows and core of each part, key and fingerprint.
+
+    The parts divide windows by their distance from the position.  A part's core is what
+    all its windows have in common, so runs with other cores share no window there.
+    """
     n = s.spans.n
     starts = np.arange(max(0, n - width + 1))
     if not len(starts):
-        return starts, starts, starts, starts.astype(np.uint64), starts.astype(np.uint64)
+        return starts, starts, *[starts.astype(np.uint64)] * 4
     at = np.arange(n, dtype=np.uint64)
     packed = np.where(s.rank == NONE, NONE, (s.rank >> np.uint64(32) << np.uint64(32)) | at)
     pick = sliding_min(packed[s.low:], s.high - s.low + 1)[:len(starts)]
@@ -91,7 +98,20 @@ def picked_runs(s: Symbols, width: int) -> tuple[np.ndarray, ...]:
     end = np.append(stops, len(starts))[np.searchsorted(stops, begin, side="right")]
     text = np.searchsorted(s.bounds, begin, side="right") - 1
     position = (pick[begin] & np.uint64(2**32 - 1)).astype(np.int64)
-    return text, begin, end - begin, s.key[position], s.spans.of(begin, end - 1 + width)
+    counts, cores = np.zeros((2, len(begin)), np.uint64)
+    edges = s.high + 1 - np.arange(PARTS + 1) * (s.high + 1 - s.low) // PARTS
+    for i, (far, near) in enumerate(zip(edges[:-1], edges[1:])):
+        # Windows that start more than near - 1 and less than far before the position.
+        own = np.minimum(end, position - near + 1) - np.maximum(begin, position - far + 1)
+        core = s.spans.of(np.maximum(position - near, 0), np.minimum(position - far + 1 + width, n))
+        counts |= np.maximum(own, 0).astype(np.uint64) << np.uint64(16 * i)
+        cores |= (core & np.uint64(0xFFFF)) << np.uint64(16 * i)
+    return text, begin, counts, cores, s.key[position], s.spans.of(begin, end - 1 + width)
+
+
+def part(packed: np.ndarray, i: int) -> np.ndarray:
+    """The value of part ``i`` of every run."""
+    return packed >> (16 * i) & 0xFFFF
 
 
 def _run_rows(reader: Reader, width: int, splitters: np.ndarray | None):
@@ -102,14 +122,15 @@ def _run_rows(reader: Reader, width: int, splitters: np.ndarray | None):
             doc, row = (np.asarray(batch.column(i)) for i in (0, 1))
             for chunk in chunks(batch.column(2)):
                 s = reader(chunk)
-                text, begin, n, key, fingerprint = picked_runs(s, width)
+                text, begin, counts, cores, key, fingerprint = picked_runs(s, width)
                 rows = [key.view(np.int64), fingerprint.view(np.int64), doc[text + chunk.first],
                         row[text + chunk.first], (begin - s.bounds[text])]
                 bucket = _bucket(rows, splitters)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket.astype(np.int32)), *(pa.array(x) for x in rows[:4]),
-                     pa.array(rows[4].astype(np.int32)), pa.array(n.astype(np.int32))],
-                    names=["bucket", *_KEY, "n"])
+                     pa.array(rows[4].astype(np.int32)), pa.array(counts.view(np.int64)),
+                     pa.array(cores.view(np.int64))],
+                    names=["bucket", *_KEY, "counts", "cores"])
     return run
 
 
@@ -153,12 +174,12 @@ def _settle(width: int, splitters: np.ndarray):
         parts = [[np.asarray(c) for c in b.columns] for b in batches if b.num_rows]
         if not parts:
             return
-        bucket, key, fingerprint, doc, row, start, n = map(np.concatenate, zip(*parts))
+        bucket, key, fingerprint, doc, row, start, counts, cores = map(np.concatenate, zip(*parts))
         del parts
         # A task may hold several buckets; they follow one another in the order.
         order = sort_rows([key, fingerprint, doc, row, start])
-        key, fingerprint, row, start, n, bucket = (
-            x[order] for x in (key, fingerprint, row, start, n, bucket))
+        key, fingerprint, row, start, counts, cores, bucket = (
+            x[order] for x in (key, fingerprint, row, start, counts, cores, bucket))
         same_key = np.zeros(len(key) + 1, bool)
         same_key[1:-1] = key[1:] == key[:-1]
         later = np.zeros(len(key), bool)
@@ -166,15 +187,30 @@ def _settle(width: int, splitters: np.ndarray):
             & (bucket[1:] == bucket[:-1])
         group = np.cumsum(~same_key[:-1]) - 1
         prints = np.bincount(group, weights=~later)
-        open_ = ~later & ((prints[group] > 1) | np.isin(key, splitters[:, 0]))
-        for chosen, count in ((later, np.zeros(later.sum(), np.int32)), (open_, n[open_])):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[chosen]), pa.array(start[chosen]),
-                 pa.array((start + n - 1 + width)[chosen].astype(np.int32)), pa.array(count)],
-                names=["row", "start", "end", "n"])
+        border = np.isin(key, splitters[:, 0])
+        n = sum(part(counts[later], i) for i in range(PARTS))
+        yield _stretches(row[later], start[later], start[later] + n - 1 + width, 0 * n)
+
+        at = np.flatnonzero(~later & ((prints[group] > 1) | border))
+        begin = start[at].astype(np.int64)
+        for i in range(PARTS):
+            n = part(counts[at], i)
+            has = np.flatnonzero(n)
+            some = at[has]
+            _, same, times = np.unique(group[some] << 16 | part(cores[some], i),
+                                       return_inverse=True, return_counts=True)
+            has = has[border[some] | (times[same] > 1)]
+            yield _stretches(row[at[has]], begin[has], begin[has] + n[has] - 1 + width, n[has])
+            begin += n
     return run
 
 
+def _stretches(row: np.ndarray, *numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(row), *(pa.array(x.astype(np.int32)) for x in numbers)],
+        names=["row", "start", "end", "n"])
+
+
 def _open_windows(reader: Reader, width: int):
     """Task code: fingerprints of the open rows' windows.  Of equal ones in this task
     only the first needs to be compared with other tasks."""
@@ -214,13 +250,16 @@ def later_occurrences(texts: DataFrame, reader: Reader, width: int) -> DataFrame
     """For each row of ``texts`` with any, ``spans``: [start, end) in symbols, covering
     every window of ``width`` symbols that also starts earlier.
 
-    ``texts`` has the columns doc, row and text; doc and row are bigint and not null.
+    ``texts`` comes from :func:`numbered`.  Join it with the result as it is, with all
+    its columns: the texts are then dealt out by row once, for both joins.
     """
     spark = texts.sparkSession
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc")
+    read = texts.select(doc, "row", "text")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = max(1, texts.count())
     share = min(1.0, 20 * n / total)
-    sample = (texts.where(F.pmod(F.xxhash64("row"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sample = (read.where(F.pmod(F.xxhash64("row"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
               .mapInArrow(_run_rows(reader, width, None), _ROWS)
               .where(F.pmod(F.xxhash64("row", "start"), F.lit(8)) == 0).select(*_KEY).collect())
     keys = sorted(tuple(r) for r in sample)
@@ -230,13 +269,13 @@ def later_occurrences(texts: DataFrame, reader: Reader, width: int) -> DataFrame
 
     folder = work_dir(spark, "later-occurrences")
     settled = "row bigint, start int, end int, n int"
-    (texts.mapInArrow(_run_rows(reader, width, splitters), _ROWS).repartitionById(n, F.col("bucket"))
+    (read.mapInArrow(_run_rows(reader, width, splitters), _ROWS).repartitionById(n, F.col("bucket"))
      .mapInArrow(_settle(width, splitters), settled).write.parquet(folder))
     found = spark.read.schema(settled).parquet(folder)
 
     opens = (found.where("n > 0").groupBy("row")
              .agg(F.collect_list(F.struct("start", "n")).alias("opens")))
-    windows = (texts.join(opens, "row").select("doc", "row", "text", "opens")
+    windows = (texts.join(opens, "row").select(doc, "row", "text", "opens")
                .mapInArrow(_open_windows(reader, width),
                            "print bigint, doc bigint, row bigint, start bigint, later boolean"))
     place = F.struct("doc", "row", "start")
@@ -249,10 +288,9 @@ def later_occurrences(texts: DataFrame, reader: Reader, width: int) -> DataFrame
 
 
 def numbered(df: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The texts with a number for each row, in table order; a null id comes first."""
-    return df.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
-                     place_in_table().alias("row"),
-                     F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    """The texts as doc_id and text, with a number for each ``row`` in table order."""
+    return df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                     place_in_table().alias("row"))
 
 
 def removed_mask(n: int, spans: list[dict]) -> np.ndarray:
