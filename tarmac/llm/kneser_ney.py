@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.packed import Spans, place_in_table
+from tarmac.operators.joins import maybe_broadcast
 from tarmac.session import work_dir
 
 ORDER = 5
@@ -198,7 +199,7 @@ def judge(df: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str =
     known = scored.join(ids, "doc_id", "left_semi")
     limits = known.where("lang is not null").groupBy("lang").agg(cut)
     overall = known.agg(cut.alias("overall")).first()[0]
-    return (scored.join(limits, "lang", "left")
+    return (scored.join(maybe_broadcast(limits), "lang", "left")
             .withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
             .select("doc_id", "lang", "perplexity", "threshold",
                     (F.col("perplexity").isNotNull() & F.coalesce(
