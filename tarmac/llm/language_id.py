@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,13 +40,25 @@ def grams_of(word: str, n: int) -> list[str]:
     return [w[i:i + n] for i in range(len(w) - n + 1)]
 
 
+@dataclass
+class Frequencies:
+    """Log frequencies of strings: ``table`` has a column for each language."""
+
+    rows: dict[str, int]
+    table: np.ndarray
+
+    def get(self, key: str) -> np.ndarray | None:
+        row = self.rows.get(key)
+        return None if row is None else self.table[row]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language: of words, and of n-grams of each length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies
+    grams: Frequencies
 
     def word_scores(self, word: str) -> np.ndarray:
         """Evidence of one word for each language; zeros if nothing of it is known."""
@@ -53,18 +66,26 @@ class LanguageModel:
         if known is not None:
             return known
         for n in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            found = [self.grams[g] for g in grams_of(word, n) if g in self.grams]
+            found = [x for g in grams_of(word, n) if (x := self.grams.get(g)) is not None]
             if found:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.array(list(counts.values()), np.float64)
-    logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
-    return dict(zip(counts, logs.astype(np.float32)))
+def _log_frequencies(counts: pa.Table, languages: list[str], by_length: bool) -> Frequencies:
+    """From columns ``w`` and ``by``, a list of languages with their counts.  With
+    ``by_length`` strings are set against those of their own length only."""
+    keys, by = counts.column("w").to_pylist(), counts.column("by").combine_chunks()
+    pairs, row = by.flatten(), np.repeat(np.arange(len(by)), np.diff(np.asarray(by.offsets)))
+    names = pairs.field("l")
+    table = np.full((len(keys), len(languages)), 0.5)
+    table[row, np.asarray(pc.index_in(names, pa.array(languages, names.type)))] += np.asarray(
+        pairs.field("n"))
+    lengths = np.array([len(k) * by_length for k in keys], int)
+    for length in np.unique(lengths):
+        own = lengths == length
+        table[own] = np.log(table[own] / table[own].sum(axis=0))
+    return Frequencies({k: i for i, k in enumerate(keys)}, table.astype(np.float32))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -111,21 +132,17 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     try:
         languages = sorted(r.l for r in by_word.select("l").distinct().collect())
 
-        def top(df: DataFrame) -> dict[str, np.ndarray]:
-            best = (df.groupBy("w").agg(F.sum("n").alias("all"),
-                                        F.map_from_entries(F.collect_list(F.struct("l", "n"))).alias("by"))
-                    .orderBy(F.desc("all"), "w").limit(max_entries).collect())
-            return {r.w: np.array([r.by.get(x, 0) for x in languages]) for r in best}
+        def top(df: DataFrame) -> pa.Table:
+            return (df.groupBy("w").agg(F.sum("n").alias("all"),
+                                        F.collect_list(F.struct("l", "n")).alias("by"))
+                    .orderBy(F.desc("all"), "w").limit(max_entries).select("w", "by").toArrow())
 
-        word_counts = top(by_word)
-        gram_counts = top(by_word.mapInArrow(grams, schema).groupBy("l", "w")
-                          .agg(F.sum("n").alias("n")))
+        words = _log_frequencies(top(by_word), languages, by_length=False)
+        by_gram = by_word.mapInArrow(grams, schema).groupBy("l", "w").agg(F.sum("n").alias("n"))
+        return LanguageModel(languages, words,
+                             _log_frequencies(top(by_gram), languages, by_length=True))
     finally:
         by_word.unpersist()
-    frequencies: dict[str, np.ndarray] = {}
-    for size in range(1, LONGEST_GRAM + 1):
-        frequencies |= _log_frequencies({g: c for g, c in gram_counts.items() if len(g) == size})
-    return LanguageModel(languages, _log_frequencies(word_counts), frequencies)
 
 
 class _Scores(dict):
