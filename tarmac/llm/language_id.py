@@ -47,10 +47,6 @@ class Frequencies:
     rows: dict[str, int]
     table: np.ndarray
 
-    def get(self, key: str) -> np.ndarray | None:
-        row = self.rows.get(key)
-        return None if row is None else self.table[row]
-
 
 @dataclass
 class LanguageModel:
@@ -60,16 +56,13 @@ class LanguageModel:
     words: Frequencies
     grams: Frequencies
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Evidence of one word for each language; zeros if nothing of it is known."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def known_grams(self, word: str) -> list[int]:
+        """Rows of a word's n-grams of the longest length that has a known one."""
+        rows = self.grams.rows
         for n in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            found = [x for g in grams_of(word, n) if (x := self.grams.get(g)) is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            if found := [rows[g] for g in grams_of(word, n) if g in rows]:
+                return found
+        return []
 
 
 def _log_frequencies(counts: pa.Table, languages: list[str], by_length: bool) -> Frequencies:
@@ -145,28 +138,53 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
         by_word.unpersist()
 
 
-class _Scores(dict):
-    """Evidence by word, filled in as words turn up."""
+class Evidence:
+    """What words say about the language.  Unseen words get a row below the known ones as
+    they turn up, and all give way when the table is full."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
         self.model = model
-
-    def __missing__(self, word: str) -> np.ndarray:
-        scores = self.model.word_scores(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = scores
-        return scores
-
-
-def predict(text: str | None, languages: list[str], scores) -> tuple[str, float]:
+        width = len(model.languages)
+        self.table = np.concatenate([model.words.table,
+                                     np.zeros((CACHED_WORDS, width), np.float32)])
+        # The last row is for words of which nothing is known.
+        self.grams = np.concatenate([model.grams.table, np.zeros((1, width), np.float32)])
+        self.rows = dict(model.words.rows)
+
+    def _add(self, words: list[str]) -> None:
+        grams, starts = [], []
+        for word in words:
+            starts.append(len(grams))
+            grams += self.model.known_grams(word) or [len(self.grams) - 1]
+        counts = np.diff(starts, append=len(grams))
+        first = len(self.rows)
+        self.table[first:first + len(words)] = (
+            np.add.reduceat(self.grams[grams], starts, axis=0) / counts[:, None])
+        self.rows.update(zip(words, range(first, first + len(words))))
+
+    def total(self, words: list[str]) -> np.ndarray:
+        """Sum over all words, for each language."""
+        total = np.zeros(len(self.model.languages))
+        for i in range(0, len(words), CACHED_WORDS):
+            part = words[i:i + CACHED_WORDS]
+            rows = list(map(self.rows.get, part))
+            if None in rows:
+                new = {w for w, row in zip(part, rows) if row is None}
+                if len(self.rows) + len(new) > len(self.table):
+                    self.rows = dict(self.model.words.rows)
+                    new = set(part) - self.rows.keys()
+                self._add(list(new))
+                rows = list(map(self.rows.get, part))
+            total += self.table[rows].sum(axis=0, dtype=np.float64)
+        return total
+
+
+def predict(text: str | None, evidence: Evidence) -> tuple[str, float]:
     """The most likely language and its share of the total likelihood."""
-    words = words_of(text or "")
+    languages, words = evidence.model.languages, words_of(text or "")
     if not languages or not any(any(map(str.isalpha, w)) for w in words):
         return UNDETERMINED, 0.0
-    # Adding whole rows at once is several times faster than one by one.
-    total = np.array([scores[w] for w in words]).sum(axis=0, dtype=np.float64)
+    total = evidence.total(words)
     best = int(total.argmax())
     return languages[best], float(1 / sum(math.exp(max(x - total[best], -700)) for x in total))
 
@@ -182,11 +200,10 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        model = shared.value
-        scores = _Scores(model)
+        evidence = Evidence(shared.value)
 
         def work(col):
-            found = [predict(x.as_py(), model.languages, scores) for x in col]
+            found = [predict(x.as_py(), evidence) for x in col]
             return [pa.array([x[i] for x in found], kind)
                     for i, kind in enumerate((pa.string(), pa.float64()))]
         return work
