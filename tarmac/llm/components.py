@@ -16,10 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smaller neighbours to the smallest one it knows.  The number of rounds grows
     with the logarithm of the graph, the number of edges never.  Each round is
     written to the shared work folder.
+
+    The smallest node of a large component neighbours all others.  The joins have a
+    second key, which follows from the first, so that they get a shuffle of their own
+    and not that of the grouping; only then can Spark split the node's rows.
     """
     spark = edges.sparkSession
     folder = work_dir(spark, "components")
 
+    def with_least(df: DataFrame) -> DataFrame:
+        least = df.groupBy("a").agg(F.min("b").alias("m"))
+        return (df.withColumn("k", F.hash("a"))
+                .join(least.withColumn("k", F.hash("a")), ["a", "k"]).drop("k"))
+
     def stored(df: DataFrame, step: int) -> tuple[DataFrame, tuple]:
         df.write.parquet(f"{folder}/{step}")
         df = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/{step}")
@@ -32,11 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state[0]:
         step += 1
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (both.join(least, "a").where("b > a")
+        large = (with_least(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(
+        small = with_least(large).select(
             F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         before = state
