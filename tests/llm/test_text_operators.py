@@ -76,6 +76,23 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.identify(frame(spark, test[:1]), none).first().lang_pred == "und"
 
 
+def test_evidence_is_the_same_when_the_table_of_unseen_words_fills_up(monkeypatch):
+    words = language_id.Frequencies({"ab": 0}, np.array([[-1, -2]], np.float32))
+    grams = language_id.Frequencies({"a": 0, "b": 1, "ca": 2},
+                                    np.array([[-3, -1], [-1, -5], [-2, -4]], np.float32))
+    model = language_id.LanguageModel(["xx", "yy"], words, grams)
+    text = ["ab", "ca", "bba", "q", "aab", "ca", "ba", "ab", "cab", "bb"]
+    # Means of the longest known n-grams: ca and cab have "ca", q has none.
+    mean = {"ab": (-1, -2), "ca": (-2, -4), "cab": (-2, -4), "q": (0, 0), "bb": (-1, -5),
+            "bba": (-5 / 3, -11 / 3), "aab": (-7 / 3, -7 / 3), "ba": (-2, -3)}
+    for room in (2, 3, 100):
+        monkeypatch.setattr(language_id, "CACHED_WORDS", room)
+        evidence = language_id.Evidence(model)
+        for _ in range(2):
+            assert np.allclose(evidence.total(text), np.sum([mean[w] for w in text], axis=0))
+    assert np.allclose(evidence.total([]), 0)
+
+
 def test_model_shares_add_up_and_rank_texts(spark, monkeypatch):
     good = [(i, " ".join(random.Random(i).choices(["low", "lower", "slow", "owl"], k=40)), "en")
             for i in range(30)]
