@@ -219,12 +219,14 @@ class Region:
         common = self._common(rows, members).astype(np.float64)
         united = self.size[rows][:, None] + self.size[members] - common
         links = 100 * common >= self.percent * united
-        while True:  # every text takes the lowest group among those it links to
-            lowest = np.where(links, self.group[members], self.n).min(axis=1)
-            new = self.group.copy()
-            np.minimum.at(new, rows, lowest)
-            spread = np.where(links, new[rows][:, None], self.n).min(axis=0)
-            np.minimum.at(new, members, spread)
+        while True:  # every group joins the lowest one that any of its texts links to
+            joined = np.arange(self.n)
+            own, others = self.group[rows], self.group[members]
+            np.minimum.at(joined, own, np.where(links, others, self.n).min(axis=1))
+            np.minimum.at(joined, others, np.where(links, joined[own][:, None], self.n).min(axis=0))
+            while (joined[joined] != joined).any():
+                joined = joined[joined]
+            new = joined[self.group]
             if (new == self.group).all():
                 return 1 - common / united
             self.group = new

@@ -167,3 +167,13 @@ def test_pivots_split_a_region_without_losing_links(monkeypatch):
         old, new = max(found[i], found[g]), min(found[i], found[g])
         found = [new if x == old else x for x in found]
     assert found == group
+
+
+def test_a_chain_of_links_through_a_large_region_is_one_group():
+    """Each set shares 19 of 21 items with the next, and the sets lie in random order."""
+    n, size = 3000, 20
+    place = np.random.default_rng(8).permutation(n)
+    prints = (place[:, None] + np.arange(size)).ravel()
+    region = Region(np.repeat(np.arange(n), size), prints, n, percent=80)
+    region.join(np.arange(n))
+    assert set(region.group) == {0}
