@@ -17,11 +17,16 @@ from tarmac.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter to tell a language by; fill in missing languages."""
+    """Drop documents without a letter to tell a language by; fill in missing languages.
+
+    Where no document has a language to learn from, they stay null.
+    """
     model = language_id.train(docs)
     found = language_id.identify(docs, model, language="__lang", score="__score")
-    return (found.where(F.col("__lang") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns))
+    known = F.col("__lang") != language_id.UNDETERMINED
+    return (found.where(known | F.col("__score").isNull())
+            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("__lang"))))
+            .select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -179,11 +179,13 @@ class Evidence:
         return total
 
 
-def predict(text: str | None, evidence: Evidence) -> tuple[str, float]:
+def predict(text: str | None, evidence: Evidence) -> tuple[str, float | None]:
     """The most likely language and its share of the total likelihood."""
     languages, words = evidence.model.languages, words_of(text or "")
-    if not languages or not any(any(map(str.isalpha, w)) for w in words):
+    if not any(any(map(str.isalpha, w)) for w in words):
         return UNDETERMINED, 0.0
+    if not languages:
+        return UNDETERMINED, None
     total = evidence.total(words)
     best = int(total.argmax())
     return languages[best], float(1 / sum(math.exp(max(x - total[best], -700)) for x in total))
@@ -194,8 +196,9 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text",
     """``df`` with the predicted language and a score from 0 to 1 for each text.
 
     Only the text is looked at.  A null text or one without a letter gets ``und``
-    and 0.  Ties go to the language first in the alphabet.  Input columns with the
-    names of the new ones give way to them.
+    and 0; any other gets ``und`` and a null score if the model has no language.  Ties
+    go to the language first in the alphabet.  Input columns with the names of the new
+    ones give way to them.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 

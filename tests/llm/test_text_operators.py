@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from tarmac.llm import byte_bpe, decontamination, kneser_ney, language_id, personal_data, warc
+import corpus_pipeline
+from tarmac.llm import (byte_bpe, decontamination, kneser_ney, language_id, personal_data, warc)
 from tarmac.session import work_dir
 
 
@@ -76,6 +77,13 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.identify(frame(spark, test[:1]), none).first().lang_pred == "und"
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = frame(spark, [(1, "some words", None), (2, "12 ... 7", None), (3, None, None)],
+                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [tuple(r) for r in kept.collect()] == [(1, "some words", None)]
+
+
 def test_evidence_is_the_same_when_the_table_of_unseen_words_fills_up(monkeypatch):
     words = language_id.Frequencies({"ab": 0}, np.array([[-1, -2]], np.float32))
     grams = language_id.Frequencies({"a": 0, "b": 1, "ca": 2},
