@@ -80,9 +80,10 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of those labelled as good, and whether
-    it stays within its language's usual range."""
-    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
+    """Every document's perplexity under a model of those labelled as good and not as
+    toxic, and whether it stays within its language's usual range."""
+    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where(
+        "quality = 1 and coalesce(toxic, 0) != 1")
     return kneser_ney.judge(documents(spark, sf_dir), good)
 
 

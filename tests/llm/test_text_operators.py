@@ -13,7 +13,8 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from tarmac.llm import (byte_bpe, decontamination, kneser_ney, language_id, personal_data, warc)
+from tarmac.llm import (byte_bpe, decontamination, kneser_ney, language_id, personal_data, queries,
+                        warc)
 from tarmac.session import work_dir
 
 
@@ -121,6 +122,21 @@ def test_model_shares_add_up_and_rank_texts(spark, monkeypatch):
         assert r.perplexity == pytest.approx(whole[r.doc_id].perplexity)
 
 
+def test_toxic_texts_are_not_trusted(spark):
+    """Texts and labels are made up for the test."""
+    folder = work_dir(spark, "labelled-texts")
+    write = lambda n, words: [(n + i, " ".join(random.Random(i).choices(words, k=40)), "en")
+                              for i in range(30)]
+    docs = write(0, ["low", "lower", "slow", "owl"]) + write(100, ["bad", "nag", "jab", "gab"])
+    frame(spark, docs, "doc_id long, text string, lang string").write.parquet(
+        f"{folder}/documents.parquet")
+    labels = [(i, 1, int(i >= 100) or None) for i, _, _ in docs]
+    frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(
+        f"{folder}/labels.parquet")
+    kept = {r.doc_id for r in queries.document_perplexity(spark, folder).collect() if r.kept}
+    assert len(kept) >= 29 and max(kept) < 100
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 200
     pages = [(1, "http://b.example.org/x?q=1", long), (7, "https://a.example.org/", long),
