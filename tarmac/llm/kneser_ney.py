@@ -5,9 +5,10 @@ order.  Its counts are made by grouped sums and joins on the cluster: the longes
 n-grams are counted, a shorter one counts the different characters seen before it,
 and each count is joined with its context's total.
 
-To score texts, the tables are dealt into shards by the character before the
-predicted one, as all that one prediction needs has that character in common.  Each
-shard is of bounded size and gives every text a part of its log probability.
+The tables hold what each order adds to the log probability of the one below, so a
+prediction is a sum over the orders.  To score texts, the tables are dealt into shards
+by whole contexts, and each shard gives every text a part of its log probability.  A
+context has at most one n-gram for each character, so shards are of bounded size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.packed import Spans, place_in_table
@@ -27,6 +28,7 @@ ORDER = 5
 PAD = "\n" * (ORDER - 1)  # stands before every text
 SHARD_ROWS = 3_000_000
 CHUNK_CHARS = 1 << 19
+DEAL = 31  # multiplier of the hash that deals contexts into shards
 
 
 def _points(texts: list[str]) -> np.ndarray:
@@ -75,9 +77,10 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 def train(texts: DataFrame, text: str = "text") -> DataFrame:
     """The model's tables: ``kind`` (gram or context), ``g`` and ``value``.
 
-    A gram's value is its discounted share in its context; a context's is the
-    weight of the next lower order.  The empty context stands for a uniform choice
-    among all characters and one unknown.  Null texts count as empty.
+    A gram's value is the log of its probability over that of the gram without its first
+    character; a context's is the log weight of the next lower order, for characters not
+    seen after it.  Order 1 starts from a uniform choice among all characters and one
+    unknown.  Null texts count as empty.
     """
     spark = texts.sparkSession
     folder = work_dir(spark, "kneser-ney")
@@ -92,15 +95,39 @@ def train(texts: DataFrame, text: str = "text") -> DataFrame:
         contexts = counts.groupBy("context").agg(F.sum("n").alias("total"),
                                                  F.sum("less").alias("given"))
         (counts.join(contexts, "context")
-         .select(F.lit("gram").alias("kind"), "g", ((F.col("n") - F.col("less")) / F.col("total")).alias("value"))
-         .unionByName(contexts.select(F.lit("context").alias("kind"), F.col("context").alias("g"),
-                                      (F.col("given") / F.col("total")).alias("value")))
-         .write.parquet(f"{folder}/tables/order={k}"))
+         .select("g", ((F.col("n") - F.col("less")) / F.col("total")).alias("share"),
+                 (F.col("given") / F.col("total")).alias("weight"))
+         .write.parquet(f"{folder}/shares-{k}"))
         level = level.groupBy(F.substring("g", 2, k).alias("g")).agg(F.count("*").alias("n"))
+
+    shares = "g string, share double, weight double"
+    uniform = 1 / (spark.read.schema(shares).parquet(f"{folder}/shares-1").count() + 1)
+    for k in range(1, ORDER + 1):
+        grams = spark.read.schema(shares).parquet(f"{folder}/shares-{k}")
+        if k == 1:
+            grams, below = grams.withColumn("lower", F.lit(uniform)), F.lit(uniform)
+        else:
+            lower = (spark.read.schema("kind string, g string, p double")
+                     .parquet(f"{folder}/tables/order={k - 1}").where("kind = 'gram'")
+                     .select(F.col("g").alias("end"), F.col("p").alias("lower")))
+            grams, below = grams.withColumn("end", F.substring("g", 2, k)).join(lower, "end"), F.lit(1.0)
+        p = F.col("share") + F.col("weight") * F.col("lower")
+        contexts = grams.groupBy(F.substring("g", 1, k - 1).alias("g")).agg(F.first("weight").alias("weight"))
+        (grams.select(F.lit("gram").alias("kind"), "g", p.alias("p"),
+                      F.log(p / F.col("lower") * below).alias("value"))
+         .unionByName(contexts.select(F.lit("context").alias("kind"), "g", F.lit(None).cast("double").alias("p"),
+                                      F.log(F.col("weight") * below).alias("value")))
+         .write.parquet(f"{folder}/tables/order={k}"))
     return (spark.read.schema("kind string, g string, value double, order int")
             .parquet(f"{folder}/tables"))
 
 
+def _dealt(context: Column, shards: int) -> Column:
+    """The shard of a context, by all its characters from the last one back."""
+    return F.pmod(sum((F.ascii(F.substring(context, -i, 1)).cast("bigint") * DEAL ** (i - 1)
+                       for i in range(1, ORDER)), F.lit(0)), F.lit(shards))
+
+
 class Scorer:
     """Log probabilities from one shard of the tables."""
 
@@ -117,27 +144,31 @@ class Scorer:
                         else np.zeros(len(at), np.uint64))
                 by_key = np.argsort(keys)
                 self.tables[name, k] = keys[by_key], value[at][by_key]
-        self.characters = len(self.tables["gram", 1][0]) + 1
 
-    def _look(self, name: str, k: int, keys: np.ndarray, missing: float) -> np.ndarray:
+    def _look(self, name: str, k: int, keys: np.ndarray, missing: np.ndarray) -> np.ndarray:
         known, value = self.tables[name, k]
         if not len(known):
-            return np.full(len(keys), missing)
+            return missing
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         return np.where(known[at] == keys, value[at], missing)
 
-    def log_probabilities(self, points: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Of the characters at ``at``, each after at least ORDER - 1 others."""
+    def log_probabilities(self, points: np.ndarray, at: np.ndarray, shard: int = 0,
+                          shards: int = 1) -> np.ndarray:
+        """This shard's part for the characters at ``at``, each after at least ORDER - 1 others."""
         spans = Spans(points)
         whole = spans.of(at - ORDER + 1, at + 1)
         _, first, back = np.unique(whole, return_index=True, return_inverse=True)
         at = at[first]
-        p = np.full(len(at), 1 / self.characters)
+        total, dealt = np.zeros(len(at)), np.zeros(len(at), np.int64)
         for k in range(1, ORDER + 1):
-            context = spans.of(at - k + 1, at) if k > 1 else np.zeros(len(at), np.uint64)
-            p = (self._look("gram", k, spans.of(at - k + 1, at + 1), 0.0)
-                 + self._look("context", k, context, 1.0) * p)
-        return np.log(p)[back]
+            if k > 1:
+                dealt += points[at - k + 1].astype(np.int64) * DEAL ** (k - 2)
+            mine = np.flatnonzero(dealt % shards == shard) if shards > 1 else slice(None)
+            end = at[mine]
+            context = spans.of(end - k + 1, end) if k > 1 else np.zeros(len(end), np.uint64)
+            unseen = self._look("context", k, context, np.zeros(len(end)))
+            total[mine] += self._look("gram", k, spans.of(end - k + 1, end + 1), unseen)
+        return total[back]
 
 
 def perplexity(df: DataFrame, tables: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -150,12 +181,11 @@ def perplexity(df: DataFrame, tables: DataFrame, keep: list[str], text: str = "t
     shards = tables.count() // SHARD_ROWS + 1
     texts = df.select(*keep, place_in_table().alias("__row"),
                       F.col(text).alias("__text"))
-    before = F.when((F.col("order") == 1), F.lit(None)).when(
-        F.col("kind") == "gram", F.substring("g", -2, 1)).otherwise(F.substring("g", -1, 1))
-    shard_of = lambda c: F.pmod(F.ascii(c), F.lit(shards))
+    context = F.when(F.col("kind") == "context", F.col("g")).otherwise(
+        F.expr("substring(g, 1, order - 1)"))
     schema = texts.drop("__text").schema.add("__log", "double").add("__n", "long")
     for shard in range(shards):
-        rows = tables.where(before.isNull() | (shard_of(before) == shard))
+        rows = tables.where(_dealt(context, shards) == shard)
         shared = spark.sparkContext.broadcast(rows.toArrow())
 
         def score(batches: Iterator[pa.RecordBatch], shard=shard, shared=shared):
@@ -167,17 +197,16 @@ def perplexity(df: DataFrame, tables: DataFrame, keep: list[str], text: str = "t
                     sizes = np.array([len(t) for t in group])
                     text = np.repeat(np.arange(len(group)), sizes)
                     at = np.arange(len(text)) + len(PAD) * (text + 1)
-                    mine = points[at - 1] % shards == shard
-                    p = scorer.log_probabilities(points, at[mine])
+                    p = scorer.log_probabilities(points, at, shard, shards)
                     own = slice(first, first + len(group))
-                    logs[own] = np.bincount(text[mine], weights=p, minlength=len(group))
-                    n[own] = np.bincount(text[mine], minlength=len(group))
+                    logs[own] = np.bincount(text, weights=p, minlength=len(group))
+                    n[own] = sizes
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], pa.array(logs), pa.array(n)], names=schema.names)
 
         texts.mapInArrow(score, schema).write.parquet(f"{folder}/shard={shard}")
     parts = spark.read.schema(schema).parquet(*[f"{folder}/shard={i}" for i in range(shards)])
-    whole = parts.groupBy("__row", *keep).agg(F.sum("__log").alias("log"), F.sum("__n").alias("n"))
+    whole = parts.groupBy("__row", *keep).agg(F.sum("__log").alias("log"), F.max("__n").alias("n"))
     return whole.select(*keep, F.when(F.col("n") > 0, F.exp(-F.col("log") / F.col("n")))
                         .alias("perplexity"))
 

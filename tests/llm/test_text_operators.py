@@ -122,6 +122,19 @@ def test_model_shares_add_up_and_rank_texts(spark, monkeypatch):
         assert r.perplexity == pytest.approx(whole[r.doc_id].perplexity)
 
 
+def test_shards_stay_small_when_one_character_precedes_most_others(spark, monkeypatch):
+    sizes, rng = [], random.Random(9)
+    docs = frame(spark, [(i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300)))
+                         for i in range(20)])
+    tables = kneser_ney.train(docs)
+    monkeypatch.setattr(kneser_ney, "SHARD_ROWS", tables.count() // 8)
+    share = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast",
+                        lambda self, rows: sizes.append(rows.num_rows) or share(self, rows))
+    kneser_ney.perplexity(docs, tables, ["doc_id"])
+    assert sum(sizes) == tables.count() and max(sizes) < 2 * kneser_ney.SHARD_ROWS
+
+
 def test_toxic_texts_are_not_trusted(spark):
     """Texts and labels are made up for the test."""
     folder = work_dir(spark, "labelled-texts")
