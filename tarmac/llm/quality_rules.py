@@ -31,17 +31,16 @@ class Rules:
     max_longest_repeat: int = 100  # words in the longest repeated substring
 
 
-def longest_repeats(symbols: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """For each position, the length of the longest substring that starts there and
-    also starts elsewhere in the same text.
-
-    ``symbols`` are word fingerprints, ``texts`` the number of each one's text.
-    Suffixes are ranked by their first 1, 2, 4, ... words; only those that still
-    tie with another go on, so the work follows the amount of repetition.
+def sorted_suffixes(symbols: np.ndarray, texts: np.ndarray
+                    ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The suffix array of all texts, the length that neighbours in it have in common
+    within one text, and ranks by the first 1, 2, 4, ... symbols of every position.
+
+    ``symbols`` (at least one) are word fingerprints, ``texts`` the number of each one's
+    text.  Only suffixes that still tie with another are ranked by more symbols, so the
+    work follows the amount of repetition.
     """
     n = len(symbols)
-    if n == 0:
-        return np.zeros(0, np.int64)
     keys = mix(symbols ^ mix(texts.astype(np.uint64) + np.uint64(1)))
     _, rank, size = np.unique(keys, return_inverse=True, return_counts=True)
     open_ = np.flatnonzero(size[rank] > 1)
@@ -77,7 +76,16 @@ def longest_repeats(symbols: np.ndarray, texts: np.ndarray) -> np.ndarray:
         common[equal] += 1 << level
         i[equal] += 1 << level
         j[equal] += 1 << level
-    out = np.zeros(n, np.int64)
+    return suffixes, common, levels
+
+
+def longest_repeats(symbols: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each position, the length of the longest substring that starts there and
+    also starts elsewhere in the same text (see :func:`sorted_suffixes`)."""
+    out = np.zeros(len(symbols), np.int64)
+    if not len(symbols):
+        return out
+    suffixes, common, _ = sorted_suffixes(symbols, texts)
     out[suffixes[1:]] = common
     out[suffixes[:-1]] = np.maximum(out[suffixes[:-1]], common)
     return out

@@ -13,6 +13,7 @@ from tarmac.llm import (
     decontamination,
     kneser_ney,
     language_id,
+    line_runs,
     near_duplicates,
     personal_data,
     phrase_repeats,
@@ -110,3 +111,29 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *[of(k).alias(f"n_{k}") for k in personal_data.BASE_KINDS],
                         F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("pii_spans")).alias("spans"))
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without lines that at least three documents hold."""
+    return (line_runs.without_shared_lines(documents(spark, sf_dir))
+            .select("doc_id", "n_lines", "n_dropped",
+                    F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def run_figures(collapsed: DataFrame) -> DataFrame:
+    """Every document's number of runs, the one with the most periods, and digests of all
+    runs and of the text that is left."""
+    def more(best: Column, run: Column) -> Column:
+        # length / period, compared without rounding; of equals the first stays.
+        return best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+                       lambda a, b: F.when(more(a, b), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapsed.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"))
