@@ -29,8 +29,9 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
 _FIELDS = ("id", "order_type", "amount", "price", "datetime")
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# JSON number literal, as RFC 8259 defines it.
-JSON_NUMBER_RE = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+# JSON number literal, as RFC 8259 defines it, and the white space allowed around a quoted one.
+JSON_NUMBER_RE = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\\z"
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 # Event times are whole epoch seconds between year 1 and the end of year 9999.
 MIN_EPOCH_SECONDS = -62135596800
@@ -165,8 +166,8 @@ def decode_declared(df: DataFrame, keep: list[str], value: str = "value") -> Dat
 
 
 def _quoted_number(n: str) -> Column:
-    """The text of a JSON string holding a JSON number literal; else NULL."""
-    as_text = F.variant_get(F.col(f"v_{n}"), "$", "string")
+    """The number literal in a JSON string, without white space around it; else NULL."""
+    as_text = F.btrim(F.variant_get(F.col(f"v_{n}"), "$", "string"), F.lit(WHITE_SPACE))
     return F.when((F.col(f"k_{n}") == "STRING") & as_text.rlike(JSON_NUMBER_RE), as_text)
 
 
@@ -216,7 +217,7 @@ def decode_strict(df: DataFrame, keep: list[str], value: str = "value") -> DataF
 
     A message is accepted when it is a JSON object whose ``data`` has ``id``,
     ``order_type``, ``amount`` and ``price``, each a JSON number or a string
-    of one, ``id`` and ``order_type`` whole and within 64 bits, ``amount`` and
+    of one (white space around it allowed), ``id`` and ``order_type`` whole and within 64 bits, ``amount`` and
     ``price`` finite.  Also carries ``channel``, ``event``, ``datetime``,
     ``event_time`` and the quality flags ``v_json`` and ``missing`` (some
     order field absent or null).

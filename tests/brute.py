@@ -80,8 +80,8 @@ _NUM = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 def _num_text(v):
     if _is_num(v):
         return repr(v) if isinstance(v, float) else str(v)
-    if isinstance(v, str) and _NUM.fullmatch(v):
-        return v
+    if isinstance(v, str) and _NUM.fullmatch(v.strip(" \t\n\v\f\r")):
+        return v.strip(" \t\n\v\f\r")
     return None
 
 
