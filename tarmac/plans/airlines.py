@@ -17,9 +17,9 @@ from tarmac.operators.aggregates import record_counters
 from tarmac.operators.joins import lookup_with_default
 from tarmac.operators.ranking import top_k, top_k_distinct_scores
 from tarmac.plans.dictionaries import NOT_FOUND, clean_airline_dictionary
-from tarmac.sources.catalog import create_table_as, external_table
+from tarmac.sources.catalog import create_table_as, external_table, typed_csv_table
 from tarmac.plans.landing import _LINE_FIELDS_SQL, delay_fields
-from tarmac.schemas import AIRLINES_DDL, FLIGHTS_DDL
+from tarmac.schemas import AIRLINE_COLUMNS, FLIGHT_COLUMNS
 from tarmac.sinks import AS_STORED, stage_result, write_tsv
 
 
@@ -93,10 +93,12 @@ def register_flight_catalog(spark: SparkSession, db: str, flights_path: str,
     Nothing is copied and a rerun changes nothing.  Returns each table's row
     count as a load check.
     """
-    csv = fmt == "csv"
-    options = {"header": "true"} if csv else None
-    external_table(spark, db, "flights", flights_path, fmt, FLIGHTS_DDL if csv else None, options)
-    external_table(spark, db, "airlines", airlines_path, fmt, AIRLINES_DDL if csv else None, options)
+    if fmt == "csv":
+        typed_csv_table(spark, db, "flights", flights_path, FLIGHT_COLUMNS)
+        typed_csv_table(spark, db, "airlines", airlines_path, AIRLINE_COLUMNS)
+    else:
+        external_table(spark, db, "flights", flights_path, fmt)
+        external_table(spark, db, "airlines", airlines_path, fmt)
     return spark.sql(
         f"SELECT 'flights' AS table_name, count(*) AS row_count FROM {db}.flights "
         f"UNION ALL SELECT 'airlines', count(*) FROM {db}.airlines")
@@ -127,10 +129,10 @@ def airline_delay_table(spark: SparkSession, db: str, k: int = 5) -> DataFrame:
 def store_airline_delay_table(spark: SparkSession, db: str, table: str, location: str,
                               rows: DataFrame) -> DataFrame:
     """Store the rows of :func:`airline_delay_table` as a comma-separated table at
-    ``location``."""
+    ``location``; names may hold commas, quotes and line breaks."""
     rows.createOrReplaceTempView("airline_delay_rows")
     return create_table_as(spark, db, table, location, "SELECT * FROM airline_delay_rows",
-                           options=AS_STORED)
+                           options=AS_STORED | {"multiLine": "true"})
 
 
 # --- Reference SQL (DuckDB dialect) over ``flight_lines`` and ``airlines`` ---

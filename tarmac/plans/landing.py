@@ -9,6 +9,8 @@ is blank; every other line is a data line.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from tarmac.functions.text import (csv_text_fields, field, parse_flight_fields,
 from tarmac.functions.time import civil_date
 from tarmac.operators.joins import maybe_broadcast
 from tarmac.operators.ranking import group_argmax
+from tarmac.plans.destinations import busiest_destination
 from tarmac.schemas import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS
-from tarmac.sinks import AS_STORED
+from tarmac.sinks import AS_STORED, stage_result, write_single_tsv
+from tarmac.sources.files import (NotReady, list_children, match_paths, path_exists,
+                                  scan_csv_by_name)
 
 # Positions (from 0) of the carrier code and the departure delay in a line.
 AIRLINE_FIELD = 4
@@ -253,46 +258,34 @@ FROM d FULL OUTER JOIN m ON d.folder = m.folder
 
 # --- landing files on disk ----------------------------------------------------
 
+def flights_by_name(spark, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """``path`` and the given flight columns, typed, of CSV files with headers of their own."""
+    text = scan_csv_by_name(spark, paths, columns)
+    types = dict(FLIGHT_COLUMNS)
+    return text.select("path", *[(strict_int(c) if types[c] == "int" else F.col(c)).alias(c)
+                                 for c in columns])
+
+
 def read_landing_hour(spark, landing_root: str, hour: str, marker: str = "_SUCCESS") -> DataFrame:
     """Typed flight rows of one landing hour folder, read only when it is marked.
 
     ``hour`` is ``yyyy/MM/dd/HH`` under ``landing_root``.  Raises
     :class:`~tarmac.sources.files.NotReady` for an unmarked hour; a marked hour
-    without data files gives an empty frame.  Every file's header is dropped,
+    without data files gives an empty frame.  Every file's header names its columns,
     fields are parsed with the same rules as the landing-line jobs.
     """
-    from tarmac.sources.files import NotReady, path_exists
-
     folder = f"{landing_root.rstrip('/')}/{hour.strip('/')}"
     if not path_exists(spark, f"{folder}/{marker}"):
         raise NotReady(folder)
-    text_schema = ", ".join(f"f{i} string" for i in range(len(FLIGHT_COLUMNS)))
-    if not any(n.endswith(".csv") for n in _children(spark, folder)):
+    if not any(n.endswith(".csv") for n in list_children(spark, folder)):
         return spark.createDataFrame([], "path string, " + ", ".join(
             f"{n} {t}" for n, t in FLIGHT_COLUMNS))
-    raw = (spark.read.schema(text_schema)
-           .options(**{k: v for k, v in CSV_READ_OPTIONS.items()})
-           .csv(f"{folder}/*.csv")
-           .withColumn("path", F.col("_metadata.file_path")))
-    cols = [(strict_int(F.col(f"f{i}")) if t == "int" else F.nullif(F.col(f"f{i}"), F.lit("")))
-            .alias(n) for i, (n, t) in enumerate(FLIGHT_COLUMNS)]
-    return raw.select("path", *cols)
-
-
-CSV_READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-                    "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": ""}
-
-
-def _children(spark, folder: str) -> list[str]:
-    from tarmac.sources.files import list_children
-    return list_children(spark, folder)
+    return flights_by_name(spark, f"{folder}/*.csv", FLIGHT_COLUMN_NAMES)
 
 
 def hour_destination_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Busiest destination name per year and month of one hour's flights."""
-    from tarmac.plans.destinations import busiest_destination_by_month
-    return busiest_destination_by_month(flights, airports)
+    return busiest_destination(flights, airports, ["year", "month"])
 
 
 HOUR_REPORT_SCHEMA = "year int, month int, airport string, flights_count bigint, hour string"
@@ -322,14 +315,71 @@ def run_hour_report(spark, landing_root: str, hour: str, airports: DataFrame,
 
     A rerun of the hour replaces that folder only; other hours are untouched.
     """
-    from tarmac.sinks import write_single_tsv
-
     report = hour_destination_report(read_landing_hour(spark, landing_root, hour), airports)
     write_single_tsv(report.orderBy("year", "month"),
                      f"{out.rstrip('/')}/{hour.strip('/').replace('/', '-')}")
     return report
 
 
+DESTINATION_COLUMNS = ["year", "month", "destination_airport"]
+
+
+def report_landing_hours(spark, landing_root: str, airports: DataFrame, out: str, staging: str,
+                         hours: list[str] | None = None, marker: str = "_SUCCESS"
+                         ) -> tuple[DataFrame, dict[str, str]]:
+    """Report landing hours into ``out``, one tab-separated file for each complete hour.
+
+    ``hours`` (``yyyy/MM/dd/HH``) are all below ``landing_root`` unless given.  Returns the
+    report's rows, kept in the new folder ``staging``, and what became of each hour:
+    ``not ready`` (no marker; its files are not read and an earlier report stays),
+    ``empty`` (no flight with a known destination; its report is an empty file) or
+    ``reported``.  A rerun replaces the files of its own hours only.
+    """
+    root = landing_root.rstrip("/")
+    hour_of = lambda path: "/".join(path.rstrip("/").split("/")[-4:])
+    marked = {hour_of(p[:-len(marker)]) for p in match_paths(spark, f"{root}/*/*/*/*/{marker}")}
+    if hours is None:
+        hours = [hour_of(p) for p in match_paths(spark, f"{root}/*/*/*/*")]
+    state = {h: "empty" if h in marked else "not ready" for h in hours}
+    with_files = {hour_of(p.rsplit("/", 1)[0]) for p in match_paths(spark, f"{root}/*/*/*/*/*.csv")}
+    paths = [f"{root}/{h}/*.csv" for h in hours if h in marked and h in with_files]
+    schema = "hour string, year int, month int, airport string, flights_count bigint"
+    if paths:
+        flights = flights_by_name(spark, paths, DESTINATION_COLUMNS).withColumn(
+            "hour", hour_of_folder(folder_of("path")))
+        report = busiest_destination(flights, airports, ["hour", "year", "month"])
+    else:
+        report = spark.createDataFrame([], schema)
+    report.write.parquet(staging)
+    report = spark.read.schema(schema).parquet(staging)
+    write_hour_reports(report, out)
+    state |= {r.hour: "reported" for r in report.select("hour").distinct().collect()}
+    nothing = report.drop("hour").limit(0).repartition(1)
+
+    def write_empty(hour: str) -> None:
+        (nothing.write.mode("overwrite").options(**AS_STORED)
+         .csv(f"{out}/hour={hour.replace('/', '%2F')}", sep="\t"))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write_empty, (h for h, s in state.items() if s == "empty")))
+    return report, state
+
+
+def busiest_destination_from_csv(spark, flights: str | list[str], airports: str | list[str],
+                                 out: str, staging: str) -> DataFrame:
+    """The monthly busiest destinations from CSV files that name their columns.
+
+    Written as one tab-separated file without header that replaces earlier output at
+    ``out``; the returned rows are kept in the new folder ``staging``.
+    """
+    names = scan_csv_by_name(spark, airports, ["iata_code", "airport"])
+    report = busiest_destination(flights_by_name(spark, flights, DESTINATION_COLUMNS), names,
+                                 ["year", "month"])
+    staged = stage_result(spark, report, staging)
+    write_single_tsv(staged.orderBy("year", "month"), out)
+    return staged
+
+
 def reconcile_files(spark, path: str, typed: DataFrame, header_lines: int = 1) -> DataFrame:
     """Load check for files on disk: lines per file minus headers against typed rows.
 

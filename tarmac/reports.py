@@ -19,6 +19,7 @@ from tarmac.plans import dictionaries as dic
 from tarmac.plans import feed as fd
 from tarmac.plans import flight_stats as fs
 from tarmac.plans import landing as ld
+from tarmac.plans import order_book
 from tarmac.functions.time import utc_floor
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
@@ -385,6 +386,10 @@ def order_flow_by_pair_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return fd.order_flow_by_pair_per_hour(_feed(spark, root))
 
 
+def order_book_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    return order_book.order_book_per_minute(_feed(spark, root))
+
+
 def top_orders_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return fd.top_orders_snapshots(_feed(spark, root))
 

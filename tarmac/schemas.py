@@ -20,11 +20,10 @@ FLIGHT_COLUMNS: list[tuple[str, str]] = [
 
 FLIGHT_COLUMN_NAMES: list[str] = [name for name, _ in FLIGHT_COLUMNS]
 
-FLIGHTS_DDL = ", ".join(f"{n} {t}" for n, t in FLIGHT_COLUMNS)
 _TYPES = {"int": T.IntegerType(), "string": T.StringType()}
 FLIGHTS_SCHEMA = T.StructType([T.StructField(n, _TYPES[t], True) for n, t in FLIGHT_COLUMNS])
 
-AIRLINES_DDL = "iata_code string, airline string"
+AIRLINE_COLUMNS = [("iata_code", "string"), ("airline", "string")]
 
 # Raw message as a topic source delivers it.
 FEED_DDL = ("topic string, partition int, offset bigint, timestamp timestamp, "

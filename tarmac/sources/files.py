@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import maybe_broadcast
+from tarmac.session import checkpoint_root
+
+# Reading options of a CSV file with a header: RFC 4180 quoting, nothing trimmed.
+CSV_FILE_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+                    "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": ""}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<root>/<name>.parquet``."""
@@ -65,6 +73,47 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
 
 
+# One field of a CSV line: quoted text, in which two quotes stand for one, or any other.
+_CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def csv_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``path, names``: the column names in the first line of every file, in lower case and
+    without white space around them.
+
+    Takes one pass over the text; the headers are checkpointed.
+    """
+    checkpoint_root(spark)
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("row"), "value")
+    first = (lines.where((F.col("at") == 0) & (F.trim("value") != ""))
+             .groupBy("path").agg(F.min_by("value", "row").alias("line")))
+    fields = F.regexp_extract_all(F.ltrim("line", F.lit("\ufeff")), F.lit(_CSV_FIELD), F.lit(1))
+    plain = lambda x: F.lower(F.trim(F.replace(F.btrim(x, F.lit('"')), F.lit('""'), F.lit('"'))))
+    return first.select("path", F.transform(fields, plain).alias("names")).checkpoint()
+
+
+def scan_csv_by_name(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """``path`` and the named columns, as text, of CSV files that each have their own header.
+
+    Columns are found by name in any case and order, whatever else a file holds; one that
+    a file lacks is null there, as are missing and empty fields.  Of a name that a header
+    repeats the first column counts.  Blank lines are skipped, lines end in ``\\n`` or
+    ``\\r\\n``, and double quotes may enclose commas.
+    """
+    headers = csv_headers(spark, paths)
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    places = headers.select("path", *[F.array_position("names", c.lower()).cast("int").alias(f"p{i}")
+                                      for i, c in enumerate(columns)])
+    fields = [f"f{i}" for i in range(width)]
+    rows = (spark.read.schema(", ".join(f"{f} string" for f in fields)).options(**CSV_FILE_OPTIONS)
+            .csv(paths).select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("f")))
+    return rows.join(maybe_broadcast(places), "path").select(
+        "path", *[F.nullif(F.get("f", F.col(f"p{i}") - 1), F.lit("")).alias(c)
+                  for i, c in enumerate(columns)])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -110,6 +159,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def match_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files and folders that a glob pattern matches, sorted."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(s.getPath().toString() for s in found or [])
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this job wrote itself (recursively)."""
     jvm = spark.sparkContext._jvm

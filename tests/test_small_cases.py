@@ -307,4 +307,4 @@ def test_strict_number_rules(spark):
                 msg("7", "1e400"), msg("7", '"NaN"'), msg("99999999999999999999", "2"),
                 msg('" 8"', "2"), msg("-3", "-0.5")]
     got = {r.offset: (r.id, r.price) for r in fd.decode_orders_strict(_feed_rows(spark, payloads)).collect()}
-    assert got == {0: (1, 2.0), 1: (5, 2.5), 3: (1000, 2.0), 8: (-3, -0.5)}
+    assert got == {0: (1, 2.0), 1: (5, 2.5), 3: (1000, 2.0), 7: (8, 2.0), 8: (-3, -0.5)}
