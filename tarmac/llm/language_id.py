@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tarmac.llm.packed import annotate
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -56,6 +57,11 @@ class LanguageModel:
     words: Frequencies
     grams: Frequencies
 
+    @cached_property
+    def evidence(self) -> Evidence:
+        """One for all tasks of a worker process, which keeps the model between them."""
+        return Evidence(self)
+
     def known_grams(self, word: str) -> list[int]:
         """Rows of a word's n-grams of the longest length that has a known one."""
         rows = self.grams.rows
@@ -203,7 +209,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        evidence = Evidence(shared.value)
+        evidence = shared.value.evidence
 
         def work(col):
             found = [predict(x.as_py(), evidence) for x in col]

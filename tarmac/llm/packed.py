@@ -133,14 +133,18 @@ def annotate(df: DataFrame, column: str, fields: list[T.StructField],
     names = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in names]
     schema = T.StructType(kept + fields)
-    source = df.select(*[df[f"`{f.name}`"] for f in kept], df[f"`{column}`"].alias("__in"))
+    n = len(kept)
+    # The column crosses to Python once, unless the result leaves it out.
+    at = next((i for i, f in enumerate(kept) if f.name.lower() == column.lower()), n)
+    extra = [df[f"`{column}`"].alias("__in")] if at == n else []
+    source = df.select(*[df[f"`{f.name}`"] for f in kept], *extra)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            new = work(batch.column(batch.num_columns - 1))
+            new = work(batch.column(at))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *(pa.array(x) if isinstance(x, np.ndarray) else x
+                [*batch.columns[:n], *(pa.array(x) if isinstance(x, np.ndarray) else x
                                         for x in new)], names=schema.names)
 
     return source.mapInArrow(run, schema)

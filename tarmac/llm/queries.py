@@ -33,7 +33,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     test = language_id.held_out()
     model = language_id.train(docs.where(F.col("doc_id").isNotNull() & ~test))
     return (language_id.identify(docs.select("doc_id", "text"), model)
-            .select("doc_id", test.alias("held_out"), "lang_pred", "score"))
+            .select("doc_id", test.alias("held_out"), "lang_pred",
+                    F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
