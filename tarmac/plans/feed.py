@@ -14,6 +14,7 @@ from tarmac.functions.feed import (decode_declared, decode_strict, pair_of_chann
 from tarmac.operators.aggregates import order_stats_columns
 from tarmac.functions.text import fill_template
 from tarmac.functions.time import time_bucket_path, utc_floor
+from tarmac.operators.asof import latest_earlier
 from tarmac.operators.ranking import top_per_group
 from tarmac.operators.routing import route_messages
 
@@ -74,12 +75,15 @@ def order_events_by_type(feed: DataFrame) -> DataFrame:
 
 def duplicate_feed_payloads(feed: DataFrame) -> DataFrame:
     """Text payloads sent more than once, with copies and their first arrival."""
-    # Payloads are long and rarely repeat: count their hashes first, then group only
-    # the payloads whose hash repeats, exactly.
+    # Payloads are long and rarely repeat, so their hashes are counted first.  The join has a
+    # second key, which follows from the first: it then has a shuffle of its own, and Spark
+    # can split the rows of a payload that is most of the feed.  Grouping after it combines
+    # each task's copies before they move.
     text = feed.where(F.col("frame") == "text").withColumn("h", F.xxhash64("value"))
     repeated = text.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h")
+    keyed = lambda df: df.withColumn("k", F.hash("h"))
     first = F.min(F.struct(*ARRIVAL_ORDER))
-    return (text.join(repeated, "h", "left_semi").groupBy("h", "value")
+    return (keyed(text).join(keyed(repeated), ["h", "k"], "left_semi").groupBy("value")
             .agg(F.count("*").alias("copies"), first.alias("f"))
             .where(F.col("copies") >= 2)
             .select("value", "copies", F.col("f.partition").alias("first_partition"),
@@ -196,6 +200,19 @@ def latest_order_state(feed: DataFrame) -> DataFrame:
                     "l.price", "events", (F.col("l.event") != "order_deleted").alias("is_open")))
 
 
+def order_price_moves(feed: DataFrame) -> DataFrame:
+    """Each new order next to the price that its trading pair had just before.
+
+    Orders that arrive at the same moment don't see each other; repeated messages count.
+    """
+    new = strict_orders(feed).where(F.col("accepted") & (F.col("event") == "order_created")).select(
+        "partition", "offset", "timestamp", pair_of_channel("channel").alias("pair"), "id", "price")
+    found = latest_earlier(new, "pair", "timestamp", ["partition", "offset"], ["price"])
+    return found.select(*new.columns, F.col("previous.timestamp").alias("previous_timestamp"),
+                        F.col("previous.price").alias("previous_price"),
+                        (F.col("price") - F.col("previous.price")).alias("price_change"))
+
+
 def decode_order_feed(feed: DataFrame) -> DataFrame:
     """Every message decoded with the declared schema, binary frames included."""
     return decoded(feed).select("partition", "offset", "timestamp", "id", "order_type",

@@ -19,12 +19,13 @@ from tarmac.plans import dictionaries as dic
 from tarmac.plans import feed as fd
 from tarmac.plans import flight_stats as fs
 from tarmac.plans import landing as ld
-from tarmac.plans import order_book
+from tarmac.plans import history, network, order_book
 from tarmac.functions.time import utc_floor
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
 from tarmac.session import work_dir
 from tarmac.sinks import stage_result, write_parquet, write_single_tsv
+from tarmac.streaming import order_watch
 
 
 def _path(root: str, name: str) -> str:
@@ -308,6 +309,18 @@ def hourly_destination_report(spark: SparkSession, root: str) -> DataFrame:
     return staged
 
 
+def flight_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    """What every month gained when the complete landing hours were merged into the history."""
+    path = f"{work_dir(spark, 'flight_history_merge')}/history"
+    history.start_history(flights(spark, root), path)
+    history.merge_landed_flights(spark, path, _lines(spark, root), table(spark, root, "landing_markers"))
+    return history.monthly_gains(history.read_history(spark, path))
+
+
+def airport_importance(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_importance(flights(spark, root))
+
+
 # --- order feed, batch --------------------------------------------------------
 
 def order_stats_per_minute_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +403,10 @@ def order_book_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return order_book.order_book_per_minute(_feed(spark, root))
 
 
+def order_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    return fd.order_price_moves(table(spark, root, "partitioned_feed"))
+
+
 def top_orders_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return fd.top_orders_snapshots(_feed(spark, root))
 
@@ -451,3 +468,25 @@ def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
     start_order_state(spark, _topic(root), f"{base}/state", f"{base}/checkpoint",
                       every=None).awaitTermination()
     return OrderStateTable(spark, f"{base}/state").current()
+
+
+def _watch(spark: SparkSession, root: str, feed: str, start) -> DataFrame:
+    """What the stream that ``start`` begins has written once it has taken in a whole feed."""
+    base = work_dir(spark, start.__name__)
+    start(spark, _path(root, feed), f"{base}/out", f"{base}/checkpoint", every=None).awaitTermination()
+    return spark.read.parquet(f"{base}/out")
+
+
+def short_lived_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Created orders matched with their deletion within ten minutes, by a stream."""
+    return _watch(spark, root, "partitioned_feed", order_watch.start_short_lived_orders)
+
+
+def order_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of messages per trading pair, written by a stream as they finish."""
+    return _watch(spark, root, "feed_messages", order_watch.start_order_bursts)
+
+
+def feed_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Each different feed message once, passed on by a stream."""
+    return _watch(spark, root, "feed_messages", order_watch.start_feed_without_repeats)

@@ -167,6 +167,12 @@ def match_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in found or [])
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, in milliseconds since the epoch."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(p, millis, -1)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this job wrote itself (recursively)."""
     jvm = spark.sparkContext._jvm
