@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,7 +118,14 @@ def place_in_table() -> Column:
     Operators that read their input more than once join on it.  The input therefore has
     to be a stored table, or filters and columns of one, so that every reading deals
     the rows alike; write the result of a join or repartition to a table first.
+
+    How Spark splits files follows the number of cores that the cluster has at the time,
+    unless ``spark.sql.files.minPartitionNum`` is set.  So that rows keep their numbers when
+    executors come or go, the session's option is set to the present number if it is unset.
     """
+    spark = SparkSession.active()
+    if not spark.conf.get("spark.sql.files.minPartitionNum", None):
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     return F.monotonically_increasing_id()
 
 

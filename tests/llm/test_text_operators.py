@@ -15,6 +15,7 @@ import tiktoken
 import corpus_pipeline
 from tarmac.llm import (byte_bpe, decontamination, kneser_ney, language_id, personal_data, queries,
                         warc)
+from tarmac.llm.packed import place_in_table
 from tarmac.session import work_dir
 
 
@@ -225,3 +226,17 @@ def test_personal_data_equals_plain_patterns(spark):
             assert (secret in t) == any(s.kind == "secret" for s in r.pii_spans)
     clean = {r.doc_id: r.text for r in personal_data.redact(found).collect()}
     assert clean[800] == 'token = "<secret>"' and clean[-1] is None
+
+
+def test_row_numbers_do_not_follow_the_number_of_cores(spark):
+    option = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(option, None)
+    spark.conf.unset(option)
+    try:
+        place_in_table()
+        assert int(spark.conf.get(option)) == spark.sparkContext.defaultParallelism
+        spark.conf.set(option, 3)
+        place_in_table()
+        assert spark.conf.get(option) == "3"
+    finally:
+        spark.conf.unset(option) if before is None else spark.conf.set(option, before)
