@@ -10,6 +10,8 @@ them to a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tarmac.plans import dictionaries as dic
 from tarmac.plans import feed as fd
 from tarmac.plans import flight_stats as fs
 from tarmac.plans import landing as ld
-from tarmac.plans import history, network, order_book
+from tarmac.plans import forecast, history, network, order_book
 from tarmac.functions.time import utc_floor
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
@@ -317,6 +319,13 @@ def flight_history_merge(spark: SparkSession, root: str) -> DataFrame:
     return history.monthly_gains(history.read_history(spark, path))
 
 
+def arrival_delay_forecast(spark: SparkSession, root: str, cut: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Arrival delays of the flights from ``cut`` on, forecast by a stored model of earlier ones."""
+    path = f"{work_dir(spark, 'arrival_delay_forecast')}/model"
+    write_parquet(forecast.train_arrival_delay(flights(spark, root), cut), path)
+    return forecast.forecast_arrival_delay(flights(spark, root), forecast.read_model(spark, path), cut)
+
+
 def airport_importance(spark: SparkSession, root: str) -> DataFrame:
     return network.airport_importance(flights(spark, root))
 
