@@ -38,27 +38,33 @@ class Overlap:
     masks: tuple[tuple[int, ...], ...] = MASKS
 
 
+# Scripts that put no space between words; each of their characters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def word_prints(text: Column) -> Column:
-    """Hashes of a text's lower-cased runs of letters and digits."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Hashes of a text's words: lower-cased runs of letters and digits, or single characters
+    of scripts without spaces."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(
+        rf"[{UNSPACED}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"), F.lit(0))
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(prints: str, mask: tuple[int, ...], number: int) -> Column:
-    """The hash at each position of the words that a mask looks at."""
-    p = F.col(prints)
-    return F.transform(p, lambda _, i: F.xxhash64(F.lit(number), *[F.get(p, i + o) for o in mask]))
+def _seeds(prints: str, mask: tuple[int, ...]) -> Column:
+    """The hash at each position of the words that a mask looks at, and of the mask."""
+    p, name = F.col(prints), ",".join(map(str, mask))
+    return F.transform(p, lambda _, i: F.xxhash64(F.lit(name), *[F.get(p, i + o) for o in mask]))
 
 
-def _exploded(df: DataFrame, overlap: Overlap, at: str,
+def _exploded(df: DataFrame, masks: list[tuple[int, ...]], at: str,
               wanted: Callable[[Column], Column]) -> DataFrame:
     """One row for each mask and position with a wanted seed: ``at`` and ``seed``.
 
     The others are left out before the rows are made, as each row repeats its text.
     """
-    found = [F.transform(_seeds("prints", mask, i), lambda seed, at: F.when(
-        wanted(seed), F.struct(at.alias("at"), seed.alias("seed"))))
-        for i, mask in enumerate(overlap.masks)]
+    found = [F.transform(_seeds("prints", mask), lambda seed, at: F.when(
+        wanted(seed), F.struct(at.alias("at"), seed.alias("seed")))) for mask in masks]
     return df.select("*", F.inline(F.array_compact(F.concat(*found))).alias(at, "seed"))
 
 
@@ -92,20 +98,27 @@ def contaminated(df: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     ``row`` numbers the rows of ``df`` in table order; repeated rows and ids are each
     reported.  ``equal_words`` is the number of agreeing words where the item lies
     over the text.  An item with fewer words than the window has to agree in all
-    but its share of replaced words.  Null and empty texts hold nothing, and items
-    under half a window are too short to be told from chance and are passed over.
+    but its share of replaced words, and one under half a window in all words, in a row.
+    Null and empty texts hold nothing.
     """
     items = (benchmark.select(F.col(item_id).alias("item_id"), word_prints(F.col(item_text)).alias("prints"))
-             .where(F.size("prints") * 2 >= overlap.window))
-    seeds = (_exploded(items, overlap, "item_at", lambda seed: F.lit(True))
-             .withColumnRenamed("prints", "item"))
+             .where(F.size("prints") > 0))
+    short = F.size("prints") * 2 < overlap.window
+    # An item too short for the masks has one of its own, which looks at all its words.
+    lengths = sorted(r.n for r in items.where(short).select(F.size("prints").alias("n")).distinct().collect())
+    masks = [*overlap.masks, *(tuple(range(n)) for n in lengths)]
+    seeds = reduce(DataFrame.unionByName, [
+        _exploded(items.where(~short), overlap.masks, "item_at", lambda seed: F.lit(True)),
+        *[_exploded(items.where(F.size("prints") == n), [tuple(range(n))], "item_at",
+                    lambda seed: F.lit(True)).where("item_at = 0") for n in lengths],
+    ]).withColumnRenamed("prints", "item")
     texts = df.select(F.col(doc_id).alias("doc_id"), place_in_table().alias("row"),
                       word_prints(F.col(text)).alias("prints"))
     # The benchmark goes to every task in slices of bounded size; one pass for each.
     slices = seeds.count() // SEEDS_PER_BROADCAST + 1
     parts = [seeds.where(F.pmod(F.xxhash64("seed"), F.lit(slices)) == i) for i in range(slices)]
     hits = reduce(DataFrame.unionByName, [
-        _exploded(texts, overlap, "at", _filter(part)).join(F.broadcast(part), "seed")
+        _exploded(texts, masks, "at", _filter(part)).join(F.broadcast(part), "seed")
         for part in parts])
 
     item, prints, shift = F.col("item"), F.col("prints"), F.col("at") - F.col("item_at")

@@ -189,13 +189,42 @@ def test_benchmark_passages_are_found(spark):
     texts = [item, rng.choices(words, k=50) + changed, spoiled, rng.choices(words, k=200),
              item[:13], item[:9]]
     docs = frame(spark, [(i, " ".join(t).upper()) for i, t in enumerate(texts)] + [(0, None), (None, "")])
-    bench = frame(spark, [(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
+    bench = frame(spark, [(1, " ".join(item)), (2, None), (3, "not there")], "item_id long, text string")
     found = decontamination.contaminated(docs, bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (4, 1)}
     left = decontamination.without_contaminated(docs, bench)
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 0, 2, 3, 5]
 
 
+def test_every_item_is_searched_for(spark):
+    """Short items in a row, items without spaces by character; against all alignments."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(12)] + list("漢字仮名交")
+    spaced = lambda ws: re.sub("(?<=[漢字仮名交]) (?=[漢字仮名交])", "", " ".join(ws))
+    items = [rng.choices(words, k=n) for n in (1, 2, 3, 4, 5, 6, 6, 13, 16, 20)] + [list("漢字仮名交" * 3)]
+    texts = [rng.choices(words, k=rng.randint(0, 40)) for _ in range(150)]
+    for t in texts[::3]:
+        item = list(rng.choice(items[4:]))
+        if len(item) >= 13:
+            item[rng.randrange(len(item))] = "other"
+        t[len(t) // 2:len(t) // 2] = item
+
+    def holds(text, item):
+        width = min(13, len(item))
+        least = width - width * 2 // 13
+        for shift in range(-len(item), len(text)):
+            same = [0 <= shift + i < len(text) and text[shift + i] == w for i, w in enumerate(item)]
+            if any(sum(same[s:s + width]) >= least for s in range(len(item) - width + 1)):
+                return True
+        return False
+
+    found = decontamination.contaminated(
+        frame(spark, [(i, spaced(t)) for i, t in enumerate(texts)]),
+        frame(spark, [(i, spaced(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {
+        (i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if holds(t, item)}
+
+
 def luhn(digits):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10))
                for i, c in enumerate(reversed(digits))) % 10 == 0
