@@ -38,16 +38,18 @@ class Overlap:
     masks: tuple[tuple[int, ...], ...] = MASKS
 
 
-# Scripts that put no space between words; each of their characters counts as a word.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
-    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Scripts that put no space between words: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+            r"\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]")
 
 
 def word_prints(text: Column) -> Column:
     """Hashes of a text's words: lower-cased runs of letters and digits, or single characters
     of scripts without spaces."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(
-        rf"[{UNSPACED}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"), F.lit(0))
+    lower = F.lower(text)
+    # Most texts have none of these characters, which is quick to tell.
+    apart = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, f"({UNSPACED})", " $1 ")).otherwise(lower)
+    words = F.array_remove(F.split(apart, r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
