@@ -6,10 +6,16 @@ at most twice the search radius further away.  By the triangle inequality linked
 texts then meet in a region, and regions are split again until they are small.
 
 Unrelated texts all lie at a distance near 1 from each other and from any pivot, so
-pivots can't split a whole corpus.  The corpus is first cut along signatures that
-lose no link: n-grams fall into classes by their hash, into more classes than two
-linked texts can have differing n-grams, so at least one class is equal in both.
-Texts joined by such signatures form the regions that the pivots start from.
+pivots can't split a whole corpus.  Two steps that lose no link come first:
+
+1. A text can only link if nearly all its n-grams occur in other texts too.  Probes,
+   the n-grams with a small hash, tell: if more of them are found nowhere else than a
+   linked text may have on its own, the text links to nothing.
+2. The n-grams of the others are ranked by the number of texts that hold them.  Linked
+   texts have one in common among their rarest, so texts that only share widespread
+   passages don't meet.
+
+Texts joined by their rarest n-grams form the regions that the pivots start from.
 
 Texts with equal sets count as one throughout.
 """
@@ -21,16 +27,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.packed import Chunk, Spans, chunks, mix, place_in_table
 from tarmac.session import work_dir
 
-LEVEL_STEP = 1.35  # sizes within one level differ by this factor
-CLASS_ITEMS = 2.6  # n-grams for each class at a level's upper end
-DENSE_TEXTS = 1000  # regions up to this size are compared as a whole
+PROBES = 2  # n-grams probed for each one that a linked text may have on its own
+DENSE_TEXTS = 1000  # rows compared at a time in regions that pivots can't split
 PIVOTS = 8
 REGION_TEXTS = 5000  # larger regions are dealt out in pairs of blocks
 
@@ -42,9 +47,14 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
-    def differing(self, size: int) -> int:
-        """How many n-grams linked texts can differ in if the smaller has ``size``."""
-        return (100 - self.percent) * size // self.percent
+    def own(self, size: Column) -> Column:
+        """How many of ``size`` n-grams a linked text can have that its partner lacks."""
+        return F.floor((100 - self.percent) * size / 100)
+
+    def probed(self, prints: np.ndarray) -> np.ndarray:
+        """Which n-grams are probes, in every text alike."""
+        share = min(PROBES * (100 - self.percent), 100)
+        return mix(prints) % np.uint64(100) < share
 
 
 def ngram_sets(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,50 +83,8 @@ def set_prints(text: np.ndarray, prints: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def _level(size: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(np.maximum(size, 1)) / np.log(LEVEL_STEP)).astype(np.int64)
-
-
-def _signatures(text: np.ndarray, prints: np.ndarray, sizes: np.ndarray,
-                like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and signature; two linked texts have one in common.
-
-    A text signs at its own level of size and at those of smaller partners.  There
-    it has D + 1 classes to sign, if at most D can differ: the first with two or
-    more n-grams.  A text with too few of those signs every class, empty ones too.
-    """
-    own = _level(sizes)
-    lowest = _level(np.ceil(sizes * like.percent / 100))
-    out = []
-    for back in range(int((own - lowest).max(initial=0)) + 1):
-        level = own - back
-        upper = np.ceil(LEVEL_STEP ** (level + 1)).astype(np.int64)
-        differing = (100 - like.percent) * upper // like.percent
-        active = (sizes > 0) & (level >= lowest) & (differing > 0)
-        classes = np.where(active, np.maximum(upper / CLASS_ITEMS, differing + 1).astype(np.int64), 0)
-        first = np.cumsum(classes) - classes
-        chosen = active[text]
-        t, p = text[chosen], prints[chosen]
-        slot = first[t] + (mix(p ^ np.uint64(0x5851F42D4C957F2D)) % classes[t].astype(np.uint64)
-                           ).astype(np.int64)
-        n = int(classes.sum())
-        items = np.bincount(slot, minlength=n)
-        content = np.zeros(n, np.uint64)
-        np.add.at(content, slot, mix(p))
-        owner = np.repeat(np.arange(len(sizes)), classes)
-        full = items >= 2
-        before = np.concatenate([[0], np.cumsum(full)])
-        enough = before[first + classes] - before[first] > differing
-        signs = np.where(enough[owner], full & (before[:-1] - before[first][owner]
-                                                <= differing[owner]), True)
-        at = np.flatnonzero(signs)
-        place = (level[owner[at]] << 40) + at - first[owner[at]]
-        out.append((owner[at], mix(content[at] ^ mix(place.astype(np.uint64)))))
-    return tuple(np.concatenate(x) for x in zip(*out))
-
-
 def _describe(like: Similarity):
-    """Task code: id, size and set fingerprint of every text."""
+    """Task code: id, size, number of probes and set fingerprint of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,67 +94,91 @@ def _describe(like: Similarity):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[own], batch.column(1)[own],
                      pa.array(np.bincount(text, minlength=c.n)),
+                     pa.array(np.bincount(text[like.probed(prints)], minlength=c.n)),
                      pa.array(set_prints(text, prints, c.n).view(np.int64))],
-                    names=["doc", "row", "size", "node"])
+                    names=["doc", "row", "size", "probes", "node"])
     return run
 
 
-def _sign(like: Similarity):
-    """Task code: signatures of the distinct sets among a task's texts."""
+def _probe(like: Similarity):
+    """Task code: the probes of the distinct sets among a task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
-            for c in chunks(batch.column(2)):
+            for c in chunks(batch.column(0)):
                 text, prints = ngram_sets(c, like.words)
                 nodes = set_prints(text, prints, c.n)
                 new = np.zeros(c.n, bool)
                 new[np.unique(nodes, return_index=True)[1]] = True
                 new &= ~np.isin(nodes, seen)
                 seen = np.concatenate([seen, nodes[new]])
-                chosen = new[text]
-                sizes = np.bincount(text[chosen], minlength=c.n)
-                owner, signature = _signatures(text[chosen], prints[chosen], sizes, like)
+                chosen = new[text] & like.probed(prints)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature.view(np.int64)), pa.array(nodes[owner].view(np.int64))],
-                    names=["signature", "node"])
+                    [pa.array(prints[chosen].view(np.int64)),
+                     pa.array(nodes[text[chosen]].view(np.int64))], names=["gram", "node"])
     return run
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task code: joins each node to the next one with the same signature."""
-    parts = [[np.asarray(c) for c in b.columns] for b in batches if b.num_rows]
-    if parts:
-        signature, node = map(np.concatenate, zip(*parts))
-        order = np.argsort(signature, kind="stable")
-        signature, node = signature[order], node[order]
-        first = np.ones(len(node), bool)
-        first[1:] = signature[1:] != signature[:-1]
-        head = node[np.maximum.accumulate(np.where(first, np.arange(len(node)), 0))]
-        pairs = np.stack([node, head], axis=1)[node != head]
-        pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
-                                         names=["a", "b"])
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: of rows sorted by gram and node, the node of each whose gram has others."""
+    gram, node, known = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in batches:
+        gram = np.concatenate([gram, batch.column(0)])
+        node = np.concatenate([node, batch.column(1)])
+        if not len(gram):
+            continue
+        new = np.ones(len(gram), bool)
+        new[1:] = (gram[1:] != gram[:-1]) | (node[1:] != node[:-1])
+        gram, node = gram[new], node[new]
+        same = gram[1:] == gram[:-1]
+        shared = np.append(same, False)
+        shared[1:] |= same
+        shared[0] |= known
+        yield pa.RecordBatch.from_arrays([pa.array(node[:-1][shared[:-1]])], names=["node"])
+        # The next batch may go on with the last row's gram.
+        gram, node, known = gram[-1:], node[-1:], bool(shared[-1])
+    if known:
+        yield pa.RecordBatch.from_arrays([pa.array(node)], names=["node"])
+
+
+def _grams(like: Similarity):
+    """Task code: every n-gram of every text, with the text's node."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = np.asarray(batch.column(0))
+            for c in chunks(batch.column(1)):
+                text, prints = ngram_sets(c, like.words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prints.view(np.int64)), pa.array(nodes[c.first + text])],
+                    names=["gram", "node"])
+    return run
 
 
 class Region:
-    """Distinct sets to be joined: ``text`` and ``item`` list their members."""
+    """Distinct sets to be joined: ``text``, in order, and ``prints`` list their members."""
 
     def __init__(self, text: np.ndarray, prints: np.ndarray, n: int, percent: int):
         self.n, self.percent = n, percent
-        _, item = np.unique(prints, return_inverse=True)
-        self.text, self.item = text, item
+        _, self.item = np.unique(prints, return_inverse=True)
         self.size = np.bincount(text, minlength=n)
+        self.first = np.cumsum(self.size) - self.size
         self.group = np.arange(n)
 
+    def _items(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of ``members`` that several of them have: member's place, n-gram."""
+        size = self.size[members]
+        place = np.repeat(np.arange(len(members)), size)
+        at = np.arange(len(place)) + np.repeat(self.first[members] - np.cumsum(size) + size, size)
+        _, item, count = np.unique(self.item[at], return_inverse=True, return_counts=True)
+        shared = count[item] > 1
+        return place[shared], item[shared]
+
     def _peel(self, members: np.ndarray) -> np.ndarray:
         """``members`` without those that have too many n-grams of their own to link."""
         while len(members):
-            inside = np.zeros(self.n, bool)
-            inside[members] = True
-            chosen = inside[self.text]
-            text, item = self.text[chosen], self.item[chosen]
-            shared = np.bincount(text[np.bincount(item)[item] > 1], minlength=self.n)[members]
+            shared = np.bincount(self._items(members)[0], minlength=len(members))
             keep = 100 * shared >= self.percent * self.size[members]
             if keep.all():
                 break
@@ -194,22 +186,19 @@ class Region:
         return members
 
     def _common(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """Number of common n-grams of each of ``rows`` with each of ``members``."""
+        """Number of common n-grams of each of ``rows``, all members, with each of ``members``."""
         place = np.full(self.n, -1)
         place[members] = np.arange(len(members))
-        chosen = place[self.text] >= 0
-        text, item = place[self.text[chosen]], self.item[chosen]
-        _, item, count = np.unique(item, return_inverse=True, return_counts=True)
-        shared = count[item] > 1
-        _, item = np.unique(item[shared], return_inverse=True)
-        text = text[shared]
+        text, item = self._items(members)
+        _, item = np.unique(item, return_inverse=True)
         order = np.argsort(item, kind="stable")
         text, item = text[order], item[order]
         common = np.zeros((len(rows), len(members)), np.float32)
         wide = max(1, (1 << 23) // max(1, len(members)))
         for low in range(0, int(item.max(initial=-1)) + 1, wide):
             a, b = np.searchsorted(item, [low, low + wide])
-            block = np.zeros((len(members), wide), np.float32)
+            high = min(wide, int(item[-1]) + 1 - low)
+            block = np.zeros((len(members), high), np.float32)
             block[text[a:b], item[a:b] - low] = 1
             common += block[place[rows]] @ block.T
         return common
@@ -232,17 +221,19 @@ class Region:
             self.group = new
 
     def join(self, members: np.ndarray) -> None:
-        """Links all texts of ``members`` that are similar, by pivots if they are many."""
+        """Links all texts of ``members`` that are similar."""
         members = self._peel(members)
-        if len(members) <= DENSE_TEXTS:
-            if len(members) > 1:
-                self._link(members, members)
+        if not len(members):
             return
-        pivots = members[:: len(members) // PIVOTS][:PIVOTS]
+        pivots = members[:: max(1, len(members) // PIVOTS)][:PIVOTS]
         distance = self._link(pivots, members)
+        if len(pivots) == len(members):
+            return
         window = 2 * (100 - self.percent) / 100 + 1e-9
         regions = [members[near] for near in distance <= distance.min(axis=0) + window]
-        if max(map(len, regions)) > 0.7 * len(members):  # too dense for pivots to split
+        sizes = [len(r) for r in regions]
+        if max(sizes) > 0.7 * len(members) or sum(sizes) > 2 * len(members):
+            # Too dense for pivots to split.
             for start in range(0, len(members), DENSE_TEXTS):
                 self._link(members[start:start + DENSE_TEXTS], members)
             return
@@ -275,14 +266,32 @@ def _classes(df: DataFrame, like: Similarity, doc_id: str, text: str) -> DataFra
     folder = work_dir(spark, "near-duplicates")
     texts = df.select(F.col(doc_id).cast("bigint").alias("doc"),
                       place_in_table().alias("row"), F.col(text).alias("text"))
-    described = "doc bigint, row bigint, size bigint, node bigint"
+    described = "doc bigint, row bigint, size bigint, probes bigint, node bigint"
     texts.mapInArrow(_describe(like), described).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(described).parquet(f"{folder}/sets")
 
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    candidates = (texts.mapInArrow(_sign(like), "signature bigint, node bigint")
-                  .repartition(n, "signature").mapInArrow(_chain, "a bigint, b bigint"))
-    regions = connected_components(candidates)
+    # Whole texts go on only for one row of each distinct set that may link.
+    pair = "gram bigint, node bigint"
+    shared = (texts.select("text").mapInArrow(_probe(like), pair).repartition("gram")
+              .sortWithinPartitions("gram", "node").mapInArrow(_shared, "node bigint")
+              .groupBy("node").agg(F.count("*").alias("shared")))
+    chosen = (sets.where("size > 0").groupBy("node")
+              .agg(F.min("row").alias("row"), F.first("size").alias("size"),
+                   F.first("probes").alias("probes"))
+              .join(shared, "node", "left")
+              .where(F.col("probes") - F.coalesce("shared", F.lit(0)) <= like.own(F.col("size"))))
+    (texts.select("row", "text").join(chosen.select("row", "node"), "row")
+     .select("node", "text").write.parquet(f"{folder}/candidates"))
+    candidates = spark.read.schema("node bigint, text string").parquet(f"{folder}/candidates")
+
+    by_gram, by_node = Window.partitionBy("gram"), Window.partitionBy("node")
+    rarest = (candidates.mapInArrow(_grams(like), pair)
+              .withColumn("texts", F.count("*").over(by_gram))
+              .withColumn("size", F.count("*").over(by_node))
+              .withColumn("rank", F.row_number().over(by_node.orderBy("texts", "gram")))
+              .where((F.col("texts") > 1) & (F.col("rank") <= like.own(F.col("size")) + 1)))
+    regions = connected_components(rarest.select(
+        F.col("node").alias("a"), F.min("node").over(by_gram).alias("b")))
     regions.write.parquet(f"{folder}/regions")
     regions = spark.read.schema("node bigint, component bigint").parquet(f"{folder}/regions")
 
@@ -294,9 +303,7 @@ def _classes(df: DataFrame, like: Similarity, doc_id: str, text: str) -> DataFra
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("node", "component", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
-    chosen = sets.where("size > 0").groupBy("node").agg(F.min("row").alias("row"))
-    members = dealt.join(chosen, "node")
-    links = (texts.select("row", "text").join(members, "row")
+    links = (candidates.join(dealt, "node")
              .groupBy("component", "low", "high")
              .applyInArrow(_join_region(like), "a bigint, b bigint"))
     classes = connected_components(links)
