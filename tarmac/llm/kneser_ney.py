@@ -215,17 +215,21 @@ def judge(df: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str =
           lang: str = "lang", quantile: float = 0.99) -> DataFrame:
     """Per row: doc_id, lang, perplexity, threshold and ``kept``.
 
-    ``trusted`` lists the ids of texts to learn from.  A text is kept if its
-    perplexity is at most the ``quantile`` of the trusted texts in its language; a
-    language without any, or a null one, takes the quantile of all.  A text without
-    characters is not kept.  Without trusted texts the threshold is null and every
-    text with characters is kept.
+    ``trusted`` lists the ids of good texts.  The model learns from half of them, dealt by
+    a hash of the id; the others set the limits, as texts that it has not seen.  A text is
+    kept if its perplexity is at most the ``quantile`` of those in its language; a language
+    without any, or a null one, takes the quantile of all.  A text without characters is
+    not kept.  Where no trusted text is left to set limits by, the threshold is null and
+    every text with characters is kept.
     """
     ids = trusted.select(F.col(doc_id).alias("doc_id")).where("doc_id is not null").distinct()
     docs = df.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    scored = perplexity(docs, train(docs.join(ids, "doc_id", "left_semi")), ["doc_id", "lang"])
+    learnt = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    # The ids grow with the corpus, so they are never broadcast.
+    good = docs.where(learnt).join(ids.hint("merge"), "doc_id", "left_semi")
+    scored = perplexity(docs, train(good), ["doc_id", "lang"])
     cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
-    known = scored.join(ids, "doc_id", "left_semi")
+    known = scored.where(~learnt).join(ids.hint("merge"), "doc_id", "left_semi")
     limits = known.where("lang is not null").groupBy("lang").agg(cut)
     overall = known.agg(cut.alias("overall")).first()[0]
     return (scored.join(maybe_broadcast(limits), "lang", "left")
