@@ -21,7 +21,7 @@ from tarmac.plans import dictionaries as dic
 from tarmac.plans import feed as fd
 from tarmac.plans import flight_stats as fs
 from tarmac.plans import landing as ld
-from tarmac.plans import forecast, history, network, order_book
+from tarmac.plans import connections, forecast, history, network, order_book
 from tarmac.functions.time import utc_floor
 from tarmac.operators import sketches as sk
 from tarmac.schemas import FLIGHTS_SCHEMA
@@ -330,6 +330,10 @@ def airport_importance(spark: SparkSession, root: str) -> DataFrame:
     return network.airport_importance(flights(spark, root))
 
 
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    return connections.missed_connections(flights(spark, root))
+
+
 # --- order feed, batch --------------------------------------------------------
 
 def order_stats_per_minute_batch(spark: SparkSession, root: str) -> DataFrame:

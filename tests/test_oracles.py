@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac import reports
-from tarmac.plans import airlines, destinations, dictionaries, flight_stats, landing
+from tarmac.plans import airlines, connections, destinations, dictionaries, flight_stats, landing
 
 from tests.conftest import assert_same, data_dir, duck_for
 
@@ -40,6 +40,7 @@ CASES = [
     (reports.unknown_airline_codes, dictionaries.UNKNOWN_AIRLINE_CODES_SQL),
     (reports.unknown_destination_codes, dictionaries.UNKNOWN_DESTINATION_CODES_SQL),
     (reports.route_delay_profile, flight_stats.ROUTE_DELAY_PROFILE_SQL),
+    (reports.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     (reports.flight_parse_counters, landing.FLIGHT_PARSE_COUNTERS_SQL),
     (reports.landing_readiness, landing.LANDING_READINESS_SQL),
     (reports.stage_airline_means, airlines.STAGE_AIRLINE_MEANS_SQL),
