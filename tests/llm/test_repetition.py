@@ -177,3 +177,13 @@ def test_a_chain_of_links_through_a_large_region_is_one_group():
     region = Region(np.repeat(np.arange(n), size), prints, n, percent=80)
     region.join(np.arange(n))
     assert set(region.group) == {0}
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_shared_ngrams_are_found_across_batches(size):
+    from tarmac.llm.near_duplicates import _shared
+    rows = sorted([(1, 5), (2, 5), (2, 6), (2, 7), (3, 5), (3, 5), (4, 8), (4, 8), (4, 9), (5, 1), (5, 2)])
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + size])],
+                                          names=["gram", "node"]) for i in range(0, len(rows), size)]
+    found = Counter(n for b in _shared(iter(batches)) for n in b.column(0).to_pylist())
+    assert found == {5: 1, 6: 1, 7: 1, 8: 1, 9: 1, 1: 1, 2: 1}
