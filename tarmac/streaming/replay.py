@@ -17,6 +17,7 @@ from tarmac.sources.files import list_children
 from tarmac.sources.topic import KAFKA_PREFIX, scan_topic
 from tarmac.streaming.runner import with_trigger
 
+TASK_MESSAGES = 100_000  # messages of a micro-batch that one task counts
 REPORT_SCHEMA = "partition int, messages bigint, first_offset bigint, last_offset bigint, batch_id bigint"
 
 
@@ -38,8 +39,11 @@ def start_bounded_replay(spark: SparkSession, source: str, report: str, checkpoi
         files = max(1, max_messages // per_file)
         messages = scan_topic(spark, source, max_files_per_batch=files)
 
+    tasks = -(-max_messages // TASK_MESSAGES)
+
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch_ranges(batch).write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}")
+        # One task needs no shuffle, which would take longer than counting a small batch.
+        batch_ranges(batch.coalesce(tasks)).write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}")
 
     w = messages.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
     return with_trigger(w, every).start()
