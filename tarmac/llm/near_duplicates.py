@@ -11,11 +11,13 @@ pivots can't split a whole corpus.  Two steps that lose no link come first:
 1. A text can only link if nearly all its n-grams occur in other texts too.  Probes,
    the n-grams with a small hash, tell: if more of them are found nowhere else than a
    linked text may have on its own, the text links to nothing.
-2. The n-grams of the others are ranked by the number of texts that hold them.  Linked
-   texts have one in common among their rarest, so texts that only share widespread
-   passages don't meet.
+2. The sets of the others are dealt into parts by a hash of the n-grams.  Linked texts
+   differ in few n-grams, hence in few parts, and the others are equal.  Texts meet only
+   by such a part, some n-grams at once, so one chance phrase doesn't join them.
 
-Texts joined by their rarest n-grams form the regions that the pivots start from.
+Texts joined by equal parts form the regions that the pivots start from.  What counts is
+which texts are connected, so in a dense region only those that the first comparisons
+leave outside its main group are compared with all others.
 
 Texts with equal sets count as one throughout.
 """
@@ -37,6 +39,8 @@ from tarmac.session import work_dir
 PROBES = 2  # n-grams probed for each one that a linked text may have on its own
 DENSE_TEXTS = 1000  # rows compared at a time in regions that pivots can't split
 PIVOTS = 8
+SPARSE = 25  # n-grams that one text in so many has, or fewer, are counted pair by pair
+PAIRS = 1 << 21  # pairs counted at a time
 REGION_TEXTS = 5000  # larger regions are dealt out in pairs of blocks
 
 
@@ -142,17 +146,59 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(node)], names=["node"])
 
 
-def _grams(like: Similarity):
-    """Task code: every n-gram of every text, with the text's node."""
+def size_classes(percent: int, largest: int) -> np.ndarray:
+    """First size of each class, so that linked sizes lie in one class or in neighbours."""
+    first = [1]
+    while first[-1] <= largest:
+        first.append(first[-1] * 100 // percent + 1)
+    return np.array(first + [first[-1] * 100 // percent + 1])
+
+
+def set_parts(text: np.ndarray, prints: np.ndarray, n: int,
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and fingerprint of parts of its set; linked, unequal sets have one in common.
+
+    Sets of two neighbouring classes are dealt into the same number of parts.  If two of
+    them differ in at most d n-grams, all parts but d are equal.  Each set gives the d + 1
+    with the most n-grams: the largest of the equal parts is among them on both sides.
+    """
+    size = np.bincount(text, minlength=n)
+    first = size_classes(percent, int(size.max(initial=1)))
+    own = np.searchsorted(first, size, side="right") - 1
+    texts, parts = [], []
+    for low in (own, own - 1):  # the lower one of two neighbouring classes
+        largest = first[low + 2] - 1
+        most = 2 * largest * (100 - percent) // (100 + percent)
+        dealt = most + most // 4 + 1
+        partner = np.minimum(largest, size * 100 // percent)
+        differ = (size + partner) * (100 - percent) // (100 + percent)
+        start = np.cumsum(dealt) - dealt
+        at = start[text] + (mix(prints) % dealt[text].astype(np.uint64)).astype(np.int64)
+        of = np.repeat(np.arange(n), dealt)
+        place = np.arange(len(of)) - start[of]
+        grams = np.bincount(at, minlength=len(of))
+        part = np.zeros(len(of), np.uint64)
+        np.add.at(part, at, mix(prints + np.uint64(1)))
+        part = mix(part + mix((place << 32 | first[low + 2][of]).astype(np.uint64)))
+        # Places within a text are also ranks in its sorted parts.
+        order = np.lexsort((part, -grams, of))
+        given = (place <= differ[of]) & (differ[of] > 0)
+        texts.append(of[given])
+        parts.append(part[order][given])
+    return np.concatenate(texts), np.concatenate(parts)
+
+
+def _parts(like: Similarity):
+    """Task code: the parts by which every text may meet others, with the text's node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = np.asarray(batch.column(0))
             for c in chunks(batch.column(1)):
-                text, prints = ngram_sets(c, like.words)
+                text, parts = set_parts(*ngram_sets(c, like.words), c.n, like.percent)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(prints.view(np.int64)), pa.array(nodes[c.first + text])],
-                    names=["gram", "node"])
+                    [pa.array(parts.view(np.int64)), pa.array(nodes[c.first + text])],
+                    names=["part", "node"])
     return run
 
 
@@ -189,11 +235,32 @@ class Region:
         """Number of common n-grams of each of ``rows``, all members, with each of ``members``."""
         place = np.full(self.n, -1)
         place[members] = np.arange(len(members))
+        row = np.full(len(members), -1)
+        row[place[rows]] = np.arange(len(rows))
         text, item = self._items(members)
+        count = np.bincount(item)
+        common = np.zeros((len(rows), len(members)), np.float32)
+
+        # N-grams that few texts have: one is added for each pair.
+        few = SPARSE * count[item] <= len(members)
+        order = np.argsort(item[few], kind="stable")
+        holder, held = text[few][order], item[few][order]
+        at = np.flatnonzero(row[holder] >= 0)
+        first, pairs = np.searchsorted(held, held[at]), count[held[at]]
+        ends = np.cumsum(pairs)
+        low = 0
+        while low < len(at):
+            high = max(low + 1, np.searchsorted(ends, ends[low] + PAIRS))
+            n = pairs[low:high]
+            other = np.arange(n.sum()) + np.repeat(first[low:high] - np.cumsum(n) + n, n)
+            np.add.at(common, (np.repeat(row[holder[at[low:high]]], n), holder[other]), 1)
+            low = high
+
+        # The others: products of 0/1 matrices.
+        text, item = text[~few], item[~few]
         _, item = np.unique(item, return_inverse=True)
         order = np.argsort(item, kind="stable")
         text, item = text[order], item[order]
-        common = np.zeros((len(rows), len(members)), np.float32)
         wide = max(1, (1 << 23) // max(1, len(members)))
         for low in range(0, int(item.max(initial=-1)) + 1, wide):
             a, b = np.searchsorted(item, [low, low + wide])
@@ -220,6 +287,23 @@ class Region:
                 return 1 - common / united
             self.group = new
 
+    def _join_dense(self, members: np.ndarray) -> None:
+        """Links the texts of a region that pivots can't split.
+
+        Texts that have come into one group need no comparison with each other, so after
+        the first rows only those outside the main group are left to compare.
+        """
+        rows = members[:: -(-len(members) // DENSE_TEXTS)]
+        rest = np.setdiff1d(members, rows)
+        self._link(rows, members)
+        main = members[np.argmax(np.bincount(self.group[members])[self.group[members]])]
+        while True:
+            rest = rest[self.group[rest] != self.group[main]]
+            if not len(rest):
+                return
+            rows, rest = rest[:DENSE_TEXTS], rest[DENSE_TEXTS:]
+            self._link(rows, members)
+
     def join(self, members: np.ndarray) -> None:
         """Links all texts of ``members`` that are similar."""
         members = self._peel(members)
@@ -233,9 +317,7 @@ class Region:
         regions = [members[near] for near in distance <= distance.min(axis=0) + window]
         sizes = [len(r) for r in regions]
         if max(sizes) > 0.7 * len(members) or sum(sizes) > 2 * len(members):
-            # Too dense for pivots to split.
-            for start in range(0, len(members), DENSE_TEXTS):
-                self._link(members[start:start + DENSE_TEXTS], members)
+            self._join_dense(members)
             return
         for region in regions:
             self.join(region)
@@ -284,14 +366,9 @@ def _classes(df: DataFrame, like: Similarity, doc_id: str, text: str) -> DataFra
      .select("node", "text").write.parquet(f"{folder}/candidates"))
     candidates = spark.read.schema("node bigint, text string").parquet(f"{folder}/candidates")
 
-    by_gram, by_node = Window.partitionBy("gram"), Window.partitionBy("node")
-    rarest = (candidates.mapInArrow(_grams(like), pair)
-              .withColumn("texts", F.count("*").over(by_gram))
-              .withColumn("size", F.count("*").over(by_node))
-              .withColumn("rank", F.row_number().over(by_node.orderBy("texts", "gram")))
-              .where((F.col("texts") > 1) & (F.col("rank") <= like.own(F.col("size")) + 1)))
-    regions = connected_components(rarest.select(
-        F.col("node").alias("a"), F.min("node").over(by_gram).alias("b")))
+    least = F.min("node").over(Window.partitionBy("part"))
+    regions = connected_components(candidates.mapInArrow(_parts(like), "part bigint, node bigint")
+                                   .select(F.col("node").alias("a"), least.alias("b")))
     regions.write.parquet(f"{folder}/regions")
     regions = spark.read.schema("node bigint, component bigint").parquet(f"{folder}/regions")
 
@@ -301,6 +378,7 @@ def _classes(df: DataFrame, like: Similarity, doc_id: str, text: str) -> DataFra
     dealt = (regions.join(sizes.withColumn("blocks", blocks), "component")
              .withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("blocks = 1 or own != other")  # a pair of blocks joins each within itself too
              .select("node", "component", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
     links = (candidates.join(dealt, "node")

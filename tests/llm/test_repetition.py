@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tarmac.llm.byte_repeats import remove_repeated_bytes
-from tarmac.llm.near_duplicates import (Region, Similarity, near_duplicate_groups,
+from tarmac.llm.near_duplicates import (Region, Similarity, near_duplicate_groups, set_parts,
                                         without_near_duplicates)
 from tarmac.llm.packed import chunks
 from tarmac.llm.phrase_repeats import remove_repeated_phrases
@@ -179,6 +179,48 @@ def test_a_chain_of_links_through_a_large_region_is_one_group():
     assert set(region.group) == {0}
 
 
+def listed(sets):
+    return (np.repeat(np.arange(len(sets)), [len(s) for s in sets]),
+            np.array([g for s in sets for g in sorted(s)], np.uint64))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_sets_have_a_part_in_common(percent):
+    rng = random.Random(percent)
+    linked = 0
+    for _ in range(1500):
+        a = {rng.getrandbits(60) for _ in range(rng.choice([rng.randint(1, 20), rng.randint(1, 300)]))}
+        most = len(a) * (100 - percent) // 100 + 1
+        b = set(sorted(a)[rng.randint(0, most):]) | {rng.getrandbits(60) for _ in range(rng.randint(0, most))}
+        if a != b and 100 * len(a & b) >= percent * len(a | b):
+            text, parts = set_parts(*listed([a, b]), 2, percent)
+            assert set(parts[text == 0]) & set(parts[text == 1])
+            linked += 1
+    assert linked > 300
+
+
+def test_texts_that_share_single_phrases_do_not_meet():
+    """Each set has one item in common with the next, which no other set holds."""
+    sets = [set(range(99 * i, 99 * i + 100)) for i in range(500)]
+    text, parts = set_parts(*listed(sets), len(sets), percent=85)
+    assert set(text) == set(range(500))
+    assert max(Counter(parts.tolist()).values()) == 1
+
+
+def test_texts_of_one_group_are_not_all_compared(monkeypatch):
+    """3,000 copies with a few changed items each, and 50 sets too far away to link."""
+    rng, compared = random.Random(4), []
+    sets = [set(range(200)) - set(rng.sample(range(200), 60 if i < 50 else 12)) for i in range(3050)]
+    region = Region(*listed(sets), len(sets), percent=85)
+    link = Region._link
+    monkeypatch.setattr(Region, "_link", lambda self, rows, members: (
+        compared.append(len(rows)), link(self, rows, members))[1])
+    region.join(np.arange(len(sets)))
+    assert len(set(region.group[50:])) == 1
+    assert len(set(region.group)) == 51
+    assert sum(compared) < 1200
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 100])
 def test_shared_ngrams_are_found_across_batches(size):
     from tarmac.llm.near_duplicates import _shared
