flight_duplicate_summary: shuffle row hashes, not whole rows

Symptom: flight_duplicate_summary wrote and read 199 MB of shuffle for a flight table of about 55 MB (2.2 million rows).
Evidence: Grouping on all 31 columns sent nearly every row whole through the first exchange, since few rows repeat.
Fix: Group on year, month and two 64-bit hashes of the row, which also cover which columns are null; no join or broadcast is added.
Effect: at 1 GB of input CPU 296 -> 181 s, shuffle 2.04 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 638 -> 202 MB; at 6 GB of input CPU 1307 -> 619 s, shuffle 11.99 -> 2.78 GB, spill 11.12 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 1174 -> 369 MB; with hot keys, at 1 GB of input CPU 261 -> 186 s, shuffle 2.02 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 638 -> 202 MB.

@@ -196,13 +196,21 @@ def delay_histogram_by_airline(flights: DataFrame, width: int = 15) -> DataFrame
             .groupBy("airline", bucket.alias("bucket_start")).agg(F.count("*").alias("flights")))
 
 
+def _row_hash(columns: list[str], seed: int):
+    # The hash passes over NULLs, so which columns are NULL is hashed as well.
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
+
+
 def flight_duplicate_summary(flights: DataFrame) -> DataFrame:
     """Per year and month, how many rows repeat another row exactly.
 
-    Rows are grouped on all 31 columns (NULL equal to NULL) once; the second
-    aggregation only sees one row per distinct flight row.
+    Rows are equal when all 31 columns are (NULL equal to NULL).  Few rows repeat, so
+    nearly every row has to be shuffled.  Two 64-bit hashes stand for its columns there:
+    among ten billion different rows of a month, the chance that any two share both
+    hashes is below one in 10^18.
     """
-    copies = flights.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count("*").alias("n"))
+    hashes = [_row_hash(FLIGHT_COLUMN_NAMES, seed).alias(f"hash_{seed}") for seed in (1, 2)]
+    copies = flights.groupBy("year", "month", *hashes).agg(F.count("*").alias("n"))
     return (copies.groupBy("year", "month")
             .agg(F.sum("n").cast("bigint").alias("rows"), F.count("*").alias("distinct_rows"),
                  F.count_if(F.col("n") > 1).alias("repeated_groups"))

@@ -72,6 +72,13 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(cancelled), EqualTo(cancelled,1)]" in p
 
 
+def test_duplicate_summary_shuffles_no_whole_rows(spark):
+    p = plan(fs.flight_duplicate_summary(_flights(spark)))
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", p)]
+    assert len(widths) == 2 and max(widths) <= 5, p
+    assert "Join" not in p
+
+
 def test_no_python_evaluation_in_sql_jobs(spark):
     for df in (fs.busiest_routes(_flights(spark)), fd.top_priced_orders_per_pair(_feed(spark)),
                fd.feed_quality_report(_feed(spark))):

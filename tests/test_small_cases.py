@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import airlines as air
 from tarmac.plans import destinations as dest
 from tarmac.plans import feed as fd
+from tarmac.plans import flight_stats as fs
 from tarmac.plans import landing as ld
 from tarmac.schemas import FEED_DDL, FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from tarmac.sources.files import NotReady
@@ -308,3 +309,20 @@ def test_strict_number_rules(spark):
                 msg('" 8"', "2"), msg("-3", "-0.5")]
     got = {r.offset: (r.id, r.price) for r in fd.decode_orders_strict(_feed_rows(spark, payloads)).collect()}
     assert got == {0: (1, 2.0), 1: (5, 2.5), 3: (1000, 2.0), 7: (8, 2.0), 8: (-3, -0.5)}
+
+
+def test_duplicate_summary_tells_nulls_and_empty_texts_apart(spark):
+    def flight(**values):
+        return tuple(values.get(n) for n, _ in FLIGHT_COLUMNS)
+
+    may, june = {"year": 2024, "month": 5}, {"year": 2024, "month": 6}
+    rows = [flight(**may, taxi_in=5), flight(**may, taxi_out=5),
+            flight(**may, airline="AB"), flight(**may, tail_number="AB"),
+            flight(**may, airline="A", tail_number="B"), flight(**may, airline=""), flight(**may),
+            *[flight(**june, airline="AB", departure_delay=0)] * 3, *[flight(**june)] * 2,
+            flight(**june, airline="ab"), flight(), flight(), flight(year=5), flight(month=5)]
+    found = fs.flight_duplicate_summary(spark.createDataFrame(rows, FLIGHTS_SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {
+        (2024, 5, 7, 7, 0, 0), (2024, 6, 6, 3, 3, 2), (None, None, 2, 1, 1, 1),
+        (5, None, 1, 1, 0, 0), (None, 5, 1, 1, 0, 0)}
+    assert fs.flight_duplicate_summary(spark.createDataFrame([], FLIGHTS_SCHEMA)).count() == 0
